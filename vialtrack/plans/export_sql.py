@@ -1,18 +1,18 @@
 """The export's rows and numbering stated as plain SQL over the source
 tables, used by the tests as an independent statement of the result."""
 
-SPECIMEN_EXPORT_SQL = """
+EXPORT_TEMPLATE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY s.id, sp.container_id, sp.position_string NULLS FIRST) AS BIGINT) AS id,
        s.inventory_id AS INVENTORY_ID, st.name AS SPECIMEN_TYPE, r.inventory_id AS SINVENTORY_ID,
        stu.name_short AS STUDY, p.pnumber AS PNUMBER, ce.visit_number AS VNUMBER,
        r.created_at AS DATE_DRAWN, s.created_at AS CREATED_AT, c.name_short AS CENTER,
-       concat(ct.label, sp.position_string) AS POS_LABEL, s.quantity AS QUANTITY,
+       ct.label || sp.position_string AS POS_LABEL, s.quantity AS QUANTITY,
        tt.name_short AS TOP_CONTAINER, CAST(NULL AS VARCHAR) AS COMMENT
-FROM specimen s
-JOIN specimen r ON r.id = s.top_specimen_id
+FROM {specimen} s
+JOIN {specimen} r ON r.id = s.top_specimen_id
 JOIN specimen_type st ON st.id = s.specimen_type_id
 JOIN center c ON c.id = s.current_center_id
-JOIN collection_event ce ON ce.id = r.collection_event_id
+JOIN {collection_event} ce ON ce.id = r.collection_event_id
 JOIN patient p ON p.id = ce.patient_id
 JOIN study stu ON stu.id = p.study_id
 LEFT JOIN specimen_position sp ON sp.specimen_id = s.id
@@ -22,3 +22,5 @@ LEFT JOIN container_type tt ON tt.id = top.container_type_id
 WHERE s.activity_status_id = 1
   AND (ct.label IS NULL OR ct.label NOT LIKE 'SS%')
 """
+
+SPECIMEN_EXPORT_SQL = EXPORT_TEMPLATE_SQL.format(specimen="specimen", collection_event="collection_event")
