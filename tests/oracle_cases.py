@@ -16,6 +16,7 @@ from vialtrack.plans import (
     snapshot,
     snapshot_sql,
 )
+from vialtrack.streaming import serum_stream
 
 CASES = {
     "specimen_details": (inventory.specimen_details, inventory_sql.SPECIMEN_DETAILS_SQL),
@@ -52,6 +53,7 @@ CASES = {
         request_pull.request_date_band_matches, request_pull_sql.REQUEST_DATE_BAND_MATCHES_SQL),
     "serum_candidates": (request_pull.serum_candidates, request_pull_sql.SERUM_CANDIDATES_SQL),
     "serum_pick_list": (request_pull.serum_pick_list, request_pull_sql.SERUM_PICK_LIST_SQL),
+    "serum_pick_list_stream": (serum_stream.serum_pick_list_stream, request_pull_sql.SERUM_PICK_LIST_SQL),
     "serum_type_counts": (request_pull.serum_type_counts, request_pull_sql.SERUM_TYPE_COUNTS_SQL),
     "serum_unmatched_requests": (
         request_pull.serum_unmatched_requests, request_pull_sql.SERUM_UNMATCHED_REQUESTS_SQL),

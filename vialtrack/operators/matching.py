@@ -103,31 +103,35 @@ def date_band_matches(inv: Inventory, requests: DataFrame, days: int = DAY_TOLER
     return band_join(requests, rooted, days).select("request_id", "specimen_id", "day_offset")
 
 
-def pull_candidates(
+def eligible_details(
     inv: Inventory,
-    requests: DataFrame,
     types,
     study: str = DEFAULT_STUDY,
-    days: int = DAY_TOLERANCE,
     storage_rule=allow_listed_storage,
     status: int = ACTIVE,
+    subject: DataFrame | None = None,
 ) -> DataFrame:
-    """Stored specimens of the given types matching each dated request.
-
-    One row per request and matching detail row (a specimen in two positions
-    gives two rows).  Rows carry the request's ``quota``, ``batch_id`` and the
-    ``position_string`` used to order picks.
-    """
-    subject = requested_subjects(inv, requests, study)
+    """Detail rows a pull may match: active, rooted, of the given types and
+    study, stored under the storage rule.  ``subject`` can narrow the visits
+    (for example to requested patients) before the large joins."""
+    if subject is None:
+        subject = subjects(inv.collection_event, inv.patient, inv.study)
+        if study is not None:
+            subject = subject.where(F.col("study") == F.lit(study))
     spec = inv.specimen.where(F.col("activity_status_id") == status)
     details = specimen_details(
         inv, specimens=spec, subject=subject, root_how="inner", storage_how="inner"
     )
-    details = details.where(
+    return details.where(
         F.col("specimen_type").isin(list(types)) & storage_rule(F.col("container_label"))
     )
+
+
+def match_requests(requests: DataFrame, eligible: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
+    """Candidate rows: each dated request with every eligible row of its
+    patient drawn within the band."""
     reqs = requests.select("request_id", "pnumber", "request_date", "quota")
-    matched = band_join(reqs, details, days)
+    matched = band_join(reqs, eligible, days)
     return matched.select(
         *CANDIDATE_COLUMNS[:-2],
         report_label(F.col("container_label"), F.col("position_string")).alias("label"),
@@ -137,6 +141,27 @@ def pull_candidates(
     )
 
 
+def pull_candidates(
+    inv: Inventory,
+    requests: DataFrame,
+    types,
+    study: str = DEFAULT_STUDY,
+    days: int = DAY_TOLERANCE,
+    storage_rule=allow_listed_storage,
+    status: int = ACTIVE,
+) -> DataFrame:
+    """Stored specimens of the given types matching each dated request.
+
+    One row per request and matching detail row (a specimen in two positions
+    gives two rows).  Rows carry the request's ``quota`` and the
+    ``position_string`` used to order picks.  Visits are first narrowed to
+    the requested patients, so the large joins only see their specimens.
+    """
+    subject = requested_subjects(inv, requests, study)
+    eligible = eligible_details(inv, types, study, storage_rule, status, subject=subject)
+    return match_requests(requests, eligible, days)
+
+
 def pick_list(candidates: DataFrame) -> DataFrame:
     """Every candidate, with the draw date as text."""
     return candidates.select(
