@@ -55,7 +55,9 @@ def main(argv=None) -> None:
         if args.csv:
             print(json.dumps(request_pull.run_csv_pull(spark, args.source, args.csv, args.mode, args.out)))
         else:
-            result = request_pull.pull(load_inventory(spark, args.source), args.mode)
+            result = request_pull.pull(
+                load_inventory(spark, args.source), args.mode, staging=f"{args.out}/_staging"
+            )
             print(json.dumps(request_pull.write_pull_reports(result, args.out)))
     elif args.job == "cohort":
         print(cohort_pull.write_cohort_pick_list(spark, args.source, args.out))

@@ -115,11 +115,23 @@ def target_visits(specimen: DataFrame, keys: DataFrame, collection_event: DataFr
 
 def removed_visits(specimen: DataFrame, keys: DataFrame, collection_event: DataFrame) -> DataFrame:
     """Touched visits that no remaining specimen (any status) names."""
-    touched = target_visits(specimen, keys, collection_event).select(
-        F.col("collection_event_id").alias("touched_id")
-    ).distinct()
+    return removed_visits_of(specimen, targets(specimen, keys), collection_event)
+
+
+def removed_visits_of(specimen: DataFrame, target_rows: DataFrame, collection_event: DataFrame) -> DataFrame:
+    """Visits of ``target_rows`` left without any specimen once they go.
+
+    Only specimens of touched visits are looked at: the survivors are
+    semi-joined to the touched visits before being de-duplicated.
+    """
+    visits = collection_event.select(F.col("id").alias("visit_id"))
+    touched = (
+        target_rows.join(visits, F.col("collection_event_id") == F.col("visit_id"))
+        .select(F.col("collection_event_id").alias("touched_id"))
+        .distinct()
+    )
     survivors = (
-        specimen.join(targets(specimen, keys).select(F.col("id").alias("tid")), F.col("id") == F.col("tid"), "left_anti")
+        specimen.join(target_rows.select(F.col("id").alias("tid")), F.col("id") == F.col("tid"), "left_anti")
         .select(F.col("collection_event_id").alias("kept_visit"))
         .join(touched, F.col("kept_visit") == F.col("touched_id"), "left_semi")
         .distinct()
@@ -193,22 +205,47 @@ class DeletePlan:
     distinct).  Nothing runs until a result is used.
     """
 
-    def __init__(self, inv, keys: DataFrame | None = None):
+    def __init__(self, inv, keys: DataFrame | None = None, targets: DataFrame | None = None,
+                 visits_removed: DataFrame | None = None):
         self.inv = inv
         self.keys = keys if keys is not None else delete_keys(inv.request_line)
+        self._targets = targets
+        self._visits_removed = visits_removed
+
+    def staged(self, folder: str) -> "DeletePlan":
+        """The same plan with keys, targets and removed visits written once
+        to ``folder`` and read back, so later steps share them instead of
+        re-deriving them from the specimen table."""
+        spark = self.inv.spark
+        self.keys.write.mode("errorifexists").parquet(f"{folder}/_keys")
+        keys = spark.read.parquet(f"{folder}/_keys")
+        removed_specimens(self.inv.specimen, keys).write.mode("errorifexists").parquet(f"{folder}/_targets")
+        staged_targets = spark.read.parquet(f"{folder}/_targets")
+        plan = DeletePlan(self.inv, keys, staged_targets)
+        plan.removed_visits().write.mode("errorifexists").parquet(f"{folder}/_removed_visits")
+        return DeletePlan(self.inv, keys, staged_targets, spark.read.parquet(f"{folder}/_removed_visits"))
+
+    def targets(self) -> DataFrame:
+        if self._targets is not None:
+            return self._targets
+        return removed_specimens(self.inv.specimen, self.keys)
 
     @property
     def target_ids(self) -> DataFrame:
-        return target_ids(self.inv.specimen, self.keys)
+        return self.targets().select(F.col("id").alias("target_id"))
 
     def removed_specimens(self) -> DataFrame:
-        return removed_specimens(self.inv.specimen, self.keys)
+        return self.targets()
 
     def unknown_ids(self) -> DataFrame:
         return unknown_ids(self.inv.specimen, self.keys)
 
     def root_cleared(self) -> DataFrame:
-        return root_cleared(self.inv.specimen, self.keys)
+        return (
+            self.targets()
+            .where(F.col("top_specimen_id").isNotNull())
+            .select(F.col("id").alias("specimen_id"), F.col("top_specimen_id").alias("old_top_specimen_id"))
+        )
 
     def removed_links(self) -> DataFrame:
         return removed_links(self.inv.dispatch_specimen, self.target_ids)
@@ -217,7 +254,9 @@ class DeletePlan:
         return removed_dispatches(self.inv.dispatch_specimen, self.target_ids)
 
     def removed_visits(self) -> DataFrame:
-        return removed_visits(self.inv.specimen, self.keys, self.inv.collection_event)
+        if self._visits_removed is not None:
+            return self._visits_removed
+        return removed_visits_of(self.inv.specimen, self.targets(), self.inv.collection_event)
 
     def removed_event_attrs(self) -> DataFrame:
         return removed_event_attrs(self.inv.event_attr, self.removed_visits())

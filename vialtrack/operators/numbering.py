@@ -14,9 +14,11 @@ and over a skewed group sends the whole group to one task.  Instead:
 4. number = offset of the row's partition within its group + its place among
    the group's rows in that partition.
 
-The ranked rows are checkpointed before step 3, so the counts and the rows
-come from the same physical partitioning: range boundaries are sampled, and
-a second evaluation could draw different ones.
+The ranked rows are written once to a staging folder before step 3 and both
+the counts and the numbered rows read them back, so they agree on one
+partitioning: range boundaries are sampled, and a second evaluation of the
+input could draw different ones.  The partition of a row is carried in its
+``_seq`` value, not in how the staged files are read.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrack.session import checkpoint_dir
+from vialtrack.session import new_run_id, work_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
@@ -45,21 +47,28 @@ def number_rows(
     group: Sequence[str] = (),
     name: str = "row_number",
     partitions: int | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group (or over all rows) in ``order``.
 
     Ascending, NULLs first.  Ties take consecutive numbers in an unspecified
-    order.  The result does not depend on how the input is split.
+    order.  The result does not depend on how the input is split.  The
+    ranked rows are written to ``staging`` (default: a fresh folder below
+    the session's checkpoint folder) when this is called.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)  # checkpoint() needs the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging = staging or work_path(spark, "numbering", new_run_id())
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = (
+    (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(staging)
+    )
+    ranked = (
+        spark.read.parquet(staging)
         .withColumn("_part", F.shiftright("_seq", _ROW_BITS))
         .withColumn("_local", F.col("_seq").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )

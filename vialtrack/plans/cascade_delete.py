@@ -33,16 +33,16 @@ def run_cascade_delete(inv: Inventory, root: str, keys: DataFrame | None = None)
     """Delete the requested specimens and write the next snapshot below
     ``root``.  Returns the snapshot folder and its audit DataFrame.
 
-    The keys are staged once as a written table, so every step reads the same
-    set and the job's number of Spark jobs does not grow with it.
+    The keys, the target specimens and the emptied visits are staged once as
+    written tables, so every step reads the same sets and the number of Spark
+    jobs does not grow with the number of ids.
     """
     spark = inv.spark
     refuse_input_overlap(root, inv.input_paths())
     snapshot_id = new_run_id()
     folder = f"{root.rstrip('/')}/snapshots/{snapshot_id}"
     keys = keys if keys is not None else delete_keys(inv.request_line)
-    keys.write.mode("errorifexists").parquet(f"{folder}/_keys")
-    plan = DeletePlan(inv, spark.read.parquet(f"{folder}/_keys"))
+    plan = DeletePlan(inv, keys).staged(folder)
     after = {
         "specimen": plan.specimen_after(),
         "dispatch_specimen": plan.dispatch_specimen_after(),

@@ -42,17 +42,26 @@ def pull(
     requests: DataFrame | None = None,
     study: str = DEFAULT_STUDY,
     days: int = matching.DAY_TOLERANCE,
+    staging: str | None = None,
 ) -> PullResult:
     """Plan a pull for ``mode`` ('serum' or 'plasma').
 
     ``requests`` are parsed requests (``parse_requests``); by default the
     snapshot's ``request_line`` rows of that kind.  Serum ignores quotas;
-    plasma keeps at most ``quota`` picks per request.
+    plasma keeps at most ``quota`` picks per request.  With ``staging`` the
+    requests and candidates are written there once and the three results
+    read them back, instead of each repeating the inventory joins.
     """
     if mode not in MODES:
         raise ValueError(f"unknown pull mode {mode!r}")
     reqs = requests if requests is not None else parse_requests(inv.request_line, (mode,))
+    if staging is not None:
+        reqs.write.mode("errorifexists").parquet(f"{staging}/requests")
+        reqs = inv.spark.read.parquet(f"{staging}/requests")
     cands = matching.pull_candidates(inv, reqs, MODES[mode], study=study, days=days)
+    if staging is not None:
+        cands.write.mode("errorifexists").parquet(f"{staging}/candidates")
+        cands = inv.spark.read.parquet(f"{staging}/candidates")
     picks = matching.quota_picks(cands) if mode == "plasma" else matching.pick_list(cands)
     return PullResult(
         requests=reqs,
@@ -78,7 +87,7 @@ def run_csv_pull(spark: SparkSession, source: str, csv_path: str, mode: str, out
     """Read an uploaded request CSV, run the pull and write its reports."""
     inv = load_inventory(spark, source)
     lines = read_request_csv(spark, csv_path, mode, batch_id)
-    result = pull(inv, mode, parse_requests(lines, (mode,)))
+    result = pull(inv, mode, parse_requests(lines, (mode,)), staging=f"{out_dir.rstrip('/')}/_staging")
     return write_pull_reports(result, out_dir)
 
 
@@ -131,10 +140,12 @@ def request_date_band_matches(spark: SparkSession, source: str) -> DataFrame:
 def serum_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the serum pull on the snapshot's serum lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "serum", new_run_id())
-    return write_pull_reports(pull(load_inventory(spark, source), "serum"), out_dir)
+    result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging")
+    return write_pull_reports(result, out_dir)
 
 
 def plasma_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the plasma pull on the snapshot's plasma lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "plasma", new_run_id())
-    return write_pull_reports(pull(load_inventory(spark, source), "plasma"), out_dir)
+    result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging")
+    return write_pull_reports(result, out_dir)
