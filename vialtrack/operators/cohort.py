@@ -50,8 +50,22 @@ def first_specimen_per_visit(inv: Inventory) -> DataFrame:
     )
 
 
+def cohort_visits(inv: Inventory, cohorts: DataFrame) -> DataFrame:
+    """Visits (with patient and study) of the patients of any cohort."""
+    wanted = cohorts.select(F.col("cohort_pnumber").alias("wanted")).distinct()
+    return subjects(inv.collection_event, inv.patient, inv.study).join(
+        wanted, F.col("pnumber") == F.col("wanted"), "left_semi"
+    )
+
+
 def cohort_pick_list(
-    inv: Inventory, cohorts: DataFrame, types=COHORT_TYPES, status: int = ACTIVE
+    inv: Inventory,
+    cohorts: DataFrame,
+    types=COHORT_TYPES,
+    status: int = ACTIVE,
+    subject: DataFrame | None = None,
+    specimens: DataFrame | None = None,
+    broadcast_specimens: bool = False,
 ) -> DataFrame:
     """One stored specimen per cohort, patient and visit number, in any study.
 
@@ -59,13 +73,15 @@ def cohort_pick_list(
     every SS container.  The pick is the lowest specimen id, then container
     id, then position (NULL first), taken with a ``min`` over a struct so the
     choice is a partial aggregate rather than a window over the whole visit.
+    ``subject`` may be a precomputed (for example written) ``cohort_visits``.
     """
-    wanted = cohorts.select(F.col("cohort_pnumber").alias("wanted")).distinct()
-    subject = subjects(inv.collection_event, inv.patient, inv.study).join(
-        wanted, F.col("pnumber") == F.col("wanted"), "left_semi"
+    if subject is None:
+        subject = cohort_visits(inv, cohorts)
+    spec = (specimens if specimens is not None else inv.specimen).where(F.col("activity_status_id") == status)
+    details = specimen_details(
+        inv, specimens=spec, subject=subject, root_how="inner", storage_how="inner",
+        broadcast_specimens=broadcast_specimens,
     )
-    spec = inv.specimen.where(F.col("activity_status_id") == status)
-    details = specimen_details(inv, specimens=spec, subject=subject, root_how="inner", storage_how="inner")
     details = details.where(
         F.col("specimen_type").isin(list(types)) & strict_storage(F.col("container_label"))
     )

@@ -50,6 +50,7 @@ def specimen_details(
     subject: DataFrame | None = None,
     root_how: str = "left",
     storage_how: str = "left",
+    broadcast_specimens: bool = False,
 ) -> DataFrame:
     """Detail rows per specimen and position, subject from the specimen's own
     visit.
@@ -57,7 +58,10 @@ def specimen_details(
     ``specimens`` and ``subject`` may be narrowed by the caller (for example
     to requested patients) so that filters apply before the large joins;
     ``root_how``/``storage_how`` = ``"inner"`` drop rootless or unplaced rows
-    early when the caller would drop them anyway.
+    early when the caller would drop them anyway.  ``broadcast_specimens``
+    (only with inner joins, and only when the caller has checked that
+    ``specimens`` is small) sends the specimen rows to the root and position
+    scans instead of shuffling those whole tables.
     """
     base = (specimens if specimens is not None else inv.specimen).select(
         "id",
@@ -72,8 +76,17 @@ def specimen_details(
     subject = subject if subject is not None else subjects(inv.collection_event, inv.patient, inv.study)
     rows = with_lookups(base, inv.specimen_type, inv.center)
     rows = rows.join(subject, F.col("collection_event_id") == F.col("visit_id"))
+    if broadcast_specimens and root_how == "inner" and storage_how == "inner":
+        rows = F.broadcast(rows)
     rows = with_root(rows, inv.specimen, root_how)
-    storage = positions(inv.specimen_position, inv.container, inv.container_type).select(
+    if broadcast_specimens and storage_how == "inner":
+        rows = F.broadcast(rows)
+    placed = inv.specimen_position
+    if broadcast_specimens and storage_how == "inner":
+        # Keep only positions of the (few) specimens before resolving containers.
+        wanted = F.broadcast(rows.select(F.col("id").alias("_wanted_id")))
+        placed = placed.join(wanted, F.col("specimen_id") == F.col("_wanted_id"), "left_semi")
+    storage = positions(placed, inv.container, inv.container_type).select(
         "specimen_id", "container_id", "container_label", "position_string", "top_container_type"
     )
     if storage_how == "inner":

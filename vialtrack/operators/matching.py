@@ -25,6 +25,10 @@ from vialtrack.sources.tables import Inventory
 
 DAY_TOLERANCE = 5
 
+# Requested specimens are broadcast to the large scans only when a count of
+# the written rows shows at most this many; beyond it the joins shuffle.
+BROADCAST_ROW_LIMIT = 500_000
+
 CANDIDATE_COLUMNS = (
     "request_id",
     "specimen_id",
@@ -91,6 +95,13 @@ def requested_subjects(inv: Inventory, requests: DataFrame, study: str | None) -
     return subject.join(wanted, F.col("pnumber") == F.col("wanted_pnumber"), "left_semi")
 
 
+def specimens_of_visits(specimen: DataFrame, visits: DataFrame, status: int | None = ACTIVE) -> DataFrame:
+    """Specimen rows (optionally of one status) whose own visit is listed."""
+    rows = specimen if status is None else specimen.where(F.col("activity_status_id") == status)
+    ids = visits.select(F.col("visit_id").alias("_listed_visit"))
+    return rows.join(ids, F.col("collection_event_id") == F.col("_listed_visit"), "left_semi")
+
+
 def date_band_matches(inv: Inventory, requests: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
     """Every (request, specimen) of the request's patient whose root was drawn
     within the band, before any type, status, study or storage filter."""
@@ -110,17 +121,23 @@ def eligible_details(
     storage_rule=allow_listed_storage,
     status: int = ACTIVE,
     subject: DataFrame | None = None,
+    specimens: DataFrame | None = None,
+    broadcast_specimens: bool = False,
 ) -> DataFrame:
     """Detail rows a pull may match: active, rooted, of the given types and
     study, stored under the storage rule.  ``subject`` can narrow the visits
-    (for example to requested patients) before the large joins."""
+    (for example to requested patients) and ``specimens`` the specimen rows
+    before the large joins; ``broadcast_specimens`` says the caller checked
+    that those rows are few enough to broadcast."""
     if subject is None:
         subject = subjects(inv.collection_event, inv.patient, inv.study)
         if study is not None:
             subject = subject.where(F.col("study") == F.lit(study))
-    spec = inv.specimen.where(F.col("activity_status_id") == status)
+    spec = specimens if specimens is not None else inv.specimen
+    spec = spec.where(F.col("activity_status_id") == status)
     details = specimen_details(
-        inv, specimens=spec, subject=subject, root_how="inner", storage_how="inner"
+        inv, specimens=spec, subject=subject, root_how="inner", storage_how="inner",
+        broadcast_specimens=broadcast_specimens,
     )
     return details.where(
         F.col("specimen_type").isin(list(types)) & storage_rule(F.col("container_label"))
@@ -149,16 +166,24 @@ def pull_candidates(
     days: int = DAY_TOLERANCE,
     storage_rule=allow_listed_storage,
     status: int = ACTIVE,
+    subject: DataFrame | None = None,
+    specimens: DataFrame | None = None,
+    broadcast_specimens: bool = False,
 ) -> DataFrame:
     """Stored specimens of the given types matching each dated request.
 
     One row per request and matching detail row (a specimen in two positions
     gives two rows).  Rows carry the request's ``quota`` and the
     ``position_string`` used to order picks.  Visits are first narrowed to
-    the requested patients, so the large joins only see their specimens.
+    the requested patients (``subject``, by default derived here), so the
+    large joins only see their specimens.
     """
-    subject = requested_subjects(inv, requests, study)
-    eligible = eligible_details(inv, types, study, storage_rule, status, subject=subject)
+    if subject is None:
+        subject = requested_subjects(inv, requests, study)
+    eligible = eligible_details(
+        inv, types, study, storage_rule, status, subject=subject, specimens=specimens,
+        broadcast_specimens=broadcast_specimens,
+    )
     return match_requests(requests, eligible, days)
 
 

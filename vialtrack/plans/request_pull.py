@@ -48,17 +48,38 @@ def pull(
 
     ``requests`` are parsed requests (``parse_requests``); by default the
     snapshot's ``request_line`` rows of that kind.  Serum ignores quotas;
-    plasma keeps at most ``quota`` picks per request.  With ``staging`` the
-    requests and candidates are written there once and the three results
-    read them back, instead of each repeating the inventory joins.
+    plasma keeps at most ``quota`` picks per request.
+
+    With ``staging`` the requests, the requested patients' visits and their
+    active specimens, and finally the candidates are written there once and
+    read back.  Written tables have a known size, so when the requests cover
+    a small part of the inventory Spark's size check broadcasts them into
+    the scans of the specimen, position and root tables instead of
+    shuffling those whole tables; and the three results share the
+    candidates instead of repeating the joins.
     """
     if mode not in MODES:
         raise ValueError(f"unknown pull mode {mode!r}")
     reqs = requests if requests is not None else parse_requests(inv.request_line, (mode,))
+    subject = specimens = None
+    few = False
     if staging is not None:
+        spark = inv.spark
         reqs.write.mode("errorifexists").parquet(f"{staging}/requests")
-        reqs = inv.spark.read.parquet(f"{staging}/requests")
-    cands = matching.pull_candidates(inv, reqs, MODES[mode], study=study, days=days)
+        reqs = spark.read.parquet(f"{staging}/requests")
+        matching.requested_subjects(inv, reqs, study).write.mode("errorifexists").parquet(
+            f"{staging}/visits"
+        )
+        subject = spark.read.parquet(f"{staging}/visits")
+        matching.specimens_of_visits(inv.specimen, subject).write.mode("errorifexists").parquet(
+            f"{staging}/specimens"
+        )
+        specimens = spark.read.parquet(f"{staging}/specimens")
+        few = specimens.count() <= matching.BROADCAST_ROW_LIMIT
+    cands = matching.pull_candidates(
+        inv, reqs, MODES[mode], study=study, days=days, subject=subject, specimens=specimens,
+        broadcast_specimens=few,
+    )
     if staging is not None:
         cands.write.mode("errorifexists").parquet(f"{staging}/candidates")
         cands = inv.spark.read.parquet(f"{staging}/candidates")
@@ -95,40 +116,45 @@ def _candidates(cands: DataFrame) -> DataFrame:
     return cands.select(*matching.CANDIDATE_COLUMNS)
 
 
+def _staged_pull(spark: SparkSession, source: str, mode: str) -> PullResult:
+    staging = work_path(spark, "pulls", mode, new_run_id(), "_staging")
+    return pull(load_inventory(spark, source), mode, staging=staging)
+
+
 def serum_candidates(spark: SparkSession, source: str) -> DataFrame:
-    return _candidates(pull(load_inventory(spark, source), "serum").candidates)
+    return _candidates(_staged_pull(spark, source, "serum").candidates)
 
 
 def serum_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    return pull(load_inventory(spark, source), "serum").picks
+    return _staged_pull(spark, source, "serum").picks
 
 
 def serum_type_counts(spark: SparkSession, source: str) -> DataFrame:
-    return pull(load_inventory(spark, source), "serum").counts
+    return _staged_pull(spark, source, "serum").counts
 
 
 def serum_unmatched_requests(spark: SparkSession, source: str) -> DataFrame:
-    return pull(load_inventory(spark, source), "serum").unmatched
+    return _staged_pull(spark, source, "serum").unmatched
 
 
 def plasma_candidates(spark: SparkSession, source: str) -> DataFrame:
-    return _candidates(pull(load_inventory(spark, source), "plasma").candidates)
+    return _candidates(_staged_pull(spark, source, "plasma").candidates)
 
 
 def plasma_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    return pull(load_inventory(spark, source), "plasma").picks
+    return _staged_pull(spark, source, "plasma").picks
 
 
 def plasma_type_counts(spark: SparkSession, source: str) -> DataFrame:
-    return pull(load_inventory(spark, source), "plasma").counts
+    return _staged_pull(spark, source, "plasma").counts
 
 
 def plasma_unmatched_requests(spark: SparkSession, source: str) -> DataFrame:
-    return pull(load_inventory(spark, source), "plasma").unmatched
+    return _staged_pull(spark, source, "plasma").unmatched
 
 
 def plasma_quota_fill(spark: SparkSession, source: str) -> DataFrame:
-    result = pull(load_inventory(spark, source), "plasma")
+    result = _staged_pull(spark, source, "plasma")
     return matching.quota_fill(result.requests, result.candidates)
 
 
