@@ -56,7 +56,8 @@ def main(argv=None) -> None:
             print(json.dumps(request_pull.run_csv_pull(spark, args.source, args.csv, args.mode, args.out)))
         else:
             result = request_pull.pull(
-                load_inventory(spark, args.source), args.mode, staging=f"{args.out}/_staging"
+                load_inventory(spark, args.source), args.mode, staging=f"{args.out}/_staging",
+                share_candidates=True,
             )
             print(json.dumps(request_pull.write_pull_reports(result, args.out)))
     elif args.job == "cohort":

@@ -25,6 +25,8 @@ from vialtrack.operators.lineage import subjects, with_lookups, with_root
 from vialtrack.operators.storage import positions, with_positions
 from vialtrack.sources.tables import Inventory
 
+SUBJECT_COLUMNS = ("pnumber", "visit_number", "study")
+
 DETAIL_COLUMNS = (
     "specimen_id",
     "inventory_id",
@@ -57,13 +59,17 @@ def specimen_details(
 
     ``specimens`` and ``subject`` may be narrowed by the caller (for example
     to requested patients) so that filters apply before the large joins;
+    ``specimens`` that already carry ``pnumber``, ``visit_number`` and
+    ``study`` (see ``matching.requested_specimens``) skip the visit join;
     ``root_how``/``storage_how`` = ``"inner"`` drop rootless or unplaced rows
     early when the caller would drop them anyway.  ``broadcast_specimens``
     (only with inner joins, and only when the caller has checked that
     ``specimens`` is small) sends the specimen rows to the root and position
     scans instead of shuffling those whole tables.
     """
-    base = (specimens if specimens is not None else inv.specimen).select(
+    spec = specimens if specimens is not None else inv.specimen
+    carried = [c for c in SUBJECT_COLUMNS if c in spec.columns]
+    base = spec.select(
         "id",
         "inventory_id",
         "activity_status_id",
@@ -72,10 +78,12 @@ def specimen_details(
         "specimen_type_id",
         "current_center_id",
         "quantity",
+        *carried,
     )
-    subject = subject if subject is not None else subjects(inv.collection_event, inv.patient, inv.study)
     rows = with_lookups(base, inv.specimen_type, inv.center)
-    rows = rows.join(subject, F.col("collection_event_id") == F.col("visit_id"))
+    if len(carried) < len(SUBJECT_COLUMNS):
+        subject = subject if subject is not None else subjects(inv.collection_event, inv.patient, inv.study)
+        rows = rows.join(subject, F.col("collection_event_id") == F.col("visit_id"))
     if broadcast_specimens and root_how == "inner" and storage_how == "inner":
         rows = F.broadcast(rows)
     rows = with_root(rows, inv.specimen, root_how)

@@ -95,6 +95,15 @@ def requested_subjects(inv: Inventory, requests: DataFrame, study: str | None) -
     return subject.join(wanted, F.col("pnumber") == F.col("wanted_pnumber"), "left_semi")
 
 
+def requested_specimens(inv: Inventory, requests: DataFrame, study: str | None,
+                        status: int | None = ACTIVE) -> DataFrame:
+    """Specimens (of one status) of the requested patients' visits, with the
+    visit's patient number, visit number and study attached."""
+    rows = inv.specimen if status is None else inv.specimen.where(F.col("activity_status_id") == status)
+    visits = requested_subjects(inv, requests, study).select("visit_id", "pnumber", "visit_number", "study")
+    return rows.join(visits, F.col("collection_event_id") == F.col("visit_id")).drop("visit_id")
+
+
 def specimens_of_visits(specimen: DataFrame, visits: DataFrame, status: int | None = ACTIVE) -> DataFrame:
     """Specimen rows (optionally of one status) whose own visit is listed."""
     rows = specimen if status is None else specimen.where(F.col("activity_status_id") == status)

@@ -9,10 +9,12 @@ patient number, visit number and draw date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vialtrack.operators.cohort import cohort_keys, cohort_visits
 from vialtrack.operators.cohort import cohort_pick_list as _pick_list
-from vialtrack.operators.matching import BROADCAST_ROW_LIMIT, specimens_of_visits
+from vialtrack.operators.filters import ACTIVE
+from vialtrack.operators.matching import BROADCAST_ROW_LIMIT
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import write_report_csv
 from vialtrack.sources.tables import load_inventory
@@ -21,20 +23,24 @@ PICK_ORDER = ["batch_id", "pnumber", "visit_number", "date_drawn"]
 
 
 def cohort_pick_list(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
-    """The cohort pick list.  The cohorts' keys and visits are first written
-    to ``staging`` (default: a fresh folder below the checkpoint folder),
-    then the cohort patients' active specimens, so Spark sees their real,
-    usually small, size when planning the joins with the large tables."""
+    """The cohort pick list.
+
+    The cohort patients' active specimens, with visit, patient and study
+    attached, are first written to ``staging`` (default: a fresh folder below
+    the checkpoint folder) and counted; a small written table is then
+    broadcast into the root and position scans instead of shuffling them.
+    """
     inv = load_inventory(spark, source)
     staging = staging or work_path(spark, "pulls", "cohort", new_run_id(), "_staging")
-    cohort_keys(inv.request_line).write.mode("errorifexists").parquet(f"{staging}/keys")
-    keys = spark.read.parquet(f"{staging}/keys")
-    cohort_visits(inv, keys).write.mode("errorifexists").parquet(f"{staging}/visits")
-    visits = spark.read.parquet(f"{staging}/visits")
-    specimens_of_visits(inv.specimen, visits).write.mode("errorifexists").parquet(f"{staging}/specimens")
+    keys = cohort_keys(inv.request_line)
+    visits = cohort_visits(inv, keys).select("visit_id", "pnumber", "visit_number", "study")
+    active = inv.specimen.where(F.col("activity_status_id") == ACTIVE)
+    active.join(visits, F.col("collection_event_id") == F.col("visit_id")).drop("visit_id").write.mode(
+        "errorifexists"
+    ).parquet(f"{staging}/specimens")
     specimens = spark.read.parquet(f"{staging}/specimens")
     few = specimens.count() <= BROADCAST_ROW_LIMIT
-    return _pick_list(inv, keys, subject=visits, specimens=specimens, broadcast_specimens=few)
+    return _pick_list(inv, keys, specimens=specimens, broadcast_specimens=few)
 
 
 def write_cohort_pick_list(spark: SparkSession, source: str, path: str | None = None) -> str:

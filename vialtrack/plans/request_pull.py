@@ -43,6 +43,7 @@ def pull(
     study: str = DEFAULT_STUDY,
     days: int = matching.DAY_TOLERANCE,
     staging: str | None = None,
+    share_candidates: bool = False,
 ) -> PullResult:
     """Plan a pull for ``mode`` ('serum' or 'plasma').
 
@@ -50,37 +51,31 @@ def pull(
     snapshot's ``request_line`` rows of that kind.  Serum ignores quotas;
     plasma keeps at most ``quota`` picks per request.
 
-    With ``staging`` the requests, the requested patients' visits and their
-    active specimens, and finally the candidates are written there once and
-    read back.  Written tables have a known size, so when the requests cover
-    a small part of the inventory Spark's size check broadcasts them into
-    the scans of the specimen, position and root tables instead of
-    shuffling those whole tables; and the three results share the
-    candidates instead of repeating the joins.
+    With ``staging`` the requested patients' active specimens (with their
+    visit, patient and study) are written there first and counted.  A
+    written table has a known size: when it holds at most
+    ``matching.BROADCAST_ROW_LIMIT`` rows it is broadcast into the scans of
+    the root and position tables instead of shuffling those whole tables;
+    beyond that the joins shuffle as usual.  With ``share_candidates`` the
+    candidates are written too, so the three results do not each repeat the
+    joins.
     """
     if mode not in MODES:
         raise ValueError(f"unknown pull mode {mode!r}")
     reqs = requests if requests is not None else parse_requests(inv.request_line, (mode,))
-    subject = specimens = None
+    specimens = None
     few = False
     if staging is not None:
         spark = inv.spark
-        reqs.write.mode("errorifexists").parquet(f"{staging}/requests")
-        reqs = spark.read.parquet(f"{staging}/requests")
-        matching.requested_subjects(inv, reqs, study).write.mode("errorifexists").parquet(
-            f"{staging}/visits"
-        )
-        subject = spark.read.parquet(f"{staging}/visits")
-        matching.specimens_of_visits(inv.specimen, subject).write.mode("errorifexists").parquet(
+        matching.requested_specimens(inv, reqs, study).write.mode("errorifexists").parquet(
             f"{staging}/specimens"
         )
         specimens = spark.read.parquet(f"{staging}/specimens")
         few = specimens.count() <= matching.BROADCAST_ROW_LIMIT
     cands = matching.pull_candidates(
-        inv, reqs, MODES[mode], study=study, days=days, subject=subject, specimens=specimens,
-        broadcast_specimens=few,
+        inv, reqs, MODES[mode], study=study, days=days, specimens=specimens, broadcast_specimens=few
     )
-    if staging is not None:
+    if staging is not None and share_candidates:
         cands.write.mode("errorifexists").parquet(f"{staging}/candidates")
         cands = inv.spark.read.parquet(f"{staging}/candidates")
     picks = matching.quota_picks(cands) if mode == "plasma" else matching.pick_list(cands)
@@ -108,7 +103,10 @@ def run_csv_pull(spark: SparkSession, source: str, csv_path: str, mode: str, out
     """Read an uploaded request CSV, run the pull and write its reports."""
     inv = load_inventory(spark, source)
     lines = read_request_csv(spark, csv_path, mode, batch_id)
-    result = pull(inv, mode, parse_requests(lines, (mode,)), staging=f"{out_dir.rstrip('/')}/_staging")
+    result = pull(
+        inv, mode, parse_requests(lines, (mode,)), staging=f"{out_dir.rstrip('/')}/_staging",
+        share_candidates=True,
+    )
     return write_pull_reports(result, out_dir)
 
 
@@ -166,12 +164,12 @@ def request_date_band_matches(spark: SparkSession, source: str) -> DataFrame:
 def serum_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the serum pull on the snapshot's serum lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "serum", new_run_id())
-    result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging")
+    result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging", share_candidates=True)
     return write_pull_reports(result, out_dir)
 
 
 def plasma_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the plasma pull on the snapshot's plasma lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "plasma", new_run_id())
-    result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging")
+    result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging", share_candidates=True)
     return write_pull_reports(result, out_dir)
