@@ -113,3 +113,18 @@ def test_cascade_delete_audit_and_rerun(spark, folder):
     audit2 = {r["step"]: r["rows"] for r in again["audit"].collect()}
     assert audit2.pop("ids_not_found") == 3
     assert set(audit2.values()) == {0}
+
+
+def test_staged_pull_equals_plain_pull(spark, folder):
+    from vialtrack.sources.tables import load_inventory
+
+    inv = load_inventory(spark, folder)
+    for mode in ("serum", "plasma"):
+        plain = request_pull.pull(inv, mode)
+        staged = request_pull.pull(
+            inv, mode, staging=tempfile.mkdtemp(prefix="run-") + "/s", stage_requested=True
+        )
+        for attr in ("picks", "counts", "unmatched"):
+            a = sorted(map(tuple, getattr(plain, attr).collect()), key=str)
+            b = sorted(map(tuple, getattr(staged, attr).collect()), key=str)
+            assert a == b, (mode, attr)

@@ -43,7 +43,7 @@ def pull(
     study: str = DEFAULT_STUDY,
     days: int = matching.DAY_TOLERANCE,
     staging: str | None = None,
-    share_candidates: bool = False,
+    stage_requested: bool = False,
 ) -> PullResult:
     """Plan a pull for ``mode`` ('serum' or 'plasma').
 
@@ -51,31 +51,30 @@ def pull(
     snapshot's ``request_line`` rows of that kind.  Serum ignores quotas;
     plasma keeps at most ``quota`` picks per request.
 
-    With ``staging`` the requested patients' active specimens (with their
-    visit, patient and study) are written there first and counted.  A
-    written table has a known size: when it holds at most
-    ``matching.BROADCAST_ROW_LIMIT`` rows it is broadcast into the scans of
-    the root and position tables instead of shuffling those whole tables;
-    beyond that the joins shuffle as usual.  With ``share_candidates`` the
-    candidates are written too, so the three results do not each repeat the
-    joins.
+    With ``staging`` the candidates are written there once, so the pick
+    list, counts and misses share them instead of each repeating the joins.
+    ``stage_requested`` additionally writes the requested patients' active
+    specimens first and counts them: when they are at most
+    ``matching.BROADCAST_ROW_LIMIT`` rows (a small ad-hoc request file) they
+    are broadcast into the root and position scans instead of shuffling
+    those tables.  Request files that name a sizeable share of all patients
+    gain nothing from it, so it is off by default.
     """
     if mode not in MODES:
         raise ValueError(f"unknown pull mode {mode!r}")
     reqs = requests if requests is not None else parse_requests(inv.request_line, (mode,))
     specimens = None
     few = False
-    if staging is not None:
-        spark = inv.spark
+    if staging is not None and stage_requested:
         matching.requested_specimens(inv, reqs, study).write.mode("errorifexists").parquet(
             f"{staging}/specimens"
         )
-        specimens = spark.read.parquet(f"{staging}/specimens")
+        specimens = inv.spark.read.parquet(f"{staging}/specimens")
         few = specimens.count() <= matching.BROADCAST_ROW_LIMIT
     cands = matching.pull_candidates(
         inv, reqs, MODES[mode], study=study, days=days, specimens=specimens, broadcast_specimens=few
     )
-    if staging is not None and share_candidates:
+    if staging is not None:
         cands.write.mode("errorifexists").parquet(f"{staging}/candidates")
         cands = inv.spark.read.parquet(f"{staging}/candidates")
     picks = matching.quota_picks(cands) if mode == "plasma" else matching.pick_list(cands)
@@ -105,7 +104,6 @@ def run_csv_pull(spark: SparkSession, source: str, csv_path: str, mode: str, out
     lines = read_request_csv(spark, csv_path, mode, batch_id)
     result = pull(
         inv, mode, parse_requests(lines, (mode,)), staging=f"{out_dir.rstrip('/')}/_staging",
-        share_candidates=True,
     )
     return write_pull_reports(result, out_dir)
 
@@ -114,45 +112,44 @@ def _candidates(cands: DataFrame) -> DataFrame:
     return cands.select(*matching.CANDIDATE_COLUMNS)
 
 
-def _staged_pull(spark: SparkSession, source: str, mode: str) -> PullResult:
-    staging = work_path(spark, "pulls", mode, new_run_id(), "_staging")
-    return pull(load_inventory(spark, source), mode, staging=staging)
+def _pull(spark: SparkSession, source: str, mode: str) -> PullResult:
+    return pull(load_inventory(spark, source), mode)
 
 
 def serum_candidates(spark: SparkSession, source: str) -> DataFrame:
-    return _candidates(_staged_pull(spark, source, "serum").candidates)
+    return _candidates(_pull(spark, source, "serum").candidates)
 
 
 def serum_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    return _staged_pull(spark, source, "serum").picks
+    return _pull(spark, source, "serum").picks
 
 
 def serum_type_counts(spark: SparkSession, source: str) -> DataFrame:
-    return _staged_pull(spark, source, "serum").counts
+    return _pull(spark, source, "serum").counts
 
 
 def serum_unmatched_requests(spark: SparkSession, source: str) -> DataFrame:
-    return _staged_pull(spark, source, "serum").unmatched
+    return _pull(spark, source, "serum").unmatched
 
 
 def plasma_candidates(spark: SparkSession, source: str) -> DataFrame:
-    return _candidates(_staged_pull(spark, source, "plasma").candidates)
+    return _candidates(_pull(spark, source, "plasma").candidates)
 
 
 def plasma_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    return _staged_pull(spark, source, "plasma").picks
+    return _pull(spark, source, "plasma").picks
 
 
 def plasma_type_counts(spark: SparkSession, source: str) -> DataFrame:
-    return _staged_pull(spark, source, "plasma").counts
+    return _pull(spark, source, "plasma").counts
 
 
 def plasma_unmatched_requests(spark: SparkSession, source: str) -> DataFrame:
-    return _staged_pull(spark, source, "plasma").unmatched
+    return _pull(spark, source, "plasma").unmatched
 
 
 def plasma_quota_fill(spark: SparkSession, source: str) -> DataFrame:
-    result = _staged_pull(spark, source, "plasma")
+    result = _pull(spark, source, "plasma")
     return matching.quota_fill(result.requests, result.candidates)
 
 
@@ -164,12 +161,12 @@ def request_date_band_matches(spark: SparkSession, source: str) -> DataFrame:
 def serum_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the serum pull on the snapshot's serum lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "serum", new_run_id())
-    result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging", share_candidates=True)
+    result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging")
     return write_pull_reports(result, out_dir)
 
 
 def plasma_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the plasma pull on the snapshot's plasma lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "plasma", new_run_id())
-    result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging", share_candidates=True)
+    result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging")
     return write_pull_reports(result, out_dir)
