@@ -98,3 +98,15 @@ def test_export_does_not_depend_on_shuffle_partitions(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert first == second
+
+
+def test_serum_lines_carry_no_quota(spark):
+    # Made-up lines: a serum line with stray count text must not fail.
+    from vialtrack.sources.requests import parse_requests
+
+    lines = spark.createDataFrame(
+        [(1, 1, "serum", "P1", "2020-01-01", "x"), (2, 1, "plasma", "P1", "2020-01-01", "3")],
+        "line_id long, batch_id long, kind string, key_text string, date_text string, count_text string",
+    )
+    got = {r["request_id"]: r["quota"] for r in parse_requests(lines).collect()}
+    assert got == {1: None, 2: 3}

@@ -12,7 +12,7 @@ ISO_DATE_SQL = (
 REQUEST_FILE_PARSE_SQL = f"""
 SELECT line_id AS request_id, batch_id, kind, rtrim(key_text, ' ') AS pnumber, date_text,
        {ISO_DATE_SQL.format(col='date_text')} AS request_date,
-       TRY_CAST(count_text AS INTEGER) AS quota
+       CASE WHEN kind = 'plasma' THEN TRY_CAST(count_text AS INTEGER) END AS quota
 FROM request_line WHERE kind IN ('serum', 'plasma')
 """
 

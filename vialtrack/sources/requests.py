@@ -71,7 +71,8 @@ def parse_requests(request_line: DataFrame, kinds=PULL_KINDS) -> DataFrame:
 
     ``request_id`` is the line id, ``pnumber`` the key without trailing
     spaces, ``request_date`` the ISO date or NULL, and ``quota`` the count as
-    an int.  A count that is present but not a whole number fails the job.
+    an int (plasma lines only; serum requests carry no quota).  A plasma
+    count that is present but not a whole number fails the job.
     ``key_text`` is kept for the miss report.
     """
     lines = request_line.where(F.col("kind").isin(list(kinds)))
@@ -82,7 +83,9 @@ def parse_requests(request_line: DataFrame, kinds=PULL_KINDS) -> DataFrame:
         rtrim_spaces(F.col("key_text")).alias("pnumber"),
         "date_text",
         iso_date(F.col("date_text")).alias("request_date"),
-        whole_number_or_fail(F.col("count_text"), "request count").alias("quota"),
+        F.when(
+            F.col("kind") == "plasma", whole_number_or_fail(F.col("count_text"), "request count")
+        ).alias("quota"),
         "key_text",
     )
 
