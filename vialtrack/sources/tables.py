@@ -52,11 +52,14 @@ def read_jdbc_table(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Read a source table over JDBC, split into ranges of a numeric column.
 
-    Without ``partition_column`` the whole table is read by one task, which
-    is only sensible for the small lookup tables.
+    ``table`` is the database's table name; ``name`` the source table whose
+    declared schema applies (default: ``table`` in lower case).  Without
+    ``partition_column`` the whole table is read by one task, which is only
+    sensible for the small lookup tables.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
@@ -68,7 +71,8 @@ def read_jdbc_table(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    return conform(reader.load(), schemas.SOURCE_TABLES[table], table)
+    name = name or table.lower()
+    return conform(reader.load(), schemas.SOURCE_TABLES[name], name)
 
 
 class Inventory:
