@@ -70,17 +70,26 @@ def request_days(requests: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
     )
 
 
-def band_join(requests: DataFrame, rows: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
+def band_join(
+    requests: DataFrame, rows: DataFrame, days: int = DAY_TOLERANCE, bucket: str | None = None
+) -> DataFrame:
     """Pair requests with ``rows`` (having ``pnumber`` and ``date_drawn``) in
-    the date band; adds ``day_offset`` = draw day minus requested day."""
+    the date band; adds ``day_offset`` = draw day minus requested day.
+
+    ``bucket`` names a column both sides carry that is a function of the
+    patient number (for example the partition column of a written table);
+    joining on it as well lets Spark prune the partitions of ``rows`` that
+    no request can reach.
+    """
     req = request_days(requests, days)
     drawn = rows.withColumn("_draw_day", F.to_date("date_drawn"))
-    matched = req.join(
-        drawn,
-        (F.col("request_pnumber") == F.col("pnumber")) & (F.col("band_day") == F.col("_draw_day")),
-    )
+    cond = (F.col("request_pnumber") == F.col("pnumber")) & (F.col("band_day") == F.col("_draw_day"))
+    if bucket is not None:
+        req = req.withColumnRenamed(bucket, "_request_bucket")
+        cond = cond & (F.col("_request_bucket") == F.col(bucket))
+    matched = req.join(drawn, cond)
     return matched.withColumn("day_offset", F.datediff("_draw_day", "request_date")).drop(
-        "request_pnumber", "band_day", "_draw_day"
+        "request_pnumber", "band_day", "_draw_day", "_request_bucket"
     )
 
 
@@ -153,11 +162,13 @@ def eligible_details(
     )
 
 
-def match_requests(requests: DataFrame, eligible: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
+def match_requests(
+    requests: DataFrame, eligible: DataFrame, days: int = DAY_TOLERANCE, bucket: str | None = None
+) -> DataFrame:
     """Candidate rows: each dated request with every eligible row of its
     patient drawn within the band."""
-    reqs = requests.select("request_id", "pnumber", "request_date", "quota")
-    matched = band_join(reqs, eligible, days)
+    reqs = requests.select("request_id", "pnumber", "request_date", "quota", *([bucket] if bucket else []))
+    matched = band_join(reqs, eligible, days, bucket)
     return matched.select(
         *CANDIDATE_COLUMNS[:-2],
         report_label(F.col("container_label"), F.col("position_string")).alias("label"),

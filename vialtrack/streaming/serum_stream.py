@@ -27,25 +27,40 @@ from vialtrack.sources.tables import load_inventory
 
 OUTPUTS = ("picks", "type_counts", "unmatched")
 
+# The eligible table is partitioned by a hash bucket of the patient number.
+# A micro-batch joins on the bucket too, so dynamic partition pruning reads
+# only the buckets of the batch's patients instead of the whole table.
+PATIENT_BUCKETS = 64
+BUCKET = "patient_bucket"
+
+
+def patient_bucket(pnumber):
+    return F.pmod(F.xxhash64(pnumber), F.lit(PATIENT_BUCKETS)).cast("int")
+
 
 def write_eligible(spark: SparkSession, source: str, path: str) -> DataFrame:
     """Write the serum-eligible detail rows of a snapshot once; read them back."""
     eligible = matching.eligible_details(load_inventory(spark, source), SERUM_TYPES, DEFAULT_STUDY)
-    eligible.select(
+    rows = eligible.select(
         "specimen_id", "inventory_id", "specimen_type", "date_drawn", "pnumber", "visit_number",
         "centre", "container_id", "container_label", "position_string", "top_container_type",
-    ).write.mode("errorifexists").parquet(path)
+        patient_bucket(F.col("pnumber")).alias(BUCKET),
+    )
+    rows.repartition(BUCKET).sortWithinPartitions("pnumber", "date_drawn").write.mode(
+        "errorifexists"
+    ).partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path)
 
 
 def _batch_writer(eligible: DataFrame, out_dir: str):
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        requests = parse_requests(lines, ("serum",)).persist()
-        candidates = matching.match_requests(requests, eligible).persist()
+        requests = parse_requests(lines, ("serum",)).withColumn(BUCKET, patient_bucket(F.col("pnumber")))
+        requests = requests.persist()
+        candidates = matching.match_requests(requests, eligible, bucket=BUCKET).persist()
         results = {
             "picks": matching.pick_list(candidates),
             "type_counts": matching.type_counts(candidates),
-            "unmatched": matching.unmatched(requests, candidates),
+            "unmatched": matching.unmatched(requests.drop(BUCKET), candidates),
         }
         for name, frame in results.items():
             frame.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
