@@ -91,7 +91,7 @@ def test_delete_sets(spark, folder):
 
 
 def test_cascade_delete_audit_and_rerun(spark, folder):
-    from vialtrack.plans.cascade_delete import run_cascade_delete, snapshot_inventory
+    from vialtrack.plans.cascade_delete import latest_snapshot, run_cascade_delete, snapshot_inventory
     from vialtrack.sources.tables import load_inventory
 
     root = tempfile.mkdtemp(prefix="run-")
@@ -109,7 +109,9 @@ def test_cascade_delete_audit_and_rerun(spark, folder):
         "dangling_positions": 1,
         "dangling_roots": 0,
     }
+    assert latest_snapshot(spark, root) == first["snapshot"]
     again = run_cascade_delete(snapshot_inventory(inv, first["snapshot"]), root)
+    assert latest_snapshot(spark, root) == again["snapshot"]
     audit2 = {r["step"]: r["rows"] for r in again["audit"].collect()}
     assert audit2.pop("ids_not_found") == 3
     assert set(audit2.values()) == {0}
@@ -128,3 +130,11 @@ def test_staged_pull_equals_plain_pull(spark, folder):
             a = sorted(map(tuple, getattr(plain, attr).collect()), key=str)
             b = sorted(map(tuple, getattr(staged, attr).collect()), key=str)
             assert a == b, (mode, attr)
+
+
+def test_quarantine_lists_unusable_lines(spark, folder):
+    from vialtrack.plans.request_files import quarantine_requests
+
+    out = tempfile.mkdtemp(prefix="run-") + "/quarantine"
+    got = {(r["line_id"], r["reason"]) for r in quarantine_requests(spark, folder, out).collect()}
+    assert got == {(5, "bad_date"), (15, "bad_date")}

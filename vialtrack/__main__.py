@@ -4,6 +4,7 @@
     python -m vialtrack pull SOURCE serum|plasma [--csv FILE] --out DIR
     python -m vialtrack cohort SOURCE --out DIR
     python -m vialtrack delete SOURCE --root DIR
+    python -m vialtrack validate SOURCE --out DIR
     python -m vialtrack snapshot SOURCE --out DIR
 
 SOURCE is a folder of ``<table>.parquet`` datasets.  The Spark session comes
@@ -17,7 +18,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from vialtrack.plans import cascade_delete, cohort_pull, export, request_pull, snapshot
+from vialtrack.plans import cascade_delete, cohort_pull, export, request_files, request_pull, snapshot
 from vialtrack.session import configure, checkpoint_dir
 from vialtrack.sources.tables import load_inventory
 
@@ -41,6 +42,9 @@ def main(argv=None) -> None:
     p = sub.add_parser("delete", help="cascade delete the snapshot's delete lines")
     p.add_argument("source")
     p.add_argument("--root", required=True, help="folder of delete snapshots")
+    p = sub.add_parser("validate", help="write request lines a job cannot use to a quarantine dataset")
+    p.add_argument("source")
+    p.add_argument("--out", required=True)
     p = sub.add_parser("snapshot", help="copy every source table, schema-checked")
     p.add_argument("source")
     p.add_argument("--out", required=True)
@@ -65,6 +69,9 @@ def main(argv=None) -> None:
         result = cascade_delete.run_cascade_delete(load_inventory(spark, args.source), args.root)
         print(json.dumps({"snapshot": result["snapshot"],
                           "audit": {r["step"]: r["rows"] for r in result["audit"].collect()}}))
+    elif args.job == "validate":
+        rejected = request_files.quarantine_requests(spark, args.source, args.out)
+        print(json.dumps({"quarantine": args.out, "rejected": rejected.count()}))
     elif args.job == "snapshot":
         print(json.dumps(snapshot.write_snapshot(spark, args.source, args.out)))
 

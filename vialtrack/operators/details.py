@@ -27,24 +27,6 @@ from vialtrack.sources.tables import Inventory
 
 SUBJECT_COLUMNS = ("pnumber", "visit_number", "study")
 
-DETAIL_COLUMNS = (
-    "specimen_id",
-    "inventory_id",
-    "activity_status_id",
-    "specimen_type",
-    "root_inventory_id",
-    "date_drawn",
-    "pnumber",
-    "visit_number",
-    "study",
-    "quantity",
-    "centre",
-    "container_id",
-    "container_label",
-    "position_string",
-    "top_container_type",
-)
-
 
 def specimen_details(
     inv: Inventory,

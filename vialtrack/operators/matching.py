@@ -113,13 +113,6 @@ def requested_specimens(inv: Inventory, requests: DataFrame, study: str | None,
     return rows.join(visits, F.col("collection_event_id") == F.col("visit_id")).drop("visit_id")
 
 
-def specimens_of_visits(specimen: DataFrame, visits: DataFrame, status: int | None = ACTIVE) -> DataFrame:
-    """Specimen rows (optionally of one status) whose own visit is listed."""
-    rows = specimen if status is None else specimen.where(F.col("activity_status_id") == status)
-    ids = visits.select(F.col("visit_id").alias("_listed_visit"))
-    return rows.join(ids, F.col("collection_event_id") == F.col("_listed_visit"), "left_semi")
-
-
 def date_band_matches(inv: Inventory, requests: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
     """Every (request, specimen) of the request's patient whose root was drawn
     within the band, before any type, status, study or storage filter."""

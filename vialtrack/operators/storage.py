@@ -73,7 +73,7 @@ def with_positions(specimen_rows: DataFrame, placed: DataFrame, key: str = "id")
     )
 
 
-def _storage_rows(specimen: DataFrame, specimen_position: DataFrame, container: DataFrame) -> DataFrame:
+def _storage_rows(specimen_position: DataFrame, container: DataFrame) -> DataFrame:
     labels = container.select(F.col("id").alias("box_id"), F.col("label").alias("container_label"))
     return specimen_position.select("specimen_id", "container_id").join(
         labels, F.col("container_id") == F.col("box_id"), "left"
@@ -83,7 +83,7 @@ def _storage_rows(specimen: DataFrame, specimen_position: DataFrame, container:
 def export_storage_filter(specimen: DataFrame, specimen_position: DataFrame, container: DataFrame) -> DataFrame:
     """Specimen rows kept by the export's rule (unplaced kept, SS dropped)."""
     rows = specimen.select(F.col("id").alias("sid")).join(
-        _storage_rows(specimen, specimen_position, container),
+        _storage_rows(specimen_position, container),
         F.col("sid") == F.col("specimen_id"),
         "left",
     )
@@ -93,7 +93,7 @@ def export_storage_filter(specimen: DataFrame, specimen_position: DataFrame, con
 
 
 def _placed_rows(specimen: DataFrame, specimen_position: DataFrame, container: DataFrame, rule) -> DataFrame:
-    placed = _storage_rows(specimen, specimen_position, container).where(rule(F.col("container_label")))
+    placed = _storage_rows(specimen_position, container).where(rule(F.col("container_label")))
     return placed.join(
         specimen.select(F.col("id").alias("sid")), F.col("specimen_id") == F.col("sid"), "left_semi"
     ).select("specimen_id", "container_id", "container_label")
@@ -114,7 +114,7 @@ def unplaced(specimen: DataFrame, specimen_position: DataFrame, container: DataF
     """Specimens with no position in an existing container, with their
     number of position rows."""
     per_specimen = (
-        _storage_rows(specimen, specimen_position, container)
+        _storage_rows(specimen_position, container)
         .groupBy("specimen_id")
         .agg(
             F.count(F.lit(1)).alias("positions"),

@@ -55,8 +55,3 @@ def specimen_export_recreate(spark: SparkSession, source: str) -> DataFrame:
     """Drop and recreate the export table, then load it; return it."""
     info = refresh_export(load_inventory(spark, source), recreate=True)
     return spark.table(info["table"])
-
-
-def export_rows_unnumbered(spark: SparkSession, source: str) -> DataFrame:
-    """Export rows before numbering (lazy; no table is written)."""
-    return export_rows(load_inventory(spark, source))
