@@ -64,6 +64,8 @@ CASES = {
         request_pull.plasma_unmatched_requests, request_pull_sql.PLASMA_UNMATCHED_REQUESTS_SQL),
     "plasma_quota_fill": (request_pull.plasma_quota_fill, request_pull_sql.PLASMA_QUOTA_FILL_SQL),
     "cohort_pick_list": (cohort_pull.cohort_pick_list, cohort_pull_sql.COHORT_PICK_LIST_SQL),
+    "cohort_misses": (cohort_pull.cohort_misses, cohort_pull_sql.COHORT_MISSES_SQL),
+    "plasma_shared_picks": (request_pull.plasma_shared_picks, request_pull_sql.PLASMA_SHARED_PICKS_SQL),
     "cascade_delete": (cascade_delete.cascade_delete, cascade_delete_sql.CASCADE_DELETE_SQL),
     "specimen_after_delete": (cascade_delete.specimen_after_delete, cascade_delete_sql.SPECIMEN_AFTER_DELETE_SQL),
     "collection_event_after_delete": (

@@ -138,3 +138,12 @@ def test_quarantine_lists_unusable_lines(spark, folder):
     out = tempfile.mkdtemp(prefix="run-") + "/quarantine"
     got = {(r["line_id"], r["reason"]) for r in quarantine_requests(spark, folder, out).collect()}
     assert got == {(5, "bad_date"), (15, "bad_date")}
+
+
+def test_shared_picks_and_cohort_misses(spark, folder):
+    from vialtrack.plans import request_pull as rp
+
+    shared = sorted((r["specimen_id"], r["request_id"], r["requests"]) for r in rp.plasma_shared_picks(spark, folder).collect())
+    assert shared == [(106, 11, 2), (106, 16, 2)]
+    misses = {(r["pnumber"], r["reason"]) for r in cohort_pull.cohort_misses(spark, folder).collect()}
+    assert misses == {("P2", "no_stored_specimen")}

@@ -112,3 +112,25 @@ def cohort_pick_list(
         report_label(_pick("container_label"), _pick("position_string")).alias("label"),
         _pick("top_container_type").alias("top_container_type"),
     )
+
+
+def cohort_misses(inv: Inventory, cohorts: DataFrame, picks: DataFrame) -> DataFrame:
+    """Cohort keys that got no pick, with the reason.
+
+    ``unknown_patient`` when no patient has that number, otherwise
+    ``no_stored_specimen`` (the patient has no specimen the pull may use).
+    """
+    known = inv.patient.select(F.col("pnumber").alias("known_pnumber")).distinct()
+    picked = picks.select(F.col("batch_id").alias("picked_batch"), F.col("pnumber").alias("picked_pnumber")).distinct()
+    missed = cohorts.join(
+        picked,
+        (F.col("batch_id") == F.col("picked_batch")) & (F.col("cohort_pnumber") == F.col("picked_pnumber")),
+        "left_anti",
+    )
+    return missed.join(known, F.col("cohort_pnumber") == F.col("known_pnumber"), "left").select(
+        "batch_id",
+        F.col("cohort_pnumber").alias("pnumber"),
+        F.when(F.col("known_pnumber").isNull(), F.lit("unknown_patient"))
+        .otherwise(F.lit("no_stored_specimen"))
+        .alias("reason"),
+    )

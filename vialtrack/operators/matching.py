@@ -281,3 +281,22 @@ def quota_fill(requests: DataFrame, candidates: DataFrame) -> DataFrame:
         got.alias("picked"),
         short.alias("shortfall"),
     )
+
+
+def shared_picks(picks: DataFrame) -> DataFrame:
+    """Picks of specimens that more than one request picked.
+
+    Requests are independent, so one tube can be promised twice; this lists
+    each such (specimen, request) once, with the number of requests.  The
+    distinct count is a two-phase aggregate, so a much-picked specimen does
+    not gather its requests in one task.
+    """
+    per_specimen = picks.groupBy(F.col("specimen_id").alias("shared_id")).agg(
+        F.count_distinct("request_id").alias("requests")
+    ).where(F.col("requests") > 1)
+    return (
+        picks.select("specimen_id", "inventory_id", "request_id")
+        .distinct()
+        .join(per_specimen, F.col("specimen_id") == F.col("shared_id"))
+        .select("specimen_id", "inventory_id", "request_id", "requests")
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vialtrack.operators.cohort import cohort_keys
+from vialtrack.operators.cohort import cohort_misses as _misses
 from vialtrack.operators.cohort import cohort_pick_list as _pick_list
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import write_report_csv
@@ -24,6 +25,13 @@ def cohort_pick_list(spark: SparkSession, source: str) -> DataFrame:
     return _pick_list(inv, cohort_keys(inv.request_line))
 
 
+def cohort_misses(spark: SparkSession, source: str) -> DataFrame:
+    """Cohort patients for whom the cohort pull picked nothing, and why."""
+    inv = load_inventory(spark, source)
+    keys = cohort_keys(inv.request_line)
+    return _misses(inv, keys, _pick_list(inv, keys))
+
+
 def write_cohort_pick_list(spark: SparkSession, source: str, path: str | None = None) -> str:
     """Run the cohort pull and write the sorted pick list as CSV."""
     path = path or work_path(spark, "pulls", "cohort", new_run_id())

@@ -19,3 +19,14 @@ SELECT batch_id, pnumber, visit_number, strftime(date_drawn, '%Y-%m-%d') AS date
        top_container_type
 FROM ranked WHERE rn = 1
 """
+
+COHORT_MISSES_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT batch_id, rtrim(key_text, ' ') AS key FROM request_line WHERE kind = 'cohort'),
+picks AS ({COHORT_PICK_LIST_SQL})
+SELECT k.batch_id, k.key AS pnumber,
+       CASE WHEN EXISTS (SELECT 1 FROM patient p WHERE p.pnumber = k.key) THEN 'no_stored_specimen'
+            ELSE 'unknown_patient' END AS reason
+FROM keys k
+WHERE NOT EXISTS (SELECT 1 FROM picks x WHERE x.batch_id = k.batch_id AND x.pnumber = k.key)
+"""

@@ -153,6 +153,11 @@ def plasma_quota_fill(spark: SparkSession, source: str) -> DataFrame:
     return matching.quota_fill(result.requests, result.candidates)
 
 
+def plasma_shared_picks(spark: SparkSession, source: str) -> DataFrame:
+    """Specimens the plasma pull picked for more than one request."""
+    return matching.shared_picks(_pull(spark, source, "plasma").picks)
+
+
 def request_date_band_matches(spark: SparkSession, source: str) -> DataFrame:
     inv = load_inventory(spark, source)
     return matching.date_band_matches(inv, parse_requests(inv.request_line))

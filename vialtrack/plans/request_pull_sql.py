@@ -110,3 +110,11 @@ LEFT JOIN (SELECT request_id, count(*) AS n FROM ({PLASMA_PICK_LIST_SQL}) GROUP
   ON p.request_id = q.request_id
 WHERE q.kind = 'plasma'
 """
+
+PLASMA_SHARED_PICKS_SQL = f"""
+WITH p AS ({PLASMA_PICK_LIST_SQL}),
+s AS (SELECT specimen_id, count(DISTINCT request_id) AS requests FROM p GROUP BY specimen_id
+      HAVING count(DISTINCT request_id) > 1)
+SELECT DISTINCT p.specimen_id, p.inventory_id, p.request_id, s.requests
+FROM p JOIN s ON s.specimen_id = p.specimen_id
+"""
