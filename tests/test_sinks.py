@@ -120,3 +120,8 @@ def test_snapshot_scan_writes_an_unchanged_copy(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     counts = spark.read.parquet(written["request_line"]).where(F.col("kind") == "delete").count()
     assert counts > 0
+
+
+def test_table_names_are_checked(spark):
+    with pytest.raises(ValueError, match="plain table name"):
+        refresh_table(spark, spark.range(1), "x; DROP TABLE y", schemas.EXPORT, tempfile.mkdtemp(prefix="run-"))

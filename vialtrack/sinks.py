@@ -8,6 +8,7 @@ version folders are left in place for readers still using them.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Iterable, Sequence
 
@@ -42,6 +43,20 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+
+
+def _checked_name(name: str) -> str:
+    """Identifiers cannot be bound as parameters, so only plain names pass."""
+    if not _TABLE_NAME.match(name):
+        raise ValueError(f"not a plain table name: {name!r}")
+    return name
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -68,15 +83,16 @@ def refresh_table(
     only after the new rows are fully written, so the old rows stay readable
     until then.  Returns the version folder and elapsed seconds.
     """
+    name = _checked_name(name)
     refuse_input_overlap(root, inputs)
     started = time.monotonic()
     version = _write_version(df, schema, root)
     if recreate:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     if not _table_exists(spark, name):
-        spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet LOCATION '{version}'")
+        spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet LOCATION {_sql_text(version)}")
     else:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(version)}")
     spark.catalog.refreshTable(name)
     return {"table": name, "location": version, "elapsed_seconds": time.monotonic() - started}
 
