@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vialtrack.functions import allow_listed_storage, day_text, report_label, unmatched_message
 from vialtrack.operators.details import specimen_details
 from vialtrack.operators.filters import ACTIVE, DEFAULT_STUDY
-from vialtrack.operators.lineage import subject_via_own_visit, subjects, with_root
+from vialtrack.operators.lineage import subjects, with_root
 from vialtrack.operators.numbering import number_rows
 from vialtrack.sources.tables import Inventory
 
@@ -117,11 +117,10 @@ def date_band_matches(inv: Inventory, requests: DataFrame, days: int = DAY_TOLER
     """Every (request, specimen) of the request's patient whose root was drawn
     within the band, before any type, status, study or storage filter."""
     subject = requested_subjects(inv, requests, None)
-    own = subject_via_own_visit(inv.specimen, subject)
-    spec = inv.specimen.select("id", "top_specimen_id")
-    rooted = with_root(
-        own.join(spec, F.col("specimen_id") == F.col("id")).drop("id"), inv.specimen, "inner"
-    )
+    own = inv.specimen.select(
+        F.col("id").alias("specimen_id"), "top_specimen_id", "collection_event_id"
+    ).join(subject, F.col("collection_event_id") == F.col("visit_id"))
+    rooted = with_root(own, inv.specimen, "inner")
     return band_join(requests, rooted, days).select("request_id", "specimen_id", "day_offset")
 
 
