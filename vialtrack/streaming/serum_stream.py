@@ -15,6 +15,9 @@ never change once its batch is committed.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from vialtrack import schemas
 from vialtrack.operators import matching
 from vialtrack.operators.filters import DEFAULT_STUDY, SERUM_TYPES
 from vialtrack.session import new_run_id, work_path
+from vialtrack.sinks import append_log
 from vialtrack.sources.requests import parse_requests
 from vialtrack.sources.tables import load_inventory
 
@@ -52,6 +56,35 @@ def write_eligible(spark: SparkSession, source: str, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+ELIGIBLE_LOG_SCHEMA = "path string, source string, committed_at timestamp"
+
+
+def _committed_eligible(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """The eligible table of this output folder, written once.
+
+    The table is written to a fresh folder and then recorded in a small log;
+    a restart reuses the logged table, and a write that stopped half-way
+    (never logged) is ignored and done again in a new folder.  The table
+    belongs to one inventory snapshot: a new snapshot needs a new output
+    folder.
+    """
+    log = f"{out_dir}/_eligible_log"
+    try:
+        rows = (
+            spark.read.schema(ELIGIBLE_LOG_SCHEMA).parquet(log)
+            .orderBy(F.col("committed_at").desc()).select("path").limit(1).collect()
+        )
+    except AnalysisException:
+        rows = []
+    if rows:
+        return spark.read.parquet(rows[0]["path"])
+    path = f"{out_dir}/_eligible/{new_run_id()}"
+    eligible = write_eligible(spark, source, path)
+    append_log(spark, log, {"path": path, "source": source, "committed_at": dt.datetime.now()},
+               ELIGIBLE_LOG_SCHEMA)
+    return eligible
+
+
 def _batch_writer(eligible: DataFrame, out_dir: str):
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         requests = parse_requests(lines, ("serum",)).withColumn(BUCKET, patient_bucket(F.col("pnumber")))
@@ -86,11 +119,7 @@ def start(
     ``available_now`` processes what has arrived and stops; otherwise the
     stream keeps polling for new files.  Returns the ``StreamingQuery``.
     """
-    eligible_path = f"{out_dir.rstrip('/')}/_eligible"
-    try:
-        eligible = spark.read.parquet(eligible_path)
-    except Exception:
-        eligible = write_eligible(spark, source, eligible_path)
+    eligible = _committed_eligible(spark, source, out_dir.rstrip("/"))
     reader = spark.readStream.schema(schemas.REQUEST_LINE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
