@@ -49,3 +49,37 @@ def test_dense_numbers_of_a_table_do_not_depend_on_split(spark):
     a = number_rows(base.repartition(1), ["id"], partitions=4)
     b = number_rows(base.repartition(13), ["id"], partitions=11)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    quotas=st.lists(st.one_of(st.none(), st.integers(-1, 12), st.just(5000)), min_size=1, max_size=5),
+    extra=st.integers(min_value=0, max_value=40),
+)
+def test_quota_picks_equal_plain_ranking(spark, quotas, extra):
+    from vialtrack.operators.matching import quota_picks
+
+    # Made-up candidate rows: request 0 is hot, others small; some specimens
+    # have two positions and one has a NULL position.
+    rows = []
+    for rid, quota in enumerate(quotas):
+        n = 300 if rid == 0 else extra
+        for i in range(n):
+            sid = (i * 37) % 1009
+            rows.append((rid, quota, sid, i % 3, None if i % 11 == 0 else f"P{i % 5}"))
+    schema = ("request_id long, quota int, specimen_id long, container_id long, position_string string")
+    cands = spark.createDataFrame(rows, schema)
+    for c, t in (("pnumber", "string"), ("visit_number", "int"), ("date_drawn", "timestamp_ntz"),
+                 ("inventory_id", "string"), ("specimen_type", "string"), ("centre", "string"),
+                 ("label", "string"), ("top_container_type", "string")):
+        cands = cands.withColumn(c, F.lit(None).cast(t))
+    requests = spark.createDataFrame([(r, q) for r, q in enumerate(quotas)], "request_id long, quota int")
+    got = sorted((r["request_id"], r["pick_rank"], r["specimen_id"]) for r in quota_picks(cands, requests).collect())
+    expected = []
+    for rid, quota in enumerate(quotas):
+        mine = sorted(
+            (r for r in rows if r[0] == rid), key=lambda r: (r[2], r[3], r[4] is not None, r[4] or "")
+        )
+        keep = len(mine) if quota is None else max(0, min(quota, len(mine)))
+        expected += [(rid, k + 1, r[2]) for k, r in enumerate(mine[:keep])]
+    assert got == sorted(expected)

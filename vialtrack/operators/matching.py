@@ -13,7 +13,7 @@ every specimen of that patient before filtering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrack.functions import allow_listed_storage, day_text, report_label, unmatched_message
@@ -206,21 +206,64 @@ def pick_list(candidates: DataFrame) -> DataFrame:
     )
 
 
-def quota_picks(candidates: DataFrame) -> DataFrame:
+# Quotas up to this size are picked with a two-phase top-k (see quota_picks);
+# larger or missing quotas rank every candidate with the general numbering.
+QUOTA_SPLIT_LIMIT = 1000
+# Hash sub-groups per request in the first phase of the top-k.
+QUOTA_SUBGROUPS = 64
+
+PICK_ORDER = ("specimen_id", "container_id", "position_string")
+
+
+def _top_quota(candidates: DataFrame) -> DataFrame:
+    """Exact top-``quota`` per request for bounded quotas, in two phases.
+
+    Phase one ranks within (request, hash of specimen) sub-groups and keeps
+    each sub-group's first ``quota`` rows, so a request with a huge number
+    of candidates is spread over many tasks.  The request's true first
+    ``quota`` rows all survive (each is among the first ``quota`` of its own
+    sub-group), and so does every row ranked before them; phase two ranks
+    the survivors of each request — at most sub-groups × quota rows — and
+    their rank there is their rank among all candidates.
+    """
+    order = [F.col(c).asc_nulls_first() for c in PICK_ORDER]
+    sub = F.pmod(F.xxhash64("specimen_id"), F.lit(QUOTA_SUBGROUPS))
+    first = Window.partitionBy("request_id", "_sub").orderBy(*order)
+    survivors = (
+        candidates.withColumn("_sub", sub)
+        .withColumn("_sub_rank", F.row_number().over(first))
+        .where(F.col("_sub_rank") <= F.col("quota"))
+    )
+    second = Window.partitionBy("request_id").orderBy(*order)
+    return (
+        survivors.withColumn("pick_rank", F.row_number().over(second))
+        .where(F.col("pick_rank") <= F.col("quota"))
+        .drop("_sub", "_sub_rank")
+    )
+
+
+def quota_picks(candidates: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """At most ``quota`` candidates per request, lowest specimen id first.
 
     Ties between a specimen's positions are broken by container id, then
     position (NULL first).  A NULL quota keeps all candidates; 0 or less
     keeps none; a shortfall keeps what there is.  Requests are independent.
+
+    Quotas up to ``QUOTA_SPLIT_LIMIT`` use the two-phase top-k; requests
+    without a quota or with a larger one need every candidate ranked and use
+    the range-partitioned numbering.  When ``requests`` is given, a small
+    job on it tells whether any such request exists, so the general path
+    (which writes its ranked rows) runs only when needed.
     """
-    ranked = number_rows(
-        candidates,
-        order=["specimen_id", "container_id", "position_string"],
-        group=["request_id"],
-        name="pick_rank",
-    )
-    kept = ranked.where(F.col("quota").isNull() | (F.col("pick_rank") <= F.col("quota")))
-    return kept.select(
+    bounded = F.col("quota").isNotNull() & (F.col("quota") <= QUOTA_SPLIT_LIMIT)
+    parts = [_top_quota(candidates.where(bounded))]
+    if requests is None or requests.where(~bounded).limit(1).count() > 0:
+        ranked = number_rows(
+            candidates.where(~bounded), order=list(PICK_ORDER), group=["request_id"], name="pick_rank"
+        )
+        parts.append(ranked.where(F.col("quota").isNull() | (F.col("pick_rank") <= F.col("quota"))))
+    picks = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return picks.select(
         *[day_text(F.col(c)).alias(c) if c == "date_drawn" else F.col(c) for c in PICK_COLUMNS],
         F.col("pick_rank").cast("int").alias("pick_rank"),
     )

@@ -77,7 +77,7 @@ def pull(
     if staging is not None:
         cands.write.mode("errorifexists").parquet(f"{staging}/candidates")
         cands = inv.spark.read.parquet(f"{staging}/candidates")
-    picks = matching.quota_picks(cands) if mode == "plasma" else matching.pick_list(cands)
+    picks = matching.quota_picks(cands, reqs) if mode == "plasma" else matching.pick_list(cands)
     return PullResult(
         requests=reqs,
         candidates=cands,
