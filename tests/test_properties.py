@@ -62,18 +62,32 @@ def _tables(inv):
     }
 
 
-def test_batch_delete_equals_one_by_one(spark):
+@pytest.mark.parametrize("rewrite", [True, False])
+def test_batch_delete_equals_one_by_one(spark, rewrite):
     base = tempfile.mkdtemp(prefix="run-")
     inv = load_inventory(spark, fixture_tables.write(spark, f"{base}/fixture"))
     keys = ["S200", "S101", "S102", "S301"]
     together = run_cascade_delete(inv, f"{base}/together", keys_from_values(spark, keys, "inventory_id"))
     step = inv
     for i, key in enumerate(keys):
-        res = run_cascade_delete(step, f"{base}/step{i}", keys_from_values(spark, [key], "inventory_id"))
+        res = run_cascade_delete(
+            step, f"{base}/step{i}", keys_from_values(spark, [key], "inventory_id"), rewrite=rewrite
+        )
         step = snapshot_inventory(step, res["snapshot"])
     assert _tables(snapshot_inventory(inv, together["snapshot"])) == _tables(step)
 
 
+def test_merge_on_read_snapshot_equals_rewritten_one(spark, odd):
+    inv = load_inventory(spark, odd)
+    base = tempfile.mkdtemp(prefix="run-")
+    rewritten = run_cascade_delete(inv, f"{base}/a")
+    merged = run_cascade_delete(inv, f"{base}/b", rewrite=False)
+    assert sorted(map(tuple, rewritten["audit"].collect())) == sorted(map(tuple, merged["audit"].collect()))
+    assert _tables(snapshot_inventory(inv, rewritten["snapshot"])) == _tables(
+        snapshot_inventory(inv, merged["snapshot"])
+    )
+
+
 def test_delete_plan_is_idempotent_on_odd_rows(spark, odd):
     inv = load_inventory(spark, odd)
     plan = DeletePlan(inv)

@@ -42,6 +42,8 @@ def main(argv=None) -> None:
     p = sub.add_parser("delete", help="cascade delete the snapshot's delete lines")
     p.add_argument("source")
     p.add_argument("--root", required=True, help="folder of delete snapshots")
+    p.add_argument("--merge-on-read", action="store_true",
+                   help="keep only the removed keys instead of rewriting the four tables")
     p = sub.add_parser("validate", help="write request lines a job cannot use to a quarantine dataset")
     p.add_argument("source")
     p.add_argument("--out", required=True)
@@ -66,7 +68,9 @@ def main(argv=None) -> None:
     elif args.job == "cohort":
         print(cohort_pull.write_cohort_pick_list(spark, args.source, args.out))
     elif args.job == "delete":
-        result = cascade_delete.run_cascade_delete(load_inventory(spark, args.source), args.root)
+        result = cascade_delete.run_cascade_delete(
+            load_inventory(spark, args.source), args.root, rewrite=not args.merge_on_read
+        )
         print(json.dumps({"snapshot": result["snapshot"],
                           "audit": {r["step"]: r["rows"] for r in result["audit"].collect()}}))
     elif args.job == "validate":

@@ -6,6 +6,14 @@ that a job is reading destroys it.  The job therefore writes ``specimen``,
 to a fresh snapshot folder, writes the audit, and only then appends the
 snapshot to a log of committed snapshots.  Readers take the latest committed
 snapshot, so a run that stops half-way is never seen.
+
+Rewriting the largest table to remove a few rows is costly on a very large
+inventory.  With ``rewrite=False`` the snapshot keeps only the removed-key
+tables the job writes anyway (target specimens, emptied visits); readers
+rebuild the four tables from the previous snapshot with anti-joins against
+them (merge on read).  Chains of such snapshots add one anti-join each, so
+a periodic rewriting delete (or ``plans.snapshot.write_snapshot``) compacts
+them.
 """
 
 from __future__ import annotations
@@ -29,9 +37,12 @@ CHANGED_TABLES = ("specimen", "dispatch_specimen", "collection_event", "event_at
 LOG_SCHEMA = "snapshot_id string, path string, source string, committed_at timestamp"
 
 
-def run_cascade_delete(inv: Inventory, root: str, keys: DataFrame | None = None) -> dict:
+def run_cascade_delete(
+    inv: Inventory, root: str, keys: DataFrame | None = None, rewrite: bool = True
+) -> dict:
     """Delete the requested specimens and write the next snapshot below
     ``root``.  Returns the snapshot folder and its audit DataFrame.
+    ``rewrite=False`` keeps only the removed-key tables (merge on read).
 
     The keys, the target specimens and the emptied visits are staged once as
     written tables, so every step reads the same sets and the number of Spark
@@ -43,14 +54,18 @@ def run_cascade_delete(inv: Inventory, root: str, keys: DataFrame | None = None)
     folder = f"{root.rstrip('/')}/snapshots/{snapshot_id}"
     keys = keys if keys is not None else delete_keys(inv.request_line)
     plan = DeletePlan(inv, keys).staged(folder)
-    after = {
-        "specimen": plan.specimen_after(),
-        "dispatch_specimen": plan.dispatch_specimen_after(),
-        "collection_event": plan.collection_event_after(),
-        "event_attr": plan.event_attr_after(),
-    }
-    for name, frame in after.items():
-        frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    if rewrite:
+        after = {
+            "specimen": plan.specimen_after(),
+            "dispatch_specimen": plan.dispatch_specimen_after(),
+            "collection_event": plan.collection_event_after(),
+            "event_attr": plan.event_attr_after(),
+        }
+        for name, frame in after.items():
+            frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    spark.createDataFrame([("rewrite" if rewrite else "merge_on_read",)], "mode string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{folder}/_manifest")
     plan.audit().coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_audit")
     append_log(
         spark,
@@ -74,9 +89,28 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 def snapshot_inventory(inv: Inventory, folder: str) -> Inventory:
-    """The inventory with the changed tables read from a delete snapshot."""
-    frames = {name: read_table(inv.spark, f"{folder}/{name}", name) for name in CHANGED_TABLES}
-    return inv.replace(**frames)
+    """The inventory after a delete snapshot taken from ``inv``.
+
+    A rewriting snapshot holds the four changed tables; a merge-on-read
+    snapshot holds the removed keys, applied here to ``inv``'s tables.
+    """
+    spark = inv.spark
+    mode = spark.read.parquet(f"{folder}/_manifest").select("mode").first()["mode"]
+    if mode == "rewrite":
+        frames = {name: read_table(spark, f"{folder}/{name}", name) for name in CHANGED_TABLES}
+        return inv.replace(**frames)
+    plan = DeletePlan(
+        inv,
+        spark.read.parquet(f"{folder}/_keys"),
+        spark.read.parquet(f"{folder}/_targets"),
+        spark.read.parquet(f"{folder}/_removed_visits"),
+    )
+    return inv.replace(
+        specimen=plan.specimen_after(),
+        dispatch_specimen=plan.dispatch_specimen_after(),
+        collection_event=plan.collection_event_after(),
+        event_attr=plan.event_attr_after(),
+    )
 
 
 def _plan(spark: SparkSession, source: str) -> DeletePlan:
