@@ -125,3 +125,27 @@ def test_snapshot_scan_writes_an_unchanged_copy(spark):
 def test_table_names_are_checked(spark):
     with pytest.raises(ValueError, match="plain table name"):
         refresh_table(spark, spark.range(1), "x; DROP TABLE y", schemas.EXPORT, tempfile.mkdtemp(prefix="run-"))
+
+
+def test_bucketed_snapshot_gives_same_export_without_root_shuffle(spark):
+    import contextlib
+    import io
+
+    from vialtrack.operators.details import export_rows
+    from vialtrack.plans.snapshot import load_catalog_inventory, write_bucketed_snapshot
+
+    source = os.path.join(data_root(), "sf0.001")
+    target = tempfile.mkdtemp(prefix="run-") + "/bucketed"
+    write_bucketed_snapshot(spark, source, target, "bucketed_inventory", 8)
+    plain = export_rows(load_inventory(spark, source))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed = export_rows(load_catalog_inventory(spark, "bucketed_inventory"))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            bucketed.explain()
+        assert "hashpartitioning(root_id" not in out.getvalue()
+        assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

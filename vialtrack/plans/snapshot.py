@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from vialtrack import schemas
 from vialtrack.session import new_run_id, work_path
-from vialtrack.sinks import refuse_input_overlap
-from vialtrack.sources.tables import load_inventory
+from vialtrack.sinks import checked_name, refuse_input_overlap
+from vialtrack.sources.tables import Inventory, conform, load_inventory
 
 
 def write_snapshot(spark: SparkSession, source, target: str) -> dict[str, str]:
@@ -40,3 +40,36 @@ def source_snapshot_scan(spark: SparkSession, source: str) -> DataFrame:
     """Snapshot the source tables and report the snapshot's row counts."""
     written = write_snapshot(spark, source, work_path(spark, "source_snapshots", new_run_id()))
     return row_counts(spark, written)
+
+
+# Tables written bucketed by the key most joins use, so joins on that key
+# find one side already partitioned and sorted.
+BUCKET_KEYS = {"specimen": "id", "specimen_position": "specimen_id", "dispatch_specimen": "specimen_id"}
+
+
+def write_bucketed_snapshot(
+    spark: SparkSession, source, target: str, database: str, buckets: int
+) -> dict[str, str]:
+    """Copy every source table into catalog tables of ``database`` stored
+    under ``target``; the large tables are bucketed and sorted by specimen
+    id (``BUCKET_KEYS``).  Returns table name → catalog name."""
+    inv = load_inventory(spark, source)
+    refuse_input_overlap(target, inv.input_paths())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {checked_name(database)}")
+    written = {}
+    for name in schemas.SOURCE_TABLES:
+        writer = inv.table(name).write.mode("errorifexists").option("path", f"{target.rstrip('/')}/{name}")
+        if name in BUCKET_KEYS:
+            writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
+        writer.format("parquet").saveAsTable(f"{database}.{name}")
+        written[name] = f"{database}.{name}"
+    return written
+
+
+def load_catalog_inventory(spark: SparkSession, database: str) -> Inventory:
+    """An inventory over the catalog tables of ``database``, schema-checked."""
+    frames = {
+        name: conform(spark.table(f"{checked_name(database)}.{name}"), schema, name)
+        for name, schema in schemas.SOURCE_TABLES.items()
+    }
+    return Inventory(spark, frames=frames)

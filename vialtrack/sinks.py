@@ -46,7 +46,7 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
 _TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
-def _checked_name(name: str) -> str:
+def checked_name(name: str) -> str:
     """Identifiers cannot be bound as parameters, so only plain names pass."""
     if not _TABLE_NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
@@ -83,7 +83,7 @@ def refresh_table(
     only after the new rows are fully written, so the old rows stay readable
     until then.  Returns the version folder and elapsed seconds.
     """
-    name = _checked_name(name)
+    name = checked_name(name)
     refuse_input_overlap(root, inputs)
     started = time.monotonic()
     version = _write_version(df, schema, root)
