@@ -149,3 +149,21 @@ def test_bucketed_snapshot_gives_same_export_without_root_shuffle(spark):
         assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_request_csv_keeps_file_order_across_splits(spark):
+    # A made-up upload long enough to be read in several splits.
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(f"{folder}/req.csv", "w") as fh:
+        fh.write("StudyNum,lbCollectionDate\n")
+        for i in range(3000):
+            fh.write(f"P{i:05d},2020-01-{(i % 28) + 1:02d}\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_request_csv(spark, f"{folder}/req.csv", "serum", batch_id=3)
+        assert lines.rdd.getNumPartitions() > 1
+        keys = [r["key_text"] for r in lines.orderBy("line_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert keys == [f"P{i:05d}" for i in range(3000)]
