@@ -130,10 +130,12 @@ def removed_visits_of(specimen: DataFrame, target_rows: DataFrame, collection_ev
         .select(F.col("collection_event_id").alias("touched_id"))
         .distinct()
     )
+    # Narrow to the touched visits first (a small set), then drop targets.
     survivors = (
-        specimen.join(target_rows.select(F.col("id").alias("tid")), F.col("id") == F.col("tid"), "left_anti")
-        .select(F.col("collection_event_id").alias("kept_visit"))
+        specimen.select("id", F.col("collection_event_id").alias("kept_visit"))
         .join(touched, F.col("kept_visit") == F.col("touched_id"), "left_semi")
+        .join(target_rows.select(F.col("id").alias("tid")), F.col("id") == F.col("tid"), "left_anti")
+        .select("kept_visit")
         .distinct()
     )
     emptied = touched.join(survivors, F.col("touched_id") == F.col("kept_visit"), "left_anti")
@@ -171,10 +173,12 @@ def visit_sizes(specimen: DataFrame, collection_event: DataFrame) -> DataFrame:
 
 def dangling_references(specimen: DataFrame, specimen_position: DataFrame, tids: DataFrame) -> DataFrame:
     """References left pointing at deleted specimens (deliberately kept)."""
-    survivors = specimen.join(tids, F.col("id") == F.col("target_id"), "left_anti")
     parts = []
     for column in ("top_specimen_id", "parent_specimen_id"):
-        refs = survivors.join(tids, F.col(column) == F.col("target_id"), "left_semi")
+        # Rows pointing at a target are few; find them first, then drop targets.
+        refs = specimen.join(tids, F.col(column) == F.col("target_id"), "left_semi").join(
+            tids, F.col("id") == F.col("target_id"), "left_anti"
+        )
         parts.append(
             refs.select(
                 F.lit("specimen").alias("source_table"),
