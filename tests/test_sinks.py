@@ -31,6 +31,8 @@ def test_refresh_keeps_definition_and_rerun_gives_same_rows(spark, fixture_folde
     assert first["location"] != second["location"]
     assert spark.table("export_refresh_test").schema == schemas.EXPORT
     assert second["elapsed_seconds"] >= 0
+    # The staged ranked rows are removed once the new version is written.
+    assert not [p for p in os.listdir(f"{root}/_staging")]
 
 
 def test_recreate_resets_a_changed_definition(spark, fixture_folder):
@@ -86,6 +88,9 @@ def test_request_csv_by_header_name(spark, fixture_folder):
     out = tempfile.mkdtemp(prefix="run-") + "/reports"
     paths = request_pull.write_pull_reports(result, out)
     assert spark.read.option("header", True).csv(paths["unmatched"]).count() == 1
+    reports = request_pull.run_csv_pull(spark, fixture_folder, f"{folder}/req.csv", "plasma", out + "2", batch_id=7)
+    assert spark.read.option("header", True).csv(reports["picks"]).count() == 3
+    assert not os.path.exists(out + "2/_staging")
 
 
 def test_request_csv_with_bad_count_fails(spark):

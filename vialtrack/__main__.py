@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from vialtrack.plans import cascade_delete, cohort_pull, export, request_files, request_pull, snapshot
 from vialtrack.session import configure, checkpoint_dir
+from vialtrack.sinks import remove_own_folder
 from vialtrack.sources.tables import load_inventory
 
 
@@ -64,7 +65,9 @@ def main(argv=None) -> None:
             result = request_pull.pull(
                 load_inventory(spark, args.source), args.mode, staging=f"{args.out}/_staging"
             )
-            print(json.dumps(request_pull.write_pull_reports(result, args.out)))
+            paths = request_pull.write_pull_reports(result, args.out)
+            remove_own_folder(spark, f"{args.out}/_staging")
+            print(json.dumps(paths))
     elif args.job == "cohort":
         print(cohort_pull.write_cohort_pick_list(spark, args.source, args.out))
     elif args.job == "delete":

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vialtrack.operators import matching
 from vialtrack.operators.filters import DEFAULT_STUDY, PLASMA_TYPES, SERUM_TYPES
 from vialtrack.session import new_run_id, work_path
-from vialtrack.sinks import write_report_csv
+from vialtrack.sinks import remove_own_folder, write_report_csv
 from vialtrack.sources.requests import parse_requests, read_request_csv
 from vialtrack.sources.tables import Inventory, load_inventory
 
@@ -88,7 +88,10 @@ def pull(
 
 
 def write_pull_reports(result: PullResult, out_dir: str) -> dict:
-    """Write pick list, type counts and misses as three CSV datasets."""
+    """Write pick list, type counts and misses as three CSV datasets.
+
+    ``result`` should come from ``pull(..., staging=...)`` so the three
+    reports share one written set of candidates."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("picks", "type_counts", "unmatched")}
     order = ["request_id", "specimen_id", "label"]
     write_report_csv(result.picks, paths["picks"], order)
@@ -102,10 +105,11 @@ def run_csv_pull(spark: SparkSession, source: str, csv_path: str, mode: str, out
     """Read an uploaded request CSV, run the pull and write its reports."""
     inv = load_inventory(spark, source)
     lines = read_request_csv(spark, csv_path, mode, batch_id)
-    result = pull(
-        inv, mode, parse_requests(lines, (mode,)), staging=f"{out_dir.rstrip('/')}/_staging",
-    )
-    return write_pull_reports(result, out_dir)
+    staging = f"{out_dir.rstrip('/')}/_staging"
+    result = pull(inv, mode, parse_requests(lines, (mode,)), staging=staging)
+    paths = write_pull_reports(result, out_dir)
+    remove_own_folder(spark, staging)
+    return paths
 
 
 def _candidates(cands: DataFrame) -> DataFrame:
@@ -167,11 +171,15 @@ def serum_pull_reports(spark: SparkSession, source: str, out_dir: str | None = N
     """Run the serum pull on the snapshot's serum lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "serum", new_run_id())
     result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging")
-    return write_pull_reports(result, out_dir)
+    paths = write_pull_reports(result, out_dir)
+    remove_own_folder(spark, f"{out_dir}/_staging")
+    return paths
 
 
 def plasma_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
     """Run the plasma pull on the snapshot's plasma lines and write its reports."""
     out_dir = out_dir or work_path(spark, "pulls", "plasma", new_run_id())
     result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging")
-    return write_pull_reports(result, out_dir)
+    paths = write_pull_reports(result, out_dir)
+    remove_own_folder(spark, f"{out_dir}/_staging")
+    return paths

@@ -114,6 +114,17 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     )
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this library created earlier in the same run.
+
+    Only call it with a path the caller made itself and no longer reads;
+    never with a path that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def append_log(spark: SparkSession, path: str, row: dict, schema: str) -> None:
     """Append one record to a small Parquet log (one file per record)."""
     spark.createDataFrame([tuple(row.values())], schema).coalesce(1).write.mode("append").parquet(path)
