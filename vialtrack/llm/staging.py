@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vialtrack.session import new_run_id, work_path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Give every Python worker this library, once per application.
+
+    Workers import the functions they run, and need not have it installed.
+    """
+    context = spark.sparkContext
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    name = os.path.basename(package)
+    if not any(f.endswith(f"/{name}.zip") for f in context.listFiles):
+        archive = os.path.join(tempfile.mkdtemp(prefix="run-"), name)
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), name))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder all executors share and read it back.
 
@@ -32,6 +49,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, name: str) ->
     """
     schema = StructType([*df.schema.fields, StructField("_part", LongType()), StructField("_before", LongType())])
     columns = df.columns
+    ship_package(df.sparkSession)
 
     def sums(batches):
         before = 0

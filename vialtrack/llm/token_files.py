@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vialtrack.llm.staging import ship_package
 from vialtrack.llm.word_hashes import hash_words, slices, utf8, word_spans
 from vialtrack.session import new_run_id, work_path
 
@@ -100,6 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     are all written, one after the other; columns besides ``doc_id`` and
     ``text`` are not.
     """
+    ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -145,6 +147,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_digests(tokens: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and the CRC-32 of the ids as little-endian 32-bit integers."""
+    ship_package(tokens.sparkSession)
 
     def digest(batches):
         for batch in batches:

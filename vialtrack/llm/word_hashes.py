@@ -17,6 +17,8 @@ BLOCK = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space, and ASCII signs that are neither letters nor digits.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(20240607)
 _EXACT = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -61,12 +63,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and end byte of every word, and the index of each row's first word."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and end byte of every word, and the index of each row's first word.
+
+    ``between`` marks the bytes that separate words.
+    """
     if not len(data):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     filled = np.diff(offsets) > 0
     edges = offsets[:-1][filled]
