@@ -78,17 +78,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
     return placed.withColumn("taken", taken.cast("long")).drop("_source", "_start", "_at")
 
 
-def mixed_documents(mix: DataFrame) -> DataFrame:
-    """The documents of a mix, each as often as it is taken, the last time cut to the words taken.
+def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes: int = MAX_PASSES,
+                  seed: int = 1) -> DataFrame:
+    """The documents of the mix, with the columns of ``docs``.
 
-    Documents without words have no share in a budget and are left out.
+    Each stands there as often as it is taken, the last time cut after the last
+    word taken.  Documents without words have no share in a budget and are left
+    out.
     """
-    gap_and_word = r"[\x20\x09-\x0D]*" + WORD
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "text")]
+    rows = docs.select(
+        "doc_id", "source", "text", word_count(F.col("text")).alias("size"), F.struct(F.lit(0).alias("_"), *others).alias("others")
+    )
+    mix = mix_sources(rows, weights, max_passes, seed).where("taken > 0")
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = mix.where("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
+    mix = mix.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    gap_and_word = r"[\x20\x09-\x0D]*" + WORD
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(gap_and_word), F.lit(0)), F.lit(1), words), "")
-    return rows.withColumn("text", F.when(words < F.col("size"), start).otherwise(F.col("text"))).drop("_copy")
+    mix = mix.withColumn("text", F.when(words < F.col("size"), start).otherwise(F.col("text")))
+    return mix.select(*(F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, source: str) -> DataFrame:
