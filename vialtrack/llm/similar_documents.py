@@ -148,7 +148,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK)
 
 
 def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
-    return cells.join(texts, "doc").select(F.xxhash64("at").alias("cell"), "doc", "side", "text")
+    # Merging shuffles both sides by document at any size; the number of cells has no bound that would allow a broadcast.
+    return cells.join(texts.hint("merge"), "doc").select(F.xxhash64("at").alias("cell"), "doc", "side", "text")
 
 
 def _unfinished(members: DataFrame, groups: DataFrame, block: int) -> DataFrame:
