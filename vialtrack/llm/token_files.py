@@ -31,39 +31,65 @@ LAYOUT = {
     "parquet.page.row.count.limit": "1000",
     "parquet.dictionary.page.size": str(1 << 20),
 }
+#: Signs that start a new token after a letter, so that a word and the sign behind it are looked up apart.
+_SIGN = np.isin(np.arange(256), list(b".,;:!?"))
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 #: Words whose ids a Python worker keeps at most; it starts afresh beyond that.
 KEPT_WORDS = 1_500_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins across white space, each distinct word once.
+    """Encodes texts with a tokenizer that never joins across white space or a letter and ``.,;:!?``.
 
-    Such a tokenizer gives a text the ids of its words in turn, so the ids of
-    words seen before are looked up by hash.
+    Such a tokenizer gives a text the ids of its words and signs in turn.  Each
+    distinct one is encoded once and looked up by hash from then on.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.between = special[0] if special else None
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.at, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         self.ids = np.empty(0, np.int32)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and how many each has."""
+        if not self.between or any("<" in w for w in words):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return np.array([i for x in found for i in x], np.int32), np.array([len(x) for x in found], np.int64)
+        # One text with a special token between the words takes far less time than many texts.
+        mark, text = self.between
+        ids = np.array(self.tokenizer.encode_batch_fast([text.join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.concatenate([np.flatnonzero(ids == mark), [len(ids)]])
+        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
+
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        # Words that may hold a special token are encoded by themselves.
+        order = np.argsort(["<" in w for w in words], kind="stable")
+        keys, words = keys[order], [words[i] for i in order]
+        plain = sum("<" not in w for w in words)
+        parts = [words[k : min(k + 1000, plain)] for k in range(0, plain, 1000)] + [words[plain:]]
+        found = [self._encode_words(part) for part in parts if part]
+        sizes = np.concatenate([n for _, n in found])
         at = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        order = np.argsort(keys)
+        keys, at, sizes = keys[order], at[order], sizes[order]
         where = np.searchsorted(self.keys, keys)
         self.keys, self.at, self.sizes = (np.insert(a, where, b) for a, b in ((self.keys, keys), (self.at, at), (self.sizes, sizes)))
 
     def encode(self, column: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
         data, offsets = utf8(column)
-        first, end, bounds = word_spans(data, offsets)
+        first, end, _ = word_spans(data, offsets)
+        signs = np.flatnonzero(_SIGN[data[1:]] & _LETTER[data[:-1]]) + 1
+        first, end = np.union1d(first, signs), np.union1d(end, signs)
+        bounds = np.searchsorted(first, offsets)
         keys, sample, of_word = np.unique(hash_words(data, first, end, fold_case=False), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > KEPT_WORDS:
             self.forget()
@@ -96,7 +122,7 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode whole texts and write their ids to the new folder ``path``.
 
-    ``tokenizer`` is the file of a tokenizer that splits at white space.
+    ``tokenizer`` is the file of a tokenizer that ``WordEncoder`` can use.
     Null and empty texts have the end id alone.  Rows with the same ``doc_id``
     are all written, one after the other; columns besides ``doc_id`` and
     ``text`` are not.
