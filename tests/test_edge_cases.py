@@ -124,7 +124,7 @@ def test_staged_pull_equals_plain_pull(spark, folder):
     for mode in ("serum", "plasma"):
         plain = request_pull.pull(inv, mode)
         staged = request_pull.pull(
-            inv, mode, staging=tempfile.mkdtemp(prefix="run-") + "/s", stage_requested=True
+            inv, mode, staging=tempfile.mkdtemp(prefix="run-") + "/s"
         )
         for attr in ("picks", "counts", "unmatched"):
             a = sorted(map(tuple, getattr(plain, attr).collect()), key=str)
@@ -134,9 +134,10 @@ def test_staged_pull_equals_plain_pull(spark, folder):
 
 def test_quarantine_lists_unusable_lines(spark, folder):
     from vialtrack.plans.request_files import quarantine_requests
+    from vialtrack.sources.tables import load_inventory
 
     out = tempfile.mkdtemp(prefix="run-") + "/quarantine"
-    got = {(r["line_id"], r["reason"]) for r in quarantine_requests(spark, folder, out).collect()}
+    got = {(r["line_id"], r["reason"]) for r in quarantine_requests(load_inventory(spark, folder), out).collect()}
     assert got == {(5, "bad_date"), (15, "bad_date")}
 
 
@@ -147,3 +148,49 @@ def test_shared_picks_and_cohort_misses(spark, folder):
     assert shared == [(106, 11, 2), (106, 16, 2)]
     misses = {(r["pnumber"], r["reason"]) for r in cohort_pull.cohort_misses(spark, folder).collect()}
     assert misses == {("P2", "no_stored_specimen")}
+
+
+def test_bad_count_fails_a_pull_on_any_line(spark, folder):
+    import pytest
+
+    from vialtrack.sources.tables import load_inventory
+
+    inv = load_inventory(spark, folder)
+    good, bad = (901, 9, "plasma", "P1", "2020-01-05", None), (902, 9, "plasma", "nobody", "n/a", "two")
+    for lines in ([good, bad], [bad, good]):
+        lines = spark.createDataFrame(lines, inv.request_line.schema)
+        with pytest.raises(Exception, match="not a whole number"):
+            request_pull.pull(inv.replace(request_line=lines), "plasma").picks.collect()
+
+
+def test_jobs_see_all_earlier_deletes(spark, folder):
+    from vialtrack.operators.details import export_rows
+    from vialtrack.plans.cascade_delete import current_inventory, latest_snapshot, run_cascade_delete
+    from vialtrack.plans.snapshot import write_snapshot
+    from vialtrack.sources.requests import keys_from_values
+    from vialtrack.sources.tables import load_inventory
+
+    root = tempfile.mkdtemp(prefix="run-") + "/deletes"
+    assert latest_snapshot(spark, root) is None
+    specimens = {r["id"]: r["inventory_id"] for r in load_inventory(spark, folder).specimen.collect()}
+    gone = [101, 106, 107]
+    for rewrite, deleted in zip((True, False, False), gone):
+        inv = current_inventory(spark, folder, root)
+        run_cascade_delete(inv, root, keys_from_values(spark, [specimens[deleted]], "inventory_id"), rewrite)
+    after = current_inventory(spark, folder, root)
+    assert ids(after.specimen, "id") == sorted(set(specimens) - set(gone))
+    assert not set(gone) & set(ids(export_rows(after), "_specimen_id"))
+    copy = tempfile.mkdtemp(prefix="run-") + "/copy"
+    write_snapshot(after, copy)
+    assert ids(load_inventory(spark, copy).specimen, "id") == sorted(set(specimens) - set(gone))
+
+
+def test_key_files_are_read(spark):
+    from vialtrack.sources.requests import delete_keys, read_key_file
+
+    path = tempfile.mkdtemp(prefix="run-") + "/ids.txt"
+    with open(path, "w") as fh:
+        fh.write("A1 \n\nB2\nA1\n")
+    lines = read_key_file(spark, path, "delete", 3)
+    assert lines.count() == 3
+    assert ids(delete_keys(lines), "inventory_id") == ["A1", "B2"]

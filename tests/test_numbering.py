@@ -1,5 +1,6 @@
 """Gap-free numbering against a plain sort, whatever the input split."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -73,8 +74,7 @@ def test_quota_picks_equal_plain_ranking(spark, quotas, extra):
                  ("inventory_id", "string"), ("specimen_type", "string"), ("centre", "string"),
                  ("label", "string"), ("top_container_type", "string")):
         cands = cands.withColumn(c, F.lit(None).cast(t))
-    requests = spark.createDataFrame([(r, q) for r, q in enumerate(quotas)], "request_id long, quota int")
-    got = sorted((r["request_id"], r["pick_rank"], r["specimen_id"]) for r in quota_picks(cands, requests).collect())
+    got = sorted((r["request_id"], r["pick_rank"], r["specimen_id"]) for r in quota_picks(cands).collect())
     expected = []
     for rid, quota in enumerate(quotas):
         mine = sorted(
@@ -83,3 +83,15 @@ def test_quota_picks_equal_plain_ranking(spark, quotas, extra):
         keep = len(mine) if quota is None else max(0, min(quota, len(mine)))
         expected += [(rid, k + 1, r[2]) for k, r in enumerate(mine[:keep])]
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("width", [1, 7, 100_000])
+def test_numbers_by_id_have_no_gaps(spark, width):
+    from vialtrack.operators.numbering import number_by_id
+
+    rows = [(i * 13 % 101 - 20, i % 3, g) for i in range(101) for g in ("a", None)]
+    df = spark.createDataFrame(rows, "id long, tie int, g string")
+    got = number_by_id(df, "id", ties=("tie",), group=("g",), name="n", width=width).collect()
+    for g in ("a", None):
+        assert [r["n"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["id"])] == list(range(1, 102))
+    assert sorted(r["row_number"] for r in number_by_id(df, "id", width=width).collect()) == list(range(1, 203))

@@ -31,8 +31,6 @@ def test_refresh_keeps_definition_and_rerun_gives_same_rows(spark, fixture_folde
     assert first["location"] != second["location"]
     assert spark.table("export_refresh_test").schema == schemas.EXPORT
     assert second["elapsed_seconds"] >= 0
-    # The staged ranked rows are removed once the new version is written.
-    assert not [p for p in os.listdir(f"{root}/_staging")]
 
 
 def test_recreate_resets_a_changed_definition(spark, fixture_folder):
@@ -55,6 +53,13 @@ def test_refuses_an_output_that_is_an_input(spark, fixture_folder):
         )
 
 
+def test_refuses_an_input_by_another_spelling(spark, fixture_folder):
+    inv = load_inventory(spark, fixture_folder)
+    for spelling in (f"file://{fixture_folder}", f"file:{fixture_folder}/", f"{fixture_folder}/../{os.path.basename(fixture_folder)}"):
+        with pytest.raises(OutputIsInput):
+            refresh_table(spark, spark.range(1), "never_made", schemas.EXPORT, spelling, inputs=inv.input_paths())
+
+
 def test_report_csv_round_trip_keeps_quotes_and_spaces(spark):
     # Made-up report rows with quotes and surrounding spaces.
     df = spark.createDataFrame(
@@ -88,9 +93,14 @@ def test_request_csv_by_header_name(spark, fixture_folder):
     out = tempfile.mkdtemp(prefix="run-") + "/reports"
     paths = request_pull.write_pull_reports(result, out)
     assert spark.read.option("header", True).csv(paths["unmatched"]).count() == 1
-    reports = request_pull.run_csv_pull(spark, fixture_folder, f"{folder}/req.csv", "plasma", out + "2", batch_id=7)
+    # A file that someone else keeps in the staging folder stays there.
+    os.makedirs(out + "2/_staging")
+    with open(out + "2/_staging/note.txt", "w") as fh:
+        fh.write("keep")
+    inv = load_inventory(spark, fixture_folder)
+    reports = request_pull.run_csv_pull(inv, f"{folder}/req.csv", "plasma", out + "2", batch_id=7)
     assert spark.read.option("header", True).csv(reports["picks"]).count() == 3
-    assert not os.path.exists(out + "2/_staging")
+    assert os.listdir(out + "2/_staging") == ["note.txt"]
 
 
 def test_request_csv_with_bad_count_fails(spark):
@@ -117,7 +127,7 @@ def test_snapshot_scan_writes_an_unchanged_copy(spark):
 
     source = os.path.join(data_root(), "sf0.001")
     target = tempfile.mkdtemp(prefix="run-") + "/snap"
-    written = write_snapshot(spark, source, target)
+    written = write_snapshot(load_inventory(spark, source), target)
     for name, path in written.items():
         a = spark.read.parquet(f"{source}/{name}.parquet")
         b = spark.read.parquet(path)

@@ -242,7 +242,7 @@ class DeletePlan:
         return self.targets()
 
     def unknown_ids(self) -> DataFrame:
-        return unknown_ids(self.inv.specimen, self.keys)
+        return unknown_ids(self.targets(), self.keys)
 
     def root_cleared(self) -> DataFrame:
         return (
@@ -269,9 +269,8 @@ class DeletePlan:
         return dangling_references(self.inv.specimen, self.inv.specimen_position, self.target_ids)
 
     def specimen_after(self) -> DataFrame:
-        return self.inv.specimen.join(
-            self.target_ids, F.col("id") == F.col("target_id"), "left_anti"
-        )
+        named = self.keys.select(F.col("inventory_id").alias("key"))
+        return self.inv.specimen.join(named, F.col("inventory_id") == F.col("key"), "left_anti")
 
     def dispatch_specimen_after(self) -> DataFrame:
         return self.inv.dispatch_specimen.join(

@@ -13,22 +13,18 @@ every specimen of that patient before filtering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialtrack.functions import allow_listed_storage, day_text, report_label, unmatched_message
 from vialtrack.operators.details import specimen_details
 from vialtrack.operators.filters import ACTIVE, DEFAULT_STUDY
 from vialtrack.operators.lineage import subjects, with_root
-from vialtrack.operators.numbering import number_rows
+from vialtrack.operators.numbering import number_by_id
 from vialtrack.sources.tables import Inventory
 
 DAY_TOLERANCE = 5
 
-# Requested specimens are broadcast to the large scans only when a count of
-# the written rows shows at most this many; beyond it the joins shuffle.
-BROADCAST_ROW_LIMIT = 500_000
-
 CANDIDATE_COLUMNS = (
     "request_id",
     "specimen_id",
@@ -104,15 +100,6 @@ def requested_subjects(inv: Inventory, requests: DataFrame, study: str | None) -
     return subject.join(wanted, F.col("pnumber") == F.col("wanted_pnumber"), "left_semi")
 
 
-def requested_specimens(inv: Inventory, requests: DataFrame, study: str | None,
-                        status: int | None = ACTIVE) -> DataFrame:
-    """Specimens (of one status) of the requested patients' visits, with the
-    visit's patient number, visit number and study attached."""
-    rows = inv.specimen if status is None else inv.specimen.where(F.col("activity_status_id") == status)
-    visits = requested_subjects(inv, requests, study).select("visit_id", "pnumber", "visit_number", "study")
-    return rows.join(visits, F.col("collection_event_id") == F.col("visit_id")).drop("visit_id")
-
-
 def date_band_matches(inv: Inventory, requests: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
     """Every (request, specimen) of the request's patient whose root was drawn
     within the band, before any type, status, study or storage filter."""
@@ -131,23 +118,17 @@ def eligible_details(
     storage_rule=allow_listed_storage,
     status: int = ACTIVE,
     subject: DataFrame | None = None,
-    specimens: DataFrame | None = None,
-    broadcast_specimens: bool = False,
 ) -> DataFrame:
     """Detail rows a pull may match: active, rooted, of the given types and
     study, stored under the storage rule.  ``subject`` can narrow the visits
-    (for example to requested patients) and ``specimens`` the specimen rows
-    before the large joins; ``broadcast_specimens`` says the caller checked
-    that those rows are few enough to broadcast."""
+    (for example to requested patients)."""
     if subject is None:
         subject = subjects(inv.collection_event, inv.patient, inv.study)
         if study is not None:
             subject = subject.where(F.col("study") == F.lit(study))
-    spec = specimens if specimens is not None else inv.specimen
-    spec = spec.where(F.col("activity_status_id") == status)
+    spec = inv.specimen.where(F.col("activity_status_id") == status)
     details = specimen_details(
         inv, specimens=spec, subject=subject, root_how="inner", storage_how="inner",
-        broadcast_specimens=broadcast_specimens,
     )
     return details.where(
         F.col("specimen_type").isin(list(types)) & storage_rule(F.col("container_label"))
@@ -179,8 +160,6 @@ def pull_candidates(
     storage_rule=allow_listed_storage,
     status: int = ACTIVE,
     subject: DataFrame | None = None,
-    specimens: DataFrame | None = None,
-    broadcast_specimens: bool = False,
 ) -> DataFrame:
     """Stored specimens of the given types matching each dated request.
 
@@ -193,9 +172,7 @@ def pull_candidates(
     if subject is None:
         subject = requested_subjects(inv, requests, study)
     eligible = eligible_details(
-        inv, types, study, storage_rule, status, subject=subject, specimens=specimens,
-        broadcast_specimens=broadcast_specimens,
-    )
+        inv, types, study, storage_rule, status, subject=subject)
     return match_requests(requests, eligible, days)
 
 
@@ -206,63 +183,17 @@ def pick_list(candidates: DataFrame) -> DataFrame:
     )
 
 
-# Quotas up to this size are picked with a two-phase top-k (see quota_picks);
-# larger or missing quotas rank every candidate with the general numbering.
-QUOTA_SPLIT_LIMIT = 1000
-# Hash sub-groups per request in the first phase of the top-k.
-QUOTA_SUBGROUPS = 64
-
-PICK_ORDER = ("specimen_id", "container_id", "position_string")
-
-
-def _top_quota(candidates: DataFrame) -> DataFrame:
-    """Exact top-``quota`` per request for bounded quotas, in two phases.
-
-    Phase one ranks within (request, hash of specimen) sub-groups and keeps
-    each sub-group's first ``quota`` rows, so a request with a huge number
-    of candidates is spread over many tasks.  The request's true first
-    ``quota`` rows all survive (each is among the first ``quota`` of its own
-    sub-group), and so does every row ranked before them; phase two ranks
-    the survivors of each request — at most sub-groups × quota rows — and
-    their rank there is their rank among all candidates.
-    """
-    order = [F.col(c).asc_nulls_first() for c in PICK_ORDER]
-    sub = F.pmod(F.xxhash64("specimen_id"), F.lit(QUOTA_SUBGROUPS))
-    first = Window.partitionBy("request_id", "_sub").orderBy(*order)
-    survivors = (
-        candidates.withColumn("_sub", sub)
-        .withColumn("_sub_rank", F.row_number().over(first))
-        .where(F.col("_sub_rank") <= F.col("quota"))
-    )
-    second = Window.partitionBy("request_id").orderBy(*order)
-    return (
-        survivors.withColumn("pick_rank", F.row_number().over(second))
-        .where(F.col("pick_rank") <= F.col("quota"))
-        .drop("_sub", "_sub_rank")
-    )
-
-
-def quota_picks(candidates: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+def quota_picks(candidates: DataFrame) -> DataFrame:
     """At most ``quota`` candidates per request, lowest specimen id first.
 
     Ties between a specimen's positions are broken by container id, then
     position (NULL first).  A NULL quota keeps all candidates; 0 or less
     keeps none; a shortfall keeps what there is.  Requests are independent.
-
-    Quotas up to ``QUOTA_SPLIT_LIMIT`` use the two-phase top-k; requests
-    without a quota or with a larger one need every candidate ranked and use
-    the range-partitioned numbering.  When ``requests`` is given, a small
-    job on it tells whether any such request exists, so the general path
-    (which writes its ranked rows) runs only when needed.
     """
-    bounded = F.col("quota").isNotNull() & (F.col("quota") <= QUOTA_SPLIT_LIMIT)
-    parts = [_top_quota(candidates.where(bounded))]
-    if requests is None or requests.where(~bounded).limit(1).count() > 0:
-        ranked = number_rows(
-            candidates.where(~bounded), order=list(PICK_ORDER), group=["request_id"], name="pick_rank"
-        )
-        parts.append(ranked.where(F.col("quota").isNull() | (F.col("pick_rank") <= F.col("quota"))))
-    picks = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    ranked = number_by_id(
+        candidates, "specimen_id", ties=("container_id", "position_string"), group=("request_id",), name="pick_rank"
+    )
+    picks = ranked.where(F.col("quota").isNull() | (F.col("pick_rank") <= F.col("quota")))
     return picks.select(
         *[day_text(F.col(c)).alias(c) if c == "date_drawn" else F.col(c) for c in PICK_COLUMNS],
         F.col("pick_rank").cast("int").alias("pick_rank"),

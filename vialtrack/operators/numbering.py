@@ -92,6 +92,37 @@ def number_rows(
     )
 
 
+def number_by_id(
+    df: DataFrame,
+    id_column: str,
+    ties: Sequence[str] = (),
+    group: Sequence[str] = (),
+    name: str = "row_number",
+    width: int = 100_000,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... per group (or over all rows) in order of a whole-number id, then ``ties``.
+
+    Rows are ranked within ranges of ``width`` ids; the rows of a group's lower
+    ranges, counted once per range, are added.  A range holds few rows per id,
+    so no group comes into one task, and nothing is written.  The rows are
+    evaluated twice, for the counts with the id and group columns alone.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(id_column) / F.lit(width)))
+    keys = [*group, "_range"]
+    before = (Window.partitionBy(*group) if group else Window).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
+    )
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column, *ties))
+    numbered = _null_safe_join(ranged.withColumn("_local", local), counts, keys)
+    return numbered.withColumn(name, F.col("_before") + F.col("_local")).drop(
+        "_range", "_local", "_before", *[f"_s_{k}" for k in keys]
+    )
+
+
 def dense_row_numbers(specimen: DataFrame) -> DataFrame:
     """Every specimen numbered 1..n in id order."""
     return number_rows(specimen.select(F.col("id").alias("specimen_id")), ["specimen_id"])

@@ -11,17 +11,17 @@ Rewriting the largest table to remove a few rows is costly on a very large
 inventory.  With ``rewrite=False`` the snapshot keeps only the removed-key
 tables the job writes anyway (target specimens, emptied visits); readers
 rebuild the four tables from the previous snapshot with anti-joins against
-them (merge on read).  Chains of such snapshots add one anti-join each, so
-a periodic rewriting delete (or ``plans.snapshot.write_snapshot``) compacts
-them.
+them (merge on read).  Chains of such snapshots add one anti-join each; a
+rewriting delete, or ``plans.snapshot.write_snapshot`` of the current
+inventory, ends them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vialtrack.operators.cascade import DeletePlan, dispatch_sizes as _dispatch_sizes
 from vialtrack.operators.cascade import first_dispatch_per_target as _first_dispatch
@@ -81,11 +81,35 @@ def run_cascade_delete(
     return {"snapshot": folder, "audit": spark.read.parquet(f"{folder}/_audit")}
 
 
+def _committed(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed delete snapshots, oldest first; none without a log."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_snapshot_log")
+    except AnalysisException:
+        return []
+    return [r["path"] for r in log.orderBy("committed_at").select("path").collect()]
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the most recently committed delete snapshot, if any."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_snapshot_log")
-    last = log.orderBy(F.col("committed_at").desc()).select("path").limit(1).collect()
-    return last[0]["path"] if last else None
+    return next(reversed(_committed(spark, root)), None)
+
+
+def current_inventory(spark: SparkSession, source, root: str | None) -> Inventory:
+    """The inventory at ``source`` after all deletes committed below ``root``.
+
+    Deletes apply in order, from the last one that rewrote the tables.
+    """
+    inv = load_inventory(spark, source)
+    folders = _committed(spark, root) if root else []
+    rewritten = [i for i, folder in enumerate(folders) if _mode(spark, folder) == "rewrite"]
+    for folder in folders[rewritten[-1] if rewritten else 0:]:
+        inv = snapshot_inventory(inv, folder)
+    return inv
+
+
+def _mode(spark: SparkSession, folder: str) -> str:
+    return spark.read.parquet(f"{folder}/_manifest").select("mode").first()["mode"]
 
 
 def snapshot_inventory(inv: Inventory, folder: str) -> Inventory:
@@ -95,8 +119,7 @@ def snapshot_inventory(inv: Inventory, folder: str) -> Inventory:
     snapshot holds the removed keys, applied here to ``inv``'s tables.
     """
     spark = inv.spark
-    mode = spark.read.parquet(f"{folder}/_manifest").select("mode").first()["mode"]
-    if mode == "rewrite":
+    if _mode(spark, folder) == "rewrite":
         frames = {name: read_table(spark, f"{folder}/{name}", name) for name in CHANGED_TABLES}
         return inv.replace(**frames)
     plan = DeletePlan(

@@ -15,14 +15,21 @@ from vialtrack.operators.cohort import cohort_misses as _misses
 from vialtrack.operators.cohort import cohort_pick_list as _pick_list
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import write_report_csv
-from vialtrack.sources.tables import load_inventory
+from vialtrack.sources.tables import Inventory, load_inventory
 
-PICK_ORDER = ["batch_id", "pnumber", "visit_number", "date_drawn"]
+PICK_ORDER = ["pnumber", "visit_number", "date_drawn"]
+
+
+def write_cohort_pick_list(inv: Inventory, path: str) -> DataFrame:
+    """Write the pick list of each cohort file to ``path/batch_id=<file>``, sorted; return all picks."""
+    picks = _pick_list(inv, cohort_keys(inv.request_line))
+    write_report_csv(picks, path, PICK_ORDER, by="batch_id")
+    return picks
 
 
 def cohort_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    inv = load_inventory(spark, source)
-    return _pick_list(inv, cohort_keys(inv.request_line))
+    """Run the cohort pull, write its pick lists and return them."""
+    return write_cohort_pick_list(load_inventory(spark, source), work_path(spark, "pulls", "cohort", new_run_id()))
 
 
 def cohort_misses(spark: SparkSession, source: str) -> DataFrame:
@@ -30,10 +37,3 @@ def cohort_misses(spark: SparkSession, source: str) -> DataFrame:
     inv = load_inventory(spark, source)
     keys = cohort_keys(inv.request_line)
     return _misses(inv, keys, _pick_list(inv, keys))
-
-
-def write_cohort_pick_list(spark: SparkSession, source: str, path: str | None = None) -> str:
-    """Run the cohort pull and write the sorted pick list as CSV."""
-    path = path or work_path(spark, "pulls", "cohort", new_run_id())
-    write_report_csv(cohort_pick_list(spark, source), path, PICK_ORDER)
-    return path

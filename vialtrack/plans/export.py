@@ -12,22 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vialtrack import schemas
 from vialtrack.operators.details import export_rows
-from vialtrack.operators.numbering import number_rows
-from vialtrack.session import new_run_id, work_path
-from vialtrack.sinks import conform_to, refresh_table, refuse_input_overlap, remove_own_folder
+from vialtrack.operators.numbering import number_by_id
+from vialtrack.session import work_path
+from vialtrack.sinks import conform_to, refresh_table, refuse_input_overlap
 from vialtrack.sources.tables import Inventory, load_inventory
 
 EXPORT_TABLE = "specimen_export"
 
 
-def build_export(inv: Inventory, staging: str | None = None) -> DataFrame:
-    """Export rows, numbered, with the declared export schema.  The ranked
-    rows are staged at ``staging`` (default: a fresh folder below the
-    checkpoint folder) and read from there."""
-    rows = export_rows(inv)
-    numbered = number_rows(
-        rows, order=["_specimen_id", "_container_id", "_position"], name="id", staging=staging
-    )
+def build_export(inv: Inventory) -> DataFrame:
+    """Export rows, numbered, with the declared export schema."""
+    numbered = number_by_id(export_rows(inv), "_specimen_id", ties=("_container_id", "_position"), name="id")
     return conform_to(numbered, schemas.EXPORT)
 
 
@@ -45,14 +40,9 @@ def refresh_export(
     spark = inv.spark
     root = root or work_path(spark, "tables", table)
     refuse_input_overlap(root, inv.input_paths())
-    staging = f"{root.rstrip('/')}/_staging/{new_run_id()}"
-    info = refresh_table(
-        spark, build_export(inv, staging), table, schemas.EXPORT, root, inputs=inv.input_paths(),
-        recreate=recreate,
+    return refresh_table(
+        spark, build_export(inv), table, schemas.EXPORT, root, inputs=inv.input_paths(), recreate=recreate
     )
-    # The new version is written in full; its staged ranked rows are not read again.
-    remove_own_folder(spark, staging)
-    return info
 
 
 def specimen_export(spark: SparkSession, source: str) -> DataFrame:

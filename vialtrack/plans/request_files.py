@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vialtrack.operators.cohort import cohort_keys, cohort_specimens as _cohort_specimens
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sources.requests import key_lists, parse_requests, validate_requests
-from vialtrack.sources.tables import load_inventory
+from vialtrack.sources.tables import Inventory, load_inventory
 
 
 def request_file_parse(spark: SparkSession, source: str) -> DataFrame:
@@ -16,15 +16,15 @@ def request_file_parse(spark: SparkSession, source: str) -> DataFrame:
     return parse_requests(load_inventory(spark, source).request_line).drop("key_text")
 
 
-def request_file_validation(spark: SparkSession, source: str) -> DataFrame:
-    return validate_requests(load_inventory(spark, source).request_line)
+def quarantine_requests(inv: Inventory, path: str) -> DataFrame:
+    """Write rejected request lines to a quarantine dataset and return it."""
+    validate_requests(inv.request_line).write.mode("errorifexists").parquet(path)
+    return inv.spark.read.parquet(path)
 
 
-def quarantine_requests(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
-    """Write rejected request lines to a quarantine dataset and return it."""
-    path = path or work_path(spark, "quarantine", new_run_id())
-    validate_requests(load_inventory(spark, source).request_line).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def request_file_validation(spark: SparkSession, source: str) -> DataFrame:
+    """Quarantine the request lines that no job can use; return them."""
+    return quarantine_requests(load_inventory(spark, source), work_path(spark, "quarantine", new_run_id()))
 
 
 def key_list_load(spark: SparkSession, source: str) -> DataFrame:

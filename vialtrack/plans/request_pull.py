@@ -43,7 +43,6 @@ def pull(
     study: str = DEFAULT_STUDY,
     days: int = matching.DAY_TOLERANCE,
     staging: str | None = None,
-    stage_requested: bool = False,
 ) -> PullResult:
     """Plan a pull for ``mode`` ('serum' or 'plasma').
 
@@ -53,31 +52,20 @@ def pull(
 
     With ``staging`` the candidates are written there once, so the pick
     list, counts and misses share them instead of each repeating the joins.
-    ``stage_requested`` additionally writes the requested patients' active
-    specimens first and counts them: when they are at most
-    ``matching.BROADCAST_ROW_LIMIT`` rows (a small ad-hoc request file) they
-    are broadcast into the root and position scans instead of shuffling
-    those tables.  Request files that name a sizeable share of all patients
-    gain nothing from it, so it is off by default.
+    A plasma count that is not a whole number fails the pull here, whichever
+    line it is on and whether or not that line could match anything.
     """
     if mode not in MODES:
         raise ValueError(f"unknown pull mode {mode!r}")
     reqs = requests if requests is not None else parse_requests(inv.request_line, (mode,))
-    specimens = None
-    few = False
-    if staging is not None and stage_requested:
-        matching.requested_specimens(inv, reqs, study).write.mode("errorifexists").parquet(
-            f"{staging}/specimens"
-        )
-        specimens = inv.spark.read.parquet(f"{staging}/specimens")
-        few = specimens.count() <= matching.BROADCAST_ROW_LIMIT
-    cands = matching.pull_candidates(
-        inv, reqs, MODES[mode], study=study, days=days, specimens=specimens, broadcast_specimens=few
-    )
+    if mode == "plasma":
+        # Reads every count once: a join would skip the lines it has no use for.
+        reqs.agg(F.max("quota")).collect()
+    cands = matching.pull_candidates(inv, reqs, MODES[mode], study=study, days=days)
     if staging is not None:
         cands.write.mode("errorifexists").parquet(f"{staging}/candidates")
         cands = inv.spark.read.parquet(f"{staging}/candidates")
-    picks = matching.quota_picks(cands, reqs) if mode == "plasma" else matching.pick_list(cands)
+    picks = matching.quota_picks(cands) if mode == "plasma" else matching.pick_list(cands)
     return PullResult(
         requests=reqs,
         candidates=cands,
@@ -100,18 +88,20 @@ def write_pull_reports(result: PullResult, out_dir: str) -> dict:
     return paths
 
 
-def run_csv_pull(spark: SparkSession, source: str, csv_path: str, mode: str, out_dir: str,
-                 batch_id: int = 0) -> dict:
-    """Read an uploaded request CSV, run the pull and write its reports."""
-    inv = load_inventory(spark, source)
-    lines = read_request_csv(spark, csv_path, mode, batch_id)
-    staging = f"{out_dir.rstrip('/')}/_staging"
-    result = pull(inv, mode, parse_requests(lines, (mode,)), staging=staging)
-    paths = write_pull_reports(result, out_dir)
-    remove_own_folder(spark, staging)
+def run_pull(inv: Inventory, mode: str, out_dir: str, requests: DataFrame | None = None) -> dict:
+    """Run a pull and write its reports below ``out_dir``; returns their paths."""
+    staging = f"{out_dir.rstrip('/')}/_staging/{new_run_id()}"
+    paths = write_pull_reports(pull(inv, mode, requests, staging=staging), out_dir)
+    remove_own_folder(inv.spark, staging)
     return paths
 
 
+def run_csv_pull(inv: Inventory, csv_path: str, mode: str, out_dir: str, batch_id: int) -> dict:
+    """Read an uploaded request CSV, run the pull and write its reports."""
+    lines = read_request_csv(inv.spark, csv_path, mode, batch_id)
+    return run_pull(inv, mode, out_dir, parse_requests(lines, (mode,)))
+
+
 def _candidates(cands: DataFrame) -> DataFrame:
     return cands.select(*matching.CANDIDATE_COLUMNS)
 
@@ -120,12 +110,21 @@ def _pull(spark: SparkSession, source: str, mode: str) -> PullResult:
     return pull(load_inventory(spark, source), mode)
 
 
+def _reported_picks(spark: SparkSession, source: str, mode: str) -> DataFrame:
+    """Write the pull's three reports to a fresh folder and return its pick list."""
+    out_dir = work_path(spark, "pulls", mode, new_run_id())
+    result = pull(load_inventory(spark, source), mode, staging=f"{out_dir}/_candidates")
+    write_pull_reports(result, out_dir)
+    return result.picks
+
+
 def serum_candidates(spark: SparkSession, source: str) -> DataFrame:
     return _candidates(_pull(spark, source, "serum").candidates)
 
 
 def serum_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    return _pull(spark, source, "serum").picks
+    """Run the serum pull with its reports; return the pick list."""
+    return _reported_picks(spark, source, "serum")
 
 
 def serum_type_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -141,7 +140,8 @@ def plasma_candidates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def plasma_pick_list(spark: SparkSession, source: str) -> DataFrame:
-    return _pull(spark, source, "plasma").picks
+    """Run the plasma pull with its reports; return the pick list."""
+    return _reported_picks(spark, source, "plasma")
 
 
 def plasma_type_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -165,21 +165,3 @@ def plasma_shared_picks(spark: SparkSession, source: str) -> DataFrame:
 def request_date_band_matches(spark: SparkSession, source: str) -> DataFrame:
     inv = load_inventory(spark, source)
     return matching.date_band_matches(inv, parse_requests(inv.request_line))
-
-
-def serum_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
-    """Run the serum pull on the snapshot's serum lines and write its reports."""
-    out_dir = out_dir or work_path(spark, "pulls", "serum", new_run_id())
-    result = pull(load_inventory(spark, source), "serum", staging=f"{out_dir}/_staging")
-    paths = write_pull_reports(result, out_dir)
-    remove_own_folder(spark, f"{out_dir}/_staging")
-    return paths
-
-
-def plasma_pull_reports(spark: SparkSession, source: str, out_dir: str | None = None) -> dict:
-    """Run the plasma pull on the snapshot's plasma lines and write its reports."""
-    out_dir = out_dir or work_path(spark, "pulls", "plasma", new_run_id())
-    result = pull(load_inventory(spark, source), "plasma", staging=f"{out_dir}/_staging")
-    paths = write_pull_reports(result, out_dir)
-    remove_own_folder(spark, f"{out_dir}/_staging")
-    return paths

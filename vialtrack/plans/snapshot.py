@@ -12,14 +12,18 @@ from vialtrack.sinks import checked_name, refuse_input_overlap
 from vialtrack.sources.tables import Inventory, conform, load_inventory
 
 
-def write_snapshot(spark: SparkSession, source, target: str) -> dict[str, str]:
-    """Copy every source table, schema-checked, to ``target/<table>``."""
-    inv = load_inventory(spark, source)
+def write_snapshot(inv: Inventory, target: str) -> dict[str, str]:
+    """Write every source table, schema-checked and with all its columns, to ``target/<table>.parquet``.
+
+    ``load_inventory`` reads the result by its folder.  Given an inventory
+    after deletes, this writes the tables as they stand, so that readers no
+    longer apply those deletes.
+    """
     refuse_input_overlap(target, inv.input_paths())
     written = {}
     for name in schemas.SOURCE_TABLES:
-        path = f"{target.rstrip('/')}/{name}"
-        inv.table(name).write.mode("errorifexists").parquet(path)
+        path = f"{target.rstrip('/')}/{name}.parquet"
+        inv.whole_table(name).write.mode("errorifexists").parquet(path)
         written[name] = path
     return written
 
@@ -38,7 +42,7 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def source_snapshot_scan(spark: SparkSession, source: str) -> DataFrame:
     """Snapshot the source tables and report the snapshot's row counts."""
-    written = write_snapshot(spark, source, work_path(spark, "source_snapshots", new_run_id()))
+    written = write_snapshot(load_inventory(spark, source), work_path(spark, "source_snapshots", new_run_id()))
     return row_counts(spark, written)
 
 

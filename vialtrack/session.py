@@ -8,6 +8,8 @@ and shuffle partitions are coalesced after each stage.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and snapshots below it, so every executor
-    and a restarted driver can read them.  Raises when it is not set.
+    and a restarted driver can read them.  Where it is not set, a session on
+    this machine alone gets a temporary folder; a cluster has to name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -46,6 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if current:
             # getCheckpointDir() names a per-application sub-folder.
             configured = current.rsplit("/", 1)[0]
+    if not configured and re.match(r"local(\[|$)", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "

@@ -24,16 +24,19 @@ class OutputIsInput(ValueError):
     """The output location is also one of the job's inputs."""
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    return path[len("file:"):] if path.startswith("file:") else path
+def _qualified(path: str) -> str:
+    """The path as its file system names it, so that two spellings of a place compare equal."""
+    spark = SparkSession.active()
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return found.makeQualified(system.getUri(), system.getWorkingDirectory()).toString().rstrip("/")
 
 
 def refuse_input_overlap(output: str, inputs: Iterable[str]) -> None:
     """Fail when ``output`` equals, contains or lies inside an input path."""
-    out = _norm(output)
+    out = _qualified(output)
     for src in inputs:
-        s = _norm(src)
+        s = _qualified(src)
         if out == s or s.startswith(out + "/") or out.startswith(s + "/"):
             raise OutputIsInput(f"output {output} overlaps input {src}")
 
@@ -97,15 +100,18 @@ def refresh_table(
     return {"table": name, "location": version, "elapsed_seconds": time.monotonic() - started}
 
 
-def write_report_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
+def write_report_csv(df: DataFrame, path: str, order: Sequence[str], by: str | None = None) -> None:
     """Write a report with a header, rows sorted by ``order``.
 
+    With ``by`` each value of that column has a report of its own, in the
+    folder ``path/<by>=<value>``.
+
     Quotes are escaped by doubling and no whitespace is trimmed.  The sort is
     a distributed range sort; part files are in order.
     """
+    writer = df.orderBy(*([by] if by else []), *order).write.mode("errorifexists")
     (
-        df.orderBy(*order)
-        .write.mode("errorifexists")
+        (writer.partitionBy(by) if by else writer)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -37,7 +37,8 @@ def read_request_csv(
     Columns are found by header name, in any order, and other columns are
     ignored.  Values are kept as text exactly as written: no whitespace is
     trimmed and quotes are escaped by doubling.  Line order is kept as
-    ``line_id``: the file is read as one split and numbered in read order.
+    ``line_id``, also where a long file is read in several splits.  Files of
+    different ``batch_id`` (0 to 32767) never share a ``line_id``.
     """
     if kind not in PULL_KINDS:
         raise ValueError(f"unknown request kind {kind!r}")
@@ -66,6 +67,29 @@ def read_request_csv(
     )
 
 
+def read_key_file(spark: SparkSession, path: str, kind: str, batch_id: int) -> DataFrame:
+    """Read an uploaded list of patient numbers ('cohort') or inventory ids ('delete') into ``request_line`` rows.
+
+    The file has one key per line and no header; empty lines do not count.
+    """
+    if kind not in KEY_LIST_KINDS:
+        raise ValueError(f"unknown key list kind {kind!r}")
+    none = F.lit(None).cast("string")
+    return (
+        spark.read.text(path)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .where(F.trim("value") != "")
+        .select(
+            (F.shiftleft(F.lit(batch_id).cast("long"), 48) + F.col("_pos")).alias("line_id"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(kind).alias("kind"),
+            F.col("value").alias("key_text"),
+            none.alias("date_text"),
+            none.alias("count_text"),
+        )
+    )
+
+
 def parse_requests(request_line: DataFrame, kinds=PULL_KINDS) -> DataFrame:
     """Typed pull requests, one per line, repeats kept.
 

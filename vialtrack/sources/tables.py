@@ -89,6 +89,7 @@ class Inventory:
         self.spark = spark
         self.paths = dict(paths or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._replaced = set(self._frames)
 
     def table(self, name: str) -> DataFrame:
         if name not in schemas.SOURCE_TABLES:
@@ -99,13 +100,18 @@ class Inventory:
             self._frames[name] = read_table(self.spark, self.paths[name], name)
         return self._frames[name]
 
+    def whole_table(self, name: str) -> DataFrame:
+        """The table with columns beyond the declared ones, if its file has any."""
+        declared = self.table(name)
+        return declared if name not in self.paths or name in self._replaced else self.spark.read.parquet(self.paths[name])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.SOURCE_TABLES:
             raise AttributeError(name)
         return self.table(name)
 
     def replace(self, **frames: DataFrame) -> "Inventory":
-        merged = {**self._frames, **frames}
+        merged = {**{k: self._frames[k] for k in self._replaced}, **frames}
         return Inventory(self.spark, self.paths, merged)
 
     def input_paths(self) -> list[str]:

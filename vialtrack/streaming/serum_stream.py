@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from vialtrack import schemas
 from vialtrack.operators import matching
 from vialtrack.operators.filters import DEFAULT_STUDY, SERUM_TYPES
+from vialtrack.plans.request_pull import pull
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import append_log
 from vialtrack.sources.requests import parse_requests
@@ -50,7 +51,8 @@ def write_eligible(spark: SparkSession, source: str, path: str) -> DataFrame:
         "centre", "container_id", "container_label", "position_string", "top_container_type",
         patient_bucket(F.col("pnumber")).alias(BUCKET),
     )
-    rows.repartition(BUCKET).sortWithinPartitions("pnumber", "date_drawn").write.mode(
+    # A bucket with a much-sampled patient is split over several tasks and files.
+    rows.hint("rebalance", BUCKET).sortWithinPartitions("pnumber", "date_drawn").write.mode(
         "errorifexists"
     ).partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path)
@@ -111,18 +113,15 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ):
     """Start the stream over request-line Parquet files in folder
-    ``lines_path`` (only names matching ``file_glob`` when given).
+    ``lines_path``, or over that one file.
 
     ``available_now`` processes what has arrived and stops; otherwise the
     stream keeps polling for new files.  Returns the ``StreamingQuery``.
     """
     eligible = _committed_eligible(spark, source, out_dir.rstrip("/"))
     reader = spark.readStream.schema(schemas.REQUEST_LINE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(lines_path).where(F.col("kind") == "serum")
@@ -134,7 +133,7 @@ def start(
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Committed rows of one output, without the batch column."""
+    """Committed rows of one output, without the batch column; needs a batch to have run."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").drop("batch_id")
 
 
@@ -142,8 +141,8 @@ def serum_pick_list_stream(spark: SparkSession, source: str) -> DataFrame:
     """Stream the snapshot's request lines through the serum pull until all
     have arrived; return the accumulated pick list."""
     run = work_path(spark, "streams", "serum", new_run_id())
-    query = start(
-        spark, source, source, f"{run}/out", f"{run}/checkpoint", file_glob="request_line.parquet"
-    )
-    query.awaitTermination()
-    return read_output(spark, f"{run}/out", "picks").select(*matching.PICK_COLUMNS)
+    start(spark, source, f"{source}/request_line.parquet", f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    try:
+        return read_output(spark, f"{run}/out", "picks").select(*matching.PICK_COLUMNS)
+    except AnalysisException:  # no line has arrived, so no batch has run
+        return pull(load_inventory(spark, source), "serum").picks.limit(0)
