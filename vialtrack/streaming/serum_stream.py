@@ -115,7 +115,7 @@ def start(
     max_files_per_trigger: int | None = None,
 ):
     """Start the stream over request-line Parquet files in folder
-    ``lines_path``, or over that one file.
+    ``lines_path``, or those that match it as a pattern.
 
     ``available_now`` processes what has arrived and stops; otherwise the
     stream keeps polling for new files.  Returns the ``StreamingQuery``.
@@ -141,7 +141,8 @@ def serum_pick_list_stream(spark: SparkSession, source: str) -> DataFrame:
     """Stream the snapshot's request lines through the serum pull until all
     have arrived; return the accumulated pick list."""
     run = work_path(spark, "streams", "serum", new_run_id())
-    start(spark, source, f"{source}/request_line.parquet", f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    # Written as a pattern, since a stream takes a plain path for a folder and the table may be a single file.
+    start(spark, source, f"{source}/request_line.parque[t]", f"{run}/out", f"{run}/checkpoint").awaitTermination()
     try:
         return read_output(spark, f"{run}/out", "picks").select(*matching.PICK_COLUMNS)
     except AnalysisException:  # no line has arrived, so no batch has run
