@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialtrack.llm.staging import ship_package, staged
-from vialtrack.llm.word_hashes import slices, utf8
+from vialtrack.llm.word_hashes import distinct, slices, utf8
 
 #: The rolling hash proposes a cut every 24 bytes on average; one within 12 bytes of another proposal is dropped.
 RATE, LEAST = 24, 12
@@ -42,11 +42,11 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     proposed = np.flatnonzero((h & np.uint32(0xFFFF)) < 65536 // RATE) + 1
     # Within its first 16 bytes a text's hash still holds bytes of the text before.
     proposed = proposed[proposed - offsets[np.searchsorted(offsets, proposed, side="left") - 1] >= 16]
-    ends = np.union1d(proposed[np.diff(proposed, prepend=-LEAST) >= LEAST], offsets[1:][np.diff(offsets) > 0])
+    ends = distinct(proposed[np.diff(proposed, prepend=-LEAST) >= LEAST], offsets[1:][np.diff(offsets) > 0])
     long = np.flatnonzero(np.diff(ends, prepend=0) > MOST)
     if len(long):
         begins = np.concatenate([[0], ends])[long]
-        ends = np.union1d(ends, np.concatenate([np.arange(a + MOST, b, MOST) for a, b in zip(begins, ends[long])]))
+        ends = distinct(ends, *(np.arange(a + MOST, b, MOST) for a, b in zip(begins, ends[long])))
     return ends
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vialtrack.llm.components import connected_components
 from vialtrack.llm.signature_tree import SimilarSets
 from vialtrack.llm.staging import ship_package, staged
-from vialtrack.llm.word_hashes import mix, slices, text_shingles
+from vialtrack.llm.word_hashes import distinct, mix, slices, text_shingles
 
 PERCENT = 75
 #: Pairs of hash orders.  Documents meet if both orders of a pair have the same lowest shingle.
@@ -37,7 +37,7 @@ _ORDERS = np.random.default_rng(11).integers(1, 2**63, 2 * PAIRS, dtype=np.uint6
 
 def _shingle_sets(column: pa.Array) -> list[np.ndarray]:
     hashes, starts = text_shingles(column)
-    return [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+    return [distinct(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
 def profiles(docs: DataFrame) -> DataFrame:

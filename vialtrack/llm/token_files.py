@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialtrack.llm.staging import ship_package
-from vialtrack.llm.word_hashes import hash_words, slices, utf8, word_spans
+from vialtrack.llm.word_hashes import distinct, hash_words, slices, utf8, word_spans
 from vialtrack.session import new_run_id, work_path
 
 END_ID = 2
@@ -88,7 +88,7 @@ class WordEncoder:
         data, offsets = utf8(column)
         first, end, _ = word_spans(data, offsets)
         signs = np.flatnonzero(_SIGN[data[1:]] & _LETTER[data[:-1]]) + 1
-        first, end = np.union1d(first, signs), np.union1d(end, signs)
+        first, end = distinct(first, signs), distinct(end, signs)
         bounds = np.searchsorted(first, offsets)
         keys, sample, of_word = np.unique(hash_words(data, first, end, fold_case=False), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > KEPT_WORDS:

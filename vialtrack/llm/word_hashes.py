@@ -43,6 +43,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(*arrays: np.ndarray) -> np.ndarray:
+    """The values of all arrays in ascending order, each once.
+
+    Sorting beats the hash table of ``np.unique`` many times over on such values.
+    """
+    values = np.sort(np.concatenate(arrays))
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 2 * BLOCK) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``limit`` bytes of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
