@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from vialtrack.schemas import SOURCE_TABLES
+from vialtrack.schemas import TABLES
 
 
 def normalise(value):
@@ -27,7 +27,7 @@ def rows_of(records) -> Counter:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -92,5 +92,10 @@ CASES = {
     "target_visits": (cascade_delete.target_visits, cascade_delete_sql.TARGET_VISITS_SQL),
     "first_dispatch_per_target": (
         cascade_delete.first_dispatch_per_target, cascade_delete_sql.FIRST_DISPATCH_PER_TARGET_SQL),
+    "export_changes": (export.export_changes, export_sql.EXPORT_CHANGES_SQL),
+    "root_pointer_repair": (snapshot.root_pointer_repair, snapshot_sql.ROOT_POINTER_REPAIR_SQL),
+    "dispatch_after_delete": (cascade_delete.dispatch_after_delete, cascade_delete_sql.DISPATCH_AFTER_DELETE_SQL),
+    "specimen_delete_log": (cascade_delete.specimen_delete_log, cascade_delete_sql.SPECIMEN_DELETE_LOG_SQL),
+    "missed_request_review": (request_pull.missed_request_review, request_pull_sql.MISSED_REQUEST_REVIEW_SQL),
     "dispatch_sizes": (cascade_delete.dispatch_sizes, cascade_delete_sql.DISPATCH_SIZES_SQL),
 }

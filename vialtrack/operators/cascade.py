@@ -287,6 +287,41 @@ class DeletePlan:
             gone, F.col("collection_event_id") == F.col("gone_visit"), "left_anti"
         )
 
+    def dispatch_after(self) -> DataFrame:
+        """Shipments that remain: all but those the delete empties, so earlier empty ones stay."""
+        gone = self.removed_dispatches().select(F.col("dispatch_id").alias("gone_dispatch"))
+        return self.inv.dispatch.join(gone, F.col("id") == F.col("gone_dispatch"), "left_anti")
+
+    def log(self, lines: DataFrame) -> DataFrame:
+        """What each of ``lines`` (``line_id``, ``batch_id``, ``inventory_id``) removes when they run in order.
+
+        The first line that names a specimen deletes it.  A shipment or visit
+        goes with the last of its specimens, so its line is the highest among
+        theirs; no line has to wait for another.
+        """
+        first = lines.groupBy(F.col("inventory_id").alias("key")).agg(F.min("line_id").alias("line"))
+        deleted = self.targets().join(first, F.col("inventory_id") == F.col("key")).select(
+            F.col("id").alias("deleted_id"), F.col("collection_event_id").alias("deleted_visit"), "line"
+        )
+        links = self.inv.dispatch_specimen.join(deleted, F.col("specimen_id") == F.col("deleted_id"))
+        emptied = self.removed_dispatches().select(F.col("dispatch_id").alias("emptied_id"))
+        dispatches = (
+            links.groupBy("dispatch_id").agg(F.max("line").alias("line"))
+            .join(emptied, F.col("dispatch_id") == F.col("emptied_id"), "left_semi")
+        )
+        visits = (
+            deleted.groupBy("deleted_visit").agg(F.max("line").alias("line"))
+            .join(self.removed_visits(), F.col("deleted_visit") == F.col("collection_event_id"))
+            .select("deleted_visit", "line")
+        )
+        attrs = self.inv.event_attr.join(visits, F.col("collection_event_id") == F.col("deleted_visit"))
+        steps = {"specimens": deleted, "dispatch_links": links, "dispatches": dispatches, "visits": visits, "event_attrs": attrs}
+        out = lines
+        for step, removed in steps.items():
+            counts = removed.groupBy(F.col("line").alias("_line")).agg(F.count(F.lit(1)).alias(step))
+            out = out.join(counts, F.col("line_id") == F.col("_line"), "left").drop("_line")
+        return out.fillna(0, list(steps))
+
     def audit(self) -> DataFrame:
         """Rows affected per step, zero included, as one small job."""
         dangling = self.dangling()

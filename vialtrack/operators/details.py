@@ -85,15 +85,16 @@ def specimen_details(
     )
 
 
-def export_rows(inv: Inventory, active_status: int = 1) -> DataFrame:
+def export_rows(inv: Inventory, active_status: int = 1, specimens: DataFrame | None = None) -> DataFrame:
     """Export rows without their row number.
 
     Active specimens with an existing root, type and centre, subject taken
     from the root's visit, SS storage dropped and unplaced specimens kept.
     Includes ``_container_id`` and ``_position`` for a stable row order.
+    ``specimens`` may be some of the specimen rows; roots are always found.
     """
     spec = inv.specimen
-    base = spec.where(F.col("activity_status_id") == active_status).select(
+    base = (specimens if specimens is not None else spec).where(F.col("activity_status_id") == active_status).select(
         "id",
         "inventory_id",
         "top_specimen_id",

@@ -13,7 +13,7 @@ every specimen of that patient before filtering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrack.functions import allow_listed_storage, day_text, report_label, unmatched_message
@@ -231,6 +231,48 @@ def unmatched(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def missed_requests(requests: DataFrame, usable: DataFrame, patient: DataFrame, days: int = DAY_TOLERANCE) -> DataFrame:
+    """Why each request that matches nothing does so, and the patient's nearest usable draw.
+
+    ``usable`` has the detail rows a pull may match, with the ``kind`` of
+    request they serve.  They are first counted per patient and draw day; the
+    days are then merged with the requested ones, so every request sees the
+    last day before it and the first after it without being paired with all.
+    """
+    key = ["kind", "pnumber"]
+    drawn = usable.where("date_drawn is not null").groupBy(*key, F.to_date("date_drawn").alias("day")).agg(
+        F.count_distinct("specimen_id").alias("specimens")
+    )
+    wanted = requests.where("request_date is not null").select(*key, F.col("request_date").alias("day")).distinct()
+    days_of = drawn.withColumn("draw", F.struct("day", "specimens")).select(*key, "day", "draw").unionByName(
+        wanted.withColumn("draw", F.lit(None)), allowMissingColumns=True
+    )
+    in_time = Window.partitionBy(*key).orderBy("day")
+    seen = days_of.select(
+        *key, "day", F.col("draw").isNull().alias("asked"),
+        F.last("draw", ignorenulls=True).over(in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("earlier"),
+        F.first("draw", ignorenulls=True).over(in_time.rangeBetween(Window.currentRow, Window.unboundedFollowing)).alias("later"),
+    ).where("asked")
+    back, ahead = F.datediff("earlier.day", "day"), F.datediff("later.day", "day")
+    nearest = F.when(F.col("later").isNull() | (-back <= ahead), F.col("earlier")).otherwise(F.col("later"))
+    seen = seen.withColumn("nearest", nearest).select(
+        *(F.col(c).alias(f"_{c}") for c in (*key, "day")),
+        F.datediff("nearest.day", "day").alias("day_offset"), F.col("nearest.specimens").alias("specimens"),
+    )
+    known = patient.select(F.col("pnumber").alias("_known")).distinct()
+    rows = requests.join(
+        seen, (F.col("kind") == F.col("_kind")) & (F.col("pnumber") == F.col("_pnumber")) & (F.col("request_date") == F.col("_day")), "left"
+    ).join(known, F.col("pnumber") == F.col("_known"), "left")
+    reason = (
+        F.when(F.col("request_date").isNull(), "bad_date")
+        .when(F.col("_known").isNull(), "unknown_patient")
+        .when(F.col("day_offset").isNull(), "no_usable_specimen")
+        .otherwise("other_date")
+    )
+    missed = rows.where(F.col("day_offset").isNull() | (F.abs("day_offset") > days))
+    return missed.select("request_id", "kind", "pnumber", reason.alias("reason"), "day_offset", "specimens")
+
+
 def quota_fill(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     """Asked for, available and picked per request, exposing shortfalls.
 

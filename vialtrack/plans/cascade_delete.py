@@ -30,7 +30,7 @@ from vialtrack.operators.cascade import target_visits as _target_visits
 from vialtrack.plans.export import build_export
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import append_log, refuse_input_overlap
-from vialtrack.sources.requests import delete_keys
+from vialtrack.sources.requests import delete_keys, delete_lines
 from vialtrack.sources.tables import Inventory, load_inventory, read_table
 
 CHANGED_TABLES = ("specimen", "dispatch_specimen", "collection_event", "event_attr")
@@ -122,12 +122,7 @@ def snapshot_inventory(inv: Inventory, folder: str) -> Inventory:
     if _mode(spark, folder) == "rewrite":
         frames = {name: read_table(spark, f"{folder}/{name}", name) for name in CHANGED_TABLES}
         return inv.replace(**frames)
-    plan = DeletePlan(
-        inv,
-        spark.read.parquet(f"{folder}/_keys"),
-        spark.read.parquet(f"{folder}/_targets"),
-        spark.read.parquet(f"{folder}/_removed_visits"),
-    )
+    plan = _snapshot_plan(inv, folder)
     return inv.replace(
         specimen=plan.specimen_after(),
         dispatch_specimen=plan.dispatch_specimen_after(),
@@ -136,6 +131,11 @@ def snapshot_inventory(inv: Inventory, folder: str) -> Inventory:
     )
 
 
+def _snapshot_plan(inv: Inventory, folder: str) -> DeletePlan:
+    """The delete of ``inv`` that wrote ``folder``, with the sets it staged there."""
+    return DeletePlan(inv, *(inv.spark.read.parquet(f"{folder}/{name}") for name in ("_keys", "_targets", "_removed_visits")))
+
+
 def _plan(spark: SparkSession, source: str) -> DeletePlan:
     return DeletePlan(load_inventory(spark, source))
 
@@ -146,6 +146,17 @@ def cascade_delete(spark: SparkSession, source: str) -> DataFrame:
     return run_cascade_delete(inv, work_path(spark, "deletes"))["audit"]
 
 
+def specimen_delete_log(spark: SparkSession, source: str) -> DataFrame:
+    """Run the delete; return what each delete line removed, in file order."""
+    inv = load_inventory(spark, source)
+    folder = run_cascade_delete(inv, work_path(spark, "deletes"))["snapshot"]
+    return _snapshot_plan(inv, folder).log(delete_lines(inv.request_line))
+
+
+def dispatch_after_delete(spark: SparkSession, source: str) -> DataFrame:
+    return _plan(spark, source).dispatch_after()
+
+
 def export_after_delete(spark: SparkSession, source: str) -> DataFrame:
     """Run the delete, then rebuild the export from the new snapshot only."""
     inv = load_inventory(spark, source)

@@ -120,3 +120,26 @@ UNION ALL SELECT 'dangling_roots',
 EXPORT_AFTER_DELETE_SQL = EXPORT_TEMPLATE_SQL.format(
     specimen=f"({SPECIMEN_AFTER_DELETE_SQL})", collection_event=f"({COLLECTION_EVENT_AFTER_DELETE_SQL})"
 )
+
+DISPATCH_AFTER_DELETE_SQL = f"""
+SELECT * FROM dispatch WHERE id NOT IN (SELECT dispatch_id FROM ({DELETE_REMOVED_DISPATCHES_SQL}))
+"""
+
+# A line deletes what no earlier line with its key deleted; shipments and visits go with their last specimen.
+SPECIMEN_DELETE_LOG_SQL = f"""
+WITH lines AS (SELECT line_id, batch_id, rtrim(key_text, ' ') AS inventory_id FROM request_line WHERE kind = 'delete'),
+gone AS (SELECT s.id, s.collection_event_id AS visit, (SELECT min(line_id) FROM lines l WHERE l.inventory_id = s.inventory_id) AS line
+         FROM ({DELETE_TARGETS_SQL}) s),
+links AS (SELECT d.dispatch_id, g.line FROM dispatch_specimen d JOIN gone g ON g.id = d.specimen_id),
+shipments AS (SELECT dispatch_id, max(line) AS line FROM links
+              WHERE dispatch_id IN (SELECT dispatch_id FROM ({DELETE_REMOVED_DISPATCHES_SQL})) GROUP BY dispatch_id),
+visits AS (SELECT visit, max(line) AS line FROM gone
+           WHERE visit IN (SELECT collection_event_id FROM ({DELETE_REMOVED_VISITS_SQL})) GROUP BY visit),
+attrs AS (SELECT v.line FROM event_attr a JOIN visits v ON v.visit = a.collection_event_id)
+SELECT *, (SELECT count(*) FROM gone WHERE line = line_id) AS specimens,
+       (SELECT count(*) FROM links WHERE line = line_id) AS dispatch_links,
+       (SELECT count(*) FROM shipments WHERE line = line_id) AS dispatches,
+       (SELECT count(*) FROM visits WHERE line = line_id) AS visits,
+       (SELECT count(*) FROM attrs WHERE line = line_id) AS event_attrs
+FROM lines
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vialtrack import schemas
+from vialtrack.operators import changes
 from vialtrack.operators.details import export_rows
 from vialtrack.operators.numbering import number_by_id
 from vialtrack.session import work_path
@@ -51,6 +52,11 @@ def specimen_export(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(info["table"])
 
 
+def export_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Export rows that the snapshot's later changes add, remove or alter."""
+    return changes.export_changes(load_inventory(spark, source))
+
+
 def specimen_export_recreate(spark: SparkSession, source: str) -> DataFrame:
     """Drop and recreate the export table, then load it; return it."""
     info = refresh_export(load_inventory(spark, source), recreate=True)

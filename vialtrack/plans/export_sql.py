@@ -23,4 +23,26 @@ WHERE s.activity_status_id = 1
   AND (ct.label IS NULL OR ct.label NOT LIKE 'SS%')
 """
 
+#: The export's columns but for its row number.
+EXPORT_COLUMNS_SQL = """INVENTORY_ID, SPECIMEN_TYPE, SINVENTORY_ID, STUDY, PNUMBER, VNUMBER, DATE_DRAWN, CREATED_AT, CENTER,
+POS_LABEL, QUANTITY, TOP_CONTAINER, COMMENT"""
+
+
+def _changed_table_sql(table: str) -> str:
+    return f"""(SELECT * FROM {table} WHERE id NOT IN (SELECT id FROM {table}_change)
+UNION ALL SELECT * EXCLUDE (change_id, op) FROM {table}_change c
+WHERE op <> 'delete' AND change_id = (SELECT max(change_id) FROM {table}_change l WHERE l.id = c.id))"""
+
+
+EXPORT_CHANGES_SQL = f"""
+WITH before AS (SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.format(specimen="specimen", collection_event="collection_event")})),
+after AS (SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.replace("specimen_position sp", _changed_table_sql("specimen_position") + " sp")
+    .format(specimen=_changed_table_sql("specimen"), collection_event="collection_event")})),
+differ AS (SELECT INVENTORY_ID FROM (FROM before EXCEPT ALL FROM after) UNION SELECT INVENTORY_ID FROM (FROM after EXCEPT ALL FROM before))
+SELECT CASE WHEN INVENTORY_ID IN (SELECT INVENTORY_ID FROM before) THEN 'changed' ELSE 'added' END AS change, *
+FROM after WHERE INVENTORY_ID IN (FROM differ)
+UNION ALL
+SELECT 'removed', * FROM before WHERE INVENTORY_ID IN (FROM differ) AND INVENTORY_ID NOT IN (SELECT INVENTORY_ID FROM after)
+"""
+
 SPECIMEN_EXPORT_SQL = EXPORT_TEMPLATE_SQL.format(specimen="specimen", collection_event="collection_event")

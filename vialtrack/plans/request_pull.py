@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrack.operators import matching
+from vialtrack.operators.allocation import allocate
 from vialtrack.operators.filters import DEFAULT_STUDY, PLASMA_TYPES, SERUM_TYPES
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import remove_own_folder, write_report_csv
@@ -162,6 +163,22 @@ def plasma_shared_picks(spark: SparkSession, source: str) -> DataFrame:
     return matching.shared_picks(_pull(spark, source, "plasma").picks)
 
 
+def plasma_allocation(spark: SparkSession, source: str) -> DataFrame:
+    """Specimens shared out among all plasma requests in file order, none to two of them."""
+    result = pull(load_inventory(spark, source), "plasma", staging=work_path(spark, "allocations", new_run_id()))
+    return allocate(result.requests, result.candidates)
+
+
+def missed_request_review(spark: SparkSession, source: str) -> DataFrame:
+    """Why each serum or plasma request found no specimen."""
+    inv = load_inventory(spark, source)
+    requests = parse_requests(inv.request_line)
+    subject = matching.requested_subjects(inv, requests, DEFAULT_STUDY)
+    usable = matching.eligible_details(inv, SERUM_TYPES + PLASMA_TYPES, subject=subject)
+    kind = F.when(F.col("specimen_type").isin(*PLASMA_TYPES), "plasma").otherwise("serum")
+    return matching.missed_requests(requests, usable.withColumn("kind", kind), inv.patient)
+
+
 def request_date_band_matches(spark: SparkSession, source: str) -> DataFrame:
     inv = load_inventory(spark, source)
     return matching.date_band_matches(inv, parse_requests(inv.request_line))

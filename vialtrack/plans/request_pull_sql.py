@@ -118,3 +118,28 @@ s AS (SELECT specimen_id, count(DISTINCT request_id) AS requests FROM p GROUP BY
 SELECT DISTINCT p.specimen_id, p.inventory_id, p.request_id, s.requests
 FROM p JOIN s ON s.specimen_id = p.specimen_id
 """
+
+
+def _missed_sql(kind: str, types: str) -> str:
+    return f"""
+SELECT q.request_id, q.kind, q.pnumber,
+       CASE WHEN q.request_date IS NULL THEN 'bad_date'
+            WHEN q.pnumber NOT IN (SELECT pnumber FROM patient) THEN 'unknown_patient'
+            WHEN n.day_offset IS NULL THEN 'no_usable_specimen' ELSE 'other_date' END AS reason,
+       n.day_offset, n.specimens
+FROM ({PARSED_REQUESTS_SQL}) q
+LEFT JOIN (SELECT * FROM (
+  SELECT q.request_id, CAST(date_diff('day', q.request_date, CAST(d.date_drawn AS DATE)) AS INTEGER) AS day_offset,
+         count(DISTINCT d.specimen_id) AS specimens
+  FROM ({PARSED_REQUESTS_SQL}) q JOIN ({SPECIMEN_DETAILS_SQL}) d ON d.pnumber = q.pnumber
+  WHERE q.request_date IS NOT NULL AND d.date_drawn IS NOT NULL AND d.root_inventory_id IS NOT NULL
+    AND d.container_label IS NOT NULL AND d.study = 'KDCS' AND d.specimen_type IN {types} AND d.activity_status_id = 1
+    AND (NOT starts_with(d.container_label, 'SS') OR d.container_label IN {ALLOWED_SS_BOX_LIST_SQL})
+  GROUP BY ALL
+  ) QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY abs(day_offset), day_offset) = 1
+) n ON n.request_id = q.request_id
+WHERE q.kind = '{kind}' AND (n.day_offset IS NULL OR abs(n.day_offset) > 5)
+"""
+
+
+MISSED_REQUEST_REVIEW_SQL = _missed_sql("serum", SERUM_TYPE_LIST_SQL) + "UNION ALL" + _missed_sql("plasma", "('Plasma')")

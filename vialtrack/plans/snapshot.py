@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrack import schemas
+from vialtrack.operators.root_repair import repaired, wrong_roots
 from vialtrack.session import new_run_id, work_path
-from vialtrack.sinks import checked_name, refuse_input_overlap
+from vialtrack.sinks import checked_name, refuse_input_overlap, staged
 from vialtrack.sources.tables import Inventory, conform, load_inventory
 
 
@@ -46,6 +47,15 @@ def source_snapshot_scan(spark: SparkSession, source: str) -> DataFrame:
     return row_counts(spark, written)
 
 
+def root_pointer_repair(spark: SparkSession, source: str) -> DataFrame:
+    """Write the specimen table with its root pointers repaired; return the wrong pointers found."""
+    inv = load_inventory(spark, source)
+    wrong = staged(wrong_roots(inv.specimen), "wrong-roots")
+    target = work_path(spark, "root_repairs", new_run_id(), "specimen.parquet")
+    repaired(inv.specimen, wrong).write.mode("errorifexists").parquet(target)
+    return wrong
+
+
 # Tables written bucketed by the key most joins use, so joins on that key
 # find one side already partitioned and sorted.
 BUCKET_KEYS = {"specimen": "id", "specimen_position": "specimen_id", "dispatch_specimen": "specimen_id"}

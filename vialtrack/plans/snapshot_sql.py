@@ -7,3 +7,16 @@ SOURCE_SNAPSHOT_COUNTS_SQL = " UNION ALL ".join(
         "patient", "event_attr", "container", "specimen_position", "dispatch_specimen", "request_line",
     )
 )
+
+ROOT_POINTER_REPAIR_SQL = """
+WITH RECURSIVE up AS (
+  SELECT id, id AS node, 0 AS steps FROM specimen
+  UNION ALL
+  SELECT up.id, s.parent_specimen_id, steps + 1 FROM up JOIN specimen s ON s.id = up.node
+  WHERE s.parent_specimen_id IS NOT NULL AND steps < 1000
+),
+roots AS (SELECT up.id, node, steps FROM up JOIN specimen s ON s.id = up.node WHERE s.parent_specimen_id IS NULL)
+SELECT s.id AS specimen_id, s.top_specimen_id AS stored_root_id, r.node AS root_id, r.steps AS steps_up
+FROM specimen s LEFT JOIN roots r ON r.id = s.id
+WHERE s.top_specimen_id IS NULL OR s.top_specimen_id NOT IN (SELECT id FROM specimen) OR s.top_specimen_id <> r.node
+"""

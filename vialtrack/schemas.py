@@ -87,6 +87,13 @@ REQUEST_LINE = _schema(
     ("count_text", StringType()),
 )
 
+DISPATCH = _schema(("id", LongType()), ("packed_at", TimestampNTZType()), ("waybill", StringType()))
+
+
+def _changes(table: StructType) -> StructType:
+    return StructType([*_schema(("change_id", LongType()), ("op", StringType())).fields, *table.fields])
+
+
 # Every source table of a snapshot, by table name.
 SOURCE_TABLES: dict[str, StructType] = {
     "specimen": SPECIMEN,
@@ -103,6 +110,13 @@ SOURCE_TABLES: dict[str, StructType] = {
     "request_line": REQUEST_LINE,
 }
 
+# All tables a snapshot folder may hold: the source tables, shipments, and later changes of two tables.
+TABLES: dict[str, StructType] = SOURCE_TABLES | {
+    "dispatch": DISPATCH,
+    "specimen_change": _changes(SPECIMEN),
+    "specimen_position_change": _changes(SPECIMEN_POSITION),
+}
+
 # The flat export table; column names are case-sensitive.
 EXPORT = _schema(
     ("id", LongType()),

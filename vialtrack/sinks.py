@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vialtrack.schemas import ddl
-from vialtrack.session import new_run_id
+from vialtrack.session import new_run_id, work_path
 
 
 class OutputIsInput(ValueError):
@@ -131,6 +131,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared work folder and read it back."""
+    spark = df.sparkSession
+    path = work_path(spark, "staged", f"{name}-{new_run_id()}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def append_log(spark: SparkSession, path: str, row: dict, schema: str) -> None:
     """Append one record to a small Parquet log (one file per record)."""
     spark.createDataFrame([tuple(row.values())], schema).coalesce(1).write.mode("append").parquet(path)

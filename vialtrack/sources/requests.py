@@ -149,13 +149,16 @@ def key_lists(request_line: DataFrame, kinds=KEY_LIST_KINDS) -> DataFrame:
     )
 
 
+def delete_lines(request_line: DataFrame) -> DataFrame:
+    """Lines of delete files with the inventory id each names."""
+    return request_line.where(F.col("kind") == "delete").select(
+        "line_id", "batch_id", rtrim_spaces(F.col("key_text")).alias("inventory_id")
+    )
+
+
 def delete_keys(request_line: DataFrame) -> DataFrame:
     """Inventory ids named in delete files, all batches together, deduplicated."""
-    return (
-        request_line.where(F.col("kind") == "delete")
-        .select(rtrim_spaces(F.col("key_text")).alias("inventory_id"))
-        .distinct()
-    )
+    return delete_lines(request_line).select("inventory_id").distinct()
 
 
 def keys_from_values(spark: SparkSession, values, column: str) -> DataFrame:

@@ -40,7 +40,7 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one Parquet table and enforce its declared schema."""
-    return conform(spark.read.parquet(path), schemas.SOURCE_TABLES[table], table)
+    return conform(spark.read.parquet(path), schemas.TABLES[table], table)
 
 
 def read_jdbc_table(
@@ -72,7 +72,7 @@ def read_jdbc_table(
             .option("numPartitions", str(num_partitions))
         )
     name = name or table.lower()
-    return conform(reader.load(), schemas.SOURCE_TABLES[name], name)
+    return conform(reader.load(), schemas.TABLES[name], name)
 
 
 class Inventory:
@@ -92,7 +92,7 @@ class Inventory:
         self._replaced = set(self._frames)
 
     def table(self, name: str) -> DataFrame:
-        if name not in schemas.SOURCE_TABLES:
+        if name not in schemas.TABLES:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
             if name not in self.paths:
@@ -106,7 +106,7 @@ class Inventory:
         return declared if name not in self.paths or name in self._replaced else self.spark.read.parquet(self.paths[name])
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in schemas.SOURCE_TABLES:
+        if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         return self.table(name)
 
@@ -121,7 +121,7 @@ class Inventory:
 def table_paths(root: str, names=None) -> dict[str, str]:
     """``<root>/<table>.parquet`` for each source table."""
     root = root.rstrip("/")
-    return {name: f"{root}/{name}.parquet" for name in (names or schemas.SOURCE_TABLES)}
+    return {name: f"{root}/{name}.parquet" for name in (names or schemas.TABLES)}
 
 
 def load_inventory(spark: SparkSession, root: str | Mapping[str, str]) -> Inventory:
