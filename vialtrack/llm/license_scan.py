@@ -1,9 +1,9 @@
 """Finding licence notices in texts by conditional compression.
 
-A passage that repeats a notice costs few bytes once the notice is known.  Each
-candidate passage is compressed with every template as zstandard dictionary; the
-templates that save most are then compared word by word, which settles which
-version is meant and where the notice starts and ends.
+Every template is compared word by word with each candidate passage, which
+settles which version is meant and where the notice starts and ends.  A passage
+that repeats a notice costs few bytes once the notice is known: compressed with
+the template as zstandard dictionary, it tells how much of it the template covers.
 """
 
 from __future__ import annotations
@@ -53,8 +53,6 @@ _CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Characters of a passage around a cue: more than the longest template on either side.
 REACH = 240
-#: Templates with the largest savings that are compared word by word.
-FINALISTS = 4
 #: Share of a template's words a notice may lack.
 MISSING = 0.15
 
@@ -89,11 +87,11 @@ class LicenseFinder:
         for a, b in _passages(text):
             passage = text[a:b].lower().encode()
             alone = len(self.plain.compress(passage))
-            savings = sorted(((1 - len(t[2].compress(passage)) / alone, i) for i, t in enumerate(self.templates)), reverse=True)
             words = [(m.start(), m.end(), m.group().lower()) for m in _WORD.finditer(text, a, b)]
-            for saved, i in savings[:FINALISTS]:
-                name, wanted, _ = self.templates[i]
-                for start, end, missing in self._places(wanted, words):
+            for name, wanted, packer in self.templates:
+                places = self._places(wanted, words)
+                saved = 1 - len(packer.compress(passage)) / alone if places else 0.0
+                for start, end, missing in places:
                     notices[start, end, name] = (len(missing) / len(wanted), -len(wanted), saved, " ".join(missing))
         # Of notices that overlap, the one that differs least and says most stands.
         chosen: list[tuple[int, int, str, float, str]] = []
