@@ -1,14 +1,16 @@
-"""Finding licence notices in texts by conditional compression.
+"""Finding licence notices in texts by their wording.
 
-Every template is compared word by word with each candidate passage, which
-settles which version is meant and where the notice starts and ends.  A passage
-that repeats a notice costs few bytes once the notice is known: compressed with
-the template as zstandard dictionary, it tells how much of it the template covers.
+Every template is compared word by word with the text wherever its first word
+stands, which settles which version is meant and where the notice starts and ends.
+A notice costs few bytes once its template is known: compressed with the template
+as zstandard dictionary, it tells how much of it the template covers.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -47,29 +49,18 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
     "reserved": ("All rights reserved.",),
 }
-#: Words of which every template has one; passages without any are not looked at.
-CUES = r"(?i)licen[cs]e|rights reserved|permission is|redistribut|released under"
-_CUE = re.compile(CUES)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: Characters of a passage around a cue: more than the longest template on either side.
-REACH = 240
 #: Share of a template's words a notice may lack.
 MISSING = 0.15
 
 
-def _passages(text: str) -> list[tuple[int, int]]:
-    """Stretches around cues; those that meet are one, in steps that keep a passage short."""
-    found: list[tuple[int, int]] = []
-    for cue in _CUE.finditer(text):
-        a, b = max(0, cue.start() - REACH), cue.end() + REACH
-        if found and cue.end() + 40 <= found[-1][1]:
-            continue
-        found.append((a, min(len(text), b)))
-    return found
+def _telling(word: str) -> bool:
+    """Whether a notice without this word of the template may be another one."""
+    return len(word) < 4 or any(c.isdigit() for c in word) or "-" in word
 
 
 class LicenseFinder:
-    """The templates, ready to compress and to compare."""
+    """The templates, ready to compare and to compress."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]]):
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
@@ -79,39 +70,49 @@ class LicenseFinder:
                 # Raw dictionaries need eight bytes at least.
                 known = zstandard.ZstdCompressionDict(wording.lower().encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
-                self.templates.append((name, [w.lower() for w in _WORD.findall(wording)], packer))
+                words = [w.lower() for w in _WORD.findall(wording)]
+                # Texts without one of the words that no notice lacks need no closer look.
+                needed = {w for w in words if _telling(w) or MISSING * len(words) < 1} | {words[0]}
+                self.templates.append((name, words, sorted(needed, key=len, reverse=True), packer))
 
     def find(self, text: str) -> list[tuple[int, int, str, float, str]]:
         """Start, end, licence, saved share of bytes and differing words of each notice."""
-        notices = {}
-        for a, b in _passages(text):
-            passage = text[a:b].lower().encode()
-            alone = len(self.plain.compress(passage))
-            words = [(m.start(), m.end(), m.group().lower()) for m in _WORD.finditer(text, a, b)]
-            for name, wanted, packer in self.templates:
-                places = self._places(wanted, words)
-                saved = 1 - len(packer.compress(passage)) / alone if places else 0.0
-                for start, end, missing in places:
-                    notices[start, end, name] = (len(missing) / len(wanted), -len(wanted), saved, " ".join(missing))
+        lower = text.lower()
+        likely = [t for t in self.templates if all(w in lower for w in t[2])]
+        if not likely:
+            return []
+        words = [(m.start(), m.end(), m.group().lower()) for m in _WORD.finditer(text)]
+        places = defaultdict(list)
+        for i, (_, _, word) in enumerate(words):
+            places[word].append(i)
+        found = []
+        for name, wanted, needed, packer in likely:
+            if all(w in places for w in needed):
+                for start, end, missing in self._places(wanted, words, places[wanted[0]]):
+                    found.append((len(missing) / len(wanted), -len(wanted), start, end, name, " ".join(missing), packer))
         # Of notices that overlap, the one that differs least and says most stands.
         chosen: list[tuple[int, int, str, float, str]] = []
-        for (start, end, name), (_, _, saved, missing) in sorted(notices.items(), key=lambda n: (n[1][:2], n[0])):
-            if all(end <= s or e <= start for s, e, *_ in chosen):
-                chosen.append((start, end, name, saved, missing))
-        return sorted(chosen)
+        for _, _, start, end, name, missing, packer in sorted(found, key=lambda n: n[:6]):
+            at = bisect(chosen, (start,))
+            if (at == 0 or chosen[at - 1][1] <= start) and (at == len(chosen) or end <= chosen[at][0]):
+                notice = text[start:end].lower().encode()
+                saved = 1 - len(packer.compress(notice)) / len(self.plain.compress(notice))
+                chosen.insert(at, (start, end, name, saved, missing))
+        return chosen
 
     @staticmethod
-    def _places(wanted: list[str], words: list[tuple[int, int, str]]) -> list[tuple[int, int, list[str]]]:
+    def _places(wanted: list[str], words: list[tuple[int, int, str]], starts: list[int]) -> list[tuple[int, int, list[str]]]:
         """Where ``words`` have the wanted ones in order, with the few they lack; names and versions may not differ."""
         places = []
-        have = [w for _, _, w in words]
-        for at in (i for i, w in enumerate(have) if w == wanted[0]):
-            near = have[at : at + len(wanted) + 3]
+        known = set(wanted)
+        for at in starts:
+            near = [w for _, _, w in words[at : at + len(wanted) + 3]]
+            if len(known.difference(near)) > MISSING * len(wanted):
+                continue
             blocks = SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks()
             matched = {k for block in blocks for k in range(block.a, block.a + block.size)}
             missing = [w for k, w in enumerate(wanted) if k not in matched]
-            telling = any(len(w) < 4 or any(c.isdigit() for c in w) or "-" in w for w in missing)
-            if len(missing) <= MISSING * len(wanted) and not telling:
+            if len(missing) <= MISSING * len(wanted) and not any(map(_telling, missing)):
                 last = max(block.b + block.size for block in blocks if block.size)
                 places.append((words[at][0], words[at + last - 1][1], missing))
         return places
@@ -120,8 +121,8 @@ class LicenseFinder:
 def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """One row for each licence notice in a text: ``doc_id``, ``start``, ``end``, ``license``, ``saved``, ``missing``.
 
-    ``start`` and ``end`` are code points; ``saved`` is the share of bytes the
-    template saves, ``missing`` the words of the template that the notice lacks.
+    ``start`` and ``end`` are code points; ``saved`` is the share of the
+    notice's bytes that its template saves, ``missing`` the words of the template that the notice lacks.
     Texts without a notice, null ones too, have no row; repeated rows have theirs
     repeated.
     """
@@ -139,7 +140,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.where(F.col("text").rlike(CUES)).mapInArrow(
+    return texts.where("text is not null").mapInArrow(
         scan, "doc_id long, start long, end long, license string, saved double, missing string"
     )
 
