@@ -20,35 +20,77 @@ from pyspark.sql import functions as F
 
 from vialtrack.llm.staging import ship_package
 
-#: Licence -> usual wordings of its notice.
+
+def _gnu(kind: str, *versions: str) -> tuple[str, ...]:
+    """Notice, file headers and title of a GNU licence; ``versions`` are the ways to write its one version."""
+    name = f"GNU {kind}General Public License"
+    terms = f"you can redistribute it and/or modify it under the terms of the {name}"
+    return tuple(
+        wording
+        for v in versions
+        for wording in (
+            f"This work is licensed under the {name}, version {v}.",
+            f"{terms}, version {v}",
+            f"{terms} as published by the Free Software Foundation, either version {v}",
+            f"under the terms of the {name} as published by the Free Software Foundation, version {v}",
+            f"{name} version {v}",
+            f"{name} v{v}",
+        )
+    )
+
+
+def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
+    """Notices and title of a Creative Commons licence, version 4.0."""
+    return (
+        f"Licensed under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+        f"Creative Commons {terms} 4.0 International",
+        f"{terms} 4.0 International",
+    )
+
+
+#: Licence -> usual wordings of its notice, its official file header and its title.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "The MIT License",
+        "MIT License Copyright",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0",
+    ),
     "BSD": (
         "Licensed under the BSD License.",
+        "The BSD License",
+        "BSD 2-Clause License",
+        "BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License, version 2",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3",
+    "GPL-2.0": _gnu("", "2", "2.0"),
+    "GPL-3.0": _gnu("", "3", "3.0"),
+    "LGPL-2.0": _gnu("Library ", "2", "2.0") + _gnu("Lesser ", "2", "2.0"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "3", "3.0"),
+    "AGPL-3.0": _gnu("Affero ", "3", "3.0"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License, version 2.0",
     ),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC0-1.0": ("Released under CC0 1.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
+    "CC0-1.0": ("Released under CC0 1.0.", "CC0 1.0 Universal"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "reserved": ("All rights reserved.",),
 }
+#: Words that tell one licence from another.
+NAMES = frozenset("affero apache attribution lesser library mozilla".split())
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Share of a template's words a notice may lack.
 MISSING = 0.15
@@ -56,7 +98,7 @@ MISSING = 0.15
 
 def _telling(word: str) -> bool:
     """Whether a notice without this word of the template may be another one."""
-    return len(word) < 4 or any(c.isdigit() for c in word) or "-" in word
+    return len(word) < 4 or word in NAMES or any(c.isdigit() for c in word) or "-" in word
 
 
 class LicenseFinder:
