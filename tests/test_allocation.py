@@ -1,6 +1,7 @@
 """Plasma allocation against serving the requests one by one in plain Python."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -44,3 +45,19 @@ def test_later_requests_get_what_is_left(spark):
     candidates = spark.createDataFrame([(r, s, "P", f"S{s}", quotas[r]) for r, s in pairs], "request_id long, specimen_id long, pnumber string, inventory_id string, quota int")
     got = {(r.request_id, r.specimen_id, r.pick_rank) for r in allocate(requests, candidates).collect()}
     assert got == served(quotas, pairs)
+
+
+def test_many_requests_of_one_patient_are_served_without_a_task_of_their_own(spark):
+    """Made-up requests of one patient on neighbouring days, which compete for the same specimens."""
+    rnd = random.Random(3)
+    drawn = {s: rnd.randint(1, 28) for s in range(100, 180)}
+    days = {r: rnd.randint(1, 28) for r in range(40)}
+    quotas = {r: None if r == 36 else rnd.choice([0, 1, 1, 2, 3, 5]) for r in days}
+    pairs = [(r, s) for r, day in days.items() for s, d in drawn.items() if abs(d - day) <= 5]
+    requests = spark.createDataFrame([(r, "P", f"2020-01-{days[r]:02}", q) for r, q in quotas.items()], "request_id long, pnumber string, request_date string, quota int")
+    requests = requests.withColumn("request_date", requests["request_date"].cast("date"))
+    candidates = spark.createDataFrame([(r, s, "P", f"S{s}", quotas[r]) for r, s in pairs], "request_id long, specimen_id long, pnumber string, inventory_id string, quota int")
+    result = allocate(requests, candidates)
+    assert "InPandas" not in result._jdf.queryExecution().executedPlan().toString()
+    got = [(r.request_id, r.specimen_id, r.pick_rank) for r in result.collect()]
+    assert len(got) == len(set(got)) and set(got) == served(quotas, pairs)
