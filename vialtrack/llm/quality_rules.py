@@ -43,42 +43,37 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(text, BETWEEN_WORDS), "")
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words stand in a three-word window that occurs twice or more in the text."""
+def words_in_repeats(found: Column) -> Column:
+    """How many words stand in three-word windows of which ``found``, the hashes of all in order, has two or more."""
 
-    def covered(bits: Column, keys: Column) -> Column:
-        # Each key holds a window's hash above its position: once sorted, equal windows are neighbours.
+    def covered(keys: Column) -> Column:
+        # Once sorted by hash, equal windows are neighbours.
         def same(a: Column, b: Column) -> Column:
-            return F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
-
-        def repeats(k: Column, i: Column) -> Column:
-            return F.coalesce(same(k, F.get(keys, i - 1)), F.lit(False)) | F.coalesce(same(k, F.get(keys, i + 1)), F.lit(False))
+            return F.coalesce(a["hash"] == b["hash"], F.lit(False))
 
-        places = F.sort_array(F.transform(F.filter(keys, repeats), lambda k: k.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+        repeats = F.filter(keys, lambda k, i: same(k, F.get(keys, i - 1)) | same(k, F.get(keys, i + 1)))
         start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last"))
         return F.aggregate(
-            places,
+            F.sort_array(F.transform(repeats, lambda k: k["at"])),
             start,
             lambda s, p: F.struct((s["n"] + F.least(F.lit(3), p - s["last"])).alias("n"), p.alias("last")),
             lambda s: s["n"],
         )
 
+    placed = F.transform(found, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))
+    return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0).cast("long")).otherwise(bind(F.sort_array(placed), covered))
+
+
+def repeated_words(words: Column) -> Column:
+    """How many words stand in a three-word window that occurs twice or more in the text."""
+
     def windows(hashes: Column) -> Column:
         return F.transform(
             F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
             lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)),
         )
 
-    def count(found: Column) -> Column:
-        bits = F.ceil(F.log2(F.size(found) + 1.0)).cast("int")
-        return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0).cast("long")).otherwise(
-            bind(bits, lambda b: bind(
-                F.sort_array(F.transform(found, lambda h, i: F.call_function("shiftleft", h, b).bitwiseOR(i.cast("long")))),
-                lambda keys: covered(b, keys),
-            ))
-        )
-
-    return bind(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: bind(windows(hashes), count))
+    return bind(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: bind(windows(hashes), words_in_repeats))
 
 
 def text_counts(text: Column) -> Column:
