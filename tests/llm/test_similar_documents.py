@@ -39,3 +39,9 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 230)] + [(7, 7), (3, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(101, 161)}, **{i: 3 for i in range(200, 230)}, 7: 3}
+
+
+def test_documents_without_an_id_stay(spark):
+    texts = [(1, prose(1, 60)), (2, prose(1, 60)), (None, prose(2, 60)), (None, prose(3, 60))]
+    rows = distinct_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, [texts[0], *texts[2:]]))

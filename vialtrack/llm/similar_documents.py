@@ -171,10 +171,13 @@ def _unfinished(members: DataFrame, groups: DataFrame, block: int) -> DataFrame:
 def distinct_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of similar ones, that with the lowest id.
 
-    Of rows with the same ``doc_id`` one is left.
+    Of rows with the same ``doc_id`` one is left.  Rows without a ``doc_id`` are
+    not compared and all stay.
     """
-    groups = similar_groups(docs, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(groups, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null")
+    groups = similar_groups(named, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    kept = named.join(groups, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, source: str) -> DataFrame:
