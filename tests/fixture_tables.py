@@ -91,6 +91,7 @@ def rows() -> dict[str, list[tuple]]:
             (5, "ssAA01", 1, 2),
         ],
         "dispatch_specimen": [(1, 1, 200, 1), (2, 2, 200, 1), (3, 3, 101, 1), (4, 3, 102, 1)],
+        "dispatch": [(1, DEFAULT_TIME, "W1"), (2, None, None), (3, DEFAULT_TIME, "W1"), (4, DEFAULT_TIME, "never filled")],
         "request_line": REQUEST_LINES,
     }
 
@@ -98,7 +99,7 @@ def rows() -> dict[str, list[tuple]]:
 def write(spark, folder: str) -> str:
     """Write the fixture as ``<folder>/<table>.parquet``; returns ``folder``."""
     for name, data in rows().items():
-        spark.createDataFrame(data, schemas.SOURCE_TABLES[name]).coalesce(1).write.parquet(
+        spark.createDataFrame(data, schemas.TABLES[name]).coalesce(1).write.parquet(
             f"{folder}/{name}.parquet"
         )
     return folder

@@ -179,12 +179,37 @@ def test_jobs_see_all_earlier_deletes(spark, folder):
         run_cascade_delete(inv, root, keys_from_values(spark, [specimens[deleted]], "inventory_id"), rewrite)
     after = current_inventory(spark, folder, root)
     assert ids(after.specimen, "id") == sorted(set(specimens) - set(gone))
+    assert ids(after.dispatch, "id") == [1, 2, 3, 4]
     assert not set(gone) & set(ids(export_rows(after), "_specimen_id"))
     copy = tempfile.mkdtemp(prefix="run-") + "/copy"
     write_snapshot(after, copy)
     assert ids(load_inventory(spark, copy).specimen, "id") == sorted(set(specimens) - set(gone))
 
 
+def test_emptied_shipments_stay_deleted(spark, folder):
+    from vialtrack.plans.cascade_delete import current_inventory, run_cascade_delete
+    from vialtrack.plans.snapshot import write_snapshot
+    from vialtrack.sources.requests import keys_from_values
+    from vialtrack.sources.tables import load_inventory
+
+    for modes in ((True, False), (False, True), (False, False)):
+        root = tempfile.mkdtemp(prefix="run-") + "/deletes"
+        left = []
+        for key, rewrite in zip(("S200", "S101"), modes):
+            run_cascade_delete(current_inventory(spark, folder, root), root, keys_from_values(spark, [key], "inventory_id"), rewrite)
+            left.append(ids(current_inventory(spark, folder, root).dispatch, "id"))
+        # Shipment 4 was empty before and shipment 3 still holds a specimen.
+        assert left == [[3, 4], [3, 4]]
+        run_cascade_delete(current_inventory(spark, folder, root), root, keys_from_values(spark, ["S102"], "inventory_id"), modes[0])
+        after = current_inventory(spark, folder, root)
+        assert ids(after.dispatch, "id") == [4]
+        copy = tempfile.mkdtemp(prefix="run-") + "/copy"
+        write_snapshot(after, copy)
+        assert ids(load_inventory(spark, copy).dispatch, "id") == [4]
+        picks = request_pull.pull(after, "serum").picks
+        assert not {101, 102, 200} & set(ids(picks, "specimen_id"))
+
+
 def test_key_files_are_read(spark):
     from vialtrack.sources.requests import delete_keys, read_key_file
 

@@ -58,7 +58,7 @@ def test_bad_count_fails_the_job(spark):
 def _tables(inv):
     return {
         name: sorted(map(tuple, inv.table(name).collect()), key=str)
-        for name in ("specimen", "dispatch_specimen", "collection_event", "event_attr")
+        for name in ("specimen", "dispatch_specimen", "dispatch", "collection_event", "event_attr")
     }
 
 
@@ -91,12 +91,7 @@ def test_merge_on_read_snapshot_equals_rewritten_one(spark, odd):
 def test_delete_plan_is_idempotent_on_odd_rows(spark, odd):
     inv = load_inventory(spark, odd)
     plan = DeletePlan(inv)
-    after = inv.replace(
-        specimen=plan.specimen_after(),
-        dispatch_specimen=plan.dispatch_specimen_after(),
-        collection_event=plan.collection_event_after(),
-        event_attr=plan.event_attr_after(),
-    )
+    after = inv.replace(**plan.tables_after())
     audit = {r["step"]: r["rows"] for r in DeletePlan(after).audit().collect()}
     audit.pop("ids_not_found")
     assert set(audit.values()) == {0}

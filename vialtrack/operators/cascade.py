@@ -210,16 +210,17 @@ class DeletePlan:
     """
 
     def __init__(self, inv, keys: DataFrame | None = None, targets: DataFrame | None = None,
-                 visits_removed: DataFrame | None = None):
+                 visits_removed: DataFrame | None = None, dispatches_removed: DataFrame | None = None):
         self.inv = inv
         self.keys = keys if keys is not None else delete_keys(inv.request_line)
         self._targets = targets
         self._visits_removed = visits_removed
+        self._dispatches_removed = dispatches_removed
 
     def staged(self, folder: str) -> "DeletePlan":
-        """The same plan with keys, targets and removed visits written once
-        to ``folder`` and read back, so later steps share them instead of
-        re-deriving them from the specimen table."""
+        """The same plan with keys, targets, and the visits and shipments that
+        go with them written once to ``folder`` and read back, so later steps
+        share them instead of re-deriving them from the large tables."""
         spark = self.inv.spark
         self.keys.write.mode("errorifexists").parquet(f"{folder}/_keys")
         keys = spark.read.parquet(f"{folder}/_keys")
@@ -227,7 +228,9 @@ class DeletePlan:
         staged_targets = spark.read.parquet(f"{folder}/_targets")
         plan = DeletePlan(self.inv, keys, staged_targets)
         plan.removed_visits().write.mode("errorifexists").parquet(f"{folder}/_removed_visits")
-        return DeletePlan(self.inv, keys, staged_targets, spark.read.parquet(f"{folder}/_removed_visits"))
+        plan.removed_dispatches().write.mode("errorifexists").parquet(f"{folder}/_removed_dispatches")
+        emptied = [spark.read.parquet(f"{folder}/{name}") for name in ("_removed_visits", "_removed_dispatches")]
+        return DeletePlan(self.inv, keys, staged_targets, *emptied)
 
     def targets(self) -> DataFrame:
         if self._targets is not None:
@@ -255,6 +258,8 @@ class DeletePlan:
         return removed_links(self.inv.dispatch_specimen, self.target_ids)
 
     def removed_dispatches(self) -> DataFrame:
+        if self._dispatches_removed is not None:
+            return self._dispatches_removed
         return removed_dispatches(self.inv.dispatch_specimen, self.target_ids)
 
     def removed_visits(self) -> DataFrame:
@@ -292,6 +297,16 @@ class DeletePlan:
         gone = self.removed_dispatches().select(F.col("dispatch_id").alias("gone_dispatch"))
         return self.inv.dispatch.join(gone, F.col("id") == F.col("gone_dispatch"), "left_anti")
 
+    def tables_after(self) -> dict[str, DataFrame]:
+        """Every table the delete changes, as it leaves it."""
+        return {
+            "specimen": self.specimen_after(),
+            "dispatch_specimen": self.dispatch_specimen_after(),
+            "dispatch": self.dispatch_after(),
+            "collection_event": self.collection_event_after(),
+            "event_attr": self.event_attr_after(),
+        }
+
     def log(self, lines: DataFrame) -> DataFrame:
         """What each of ``lines`` (``line_id``, ``batch_id``, ``inventory_id``) removes when they run in order.
 

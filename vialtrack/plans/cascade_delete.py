@@ -1,16 +1,16 @@
-"""Cascade delete job: write the next snapshot of the four changed tables.
+"""Cascade delete job: write the next snapshot of the five changed tables.
 
 Plain Parquet tables cannot be updated in place, and overwriting a folder
 that a job is reading destroys it.  The job therefore writes ``specimen``,
-``dispatch_specimen``, ``collection_event`` and ``event_attr`` after the delete
-to a fresh snapshot folder, writes the audit, and only then appends the
+``dispatch_specimen``, ``dispatch``, ``collection_event`` and ``event_attr``
+after the delete to a fresh snapshot folder, writes the audit, and only then appends the
 snapshot to a log of committed snapshots.  Readers take the latest committed
 snapshot, so a run that stops half-way is never seen.
 
 Rewriting the largest table to remove a few rows is costly on a very large
 inventory.  With ``rewrite=False`` the snapshot keeps only the removed-key
-tables the job writes anyway (target specimens, emptied visits); readers
-rebuild the four tables from the previous snapshot with anti-joins against
+tables the job writes anyway (target specimens, emptied visits and shipments);
+readers rebuild the five tables from the previous snapshot with anti-joins against
 them (merge on read).  Chains of such snapshots add one anti-join each; a
 rewriting delete, or ``plans.snapshot.write_snapshot`` of the current
 inventory, ends them.
@@ -33,7 +33,7 @@ from vialtrack.sinks import append_log, refuse_input_overlap
 from vialtrack.sources.requests import delete_keys, delete_lines
 from vialtrack.sources.tables import Inventory, load_inventory, read_table
 
-CHANGED_TABLES = ("specimen", "dispatch_specimen", "collection_event", "event_attr")
+CHANGED_TABLES = ("specimen", "dispatch_specimen", "dispatch", "collection_event", "event_attr")
 LOG_SCHEMA = "snapshot_id string, path string, source string, committed_at timestamp"
 
 
@@ -55,13 +55,7 @@ def run_cascade_delete(
     keys = keys if keys is not None else delete_keys(inv.request_line)
     plan = DeletePlan(inv, keys).staged(folder)
     if rewrite:
-        after = {
-            "specimen": plan.specimen_after(),
-            "dispatch_specimen": plan.dispatch_specimen_after(),
-            "collection_event": plan.collection_event_after(),
-            "event_attr": plan.event_attr_after(),
-        }
-        for name, frame in after.items():
+        for name, frame in plan.tables_after().items():
             frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
     spark.createDataFrame([("rewrite" if rewrite else "merge_on_read",)], "mode string").coalesce(1).write.mode(
         "errorifexists"
@@ -115,25 +109,18 @@ def _mode(spark: SparkSession, folder: str) -> str:
 def snapshot_inventory(inv: Inventory, folder: str) -> Inventory:
     """The inventory after a delete snapshot taken from ``inv``.
 
-    A rewriting snapshot holds the four changed tables; a merge-on-read
+    A rewriting snapshot holds the five changed tables; a merge-on-read
     snapshot holds the removed keys, applied here to ``inv``'s tables.
     """
     spark = inv.spark
     if _mode(spark, folder) == "rewrite":
-        frames = {name: read_table(spark, f"{folder}/{name}", name) for name in CHANGED_TABLES}
-        return inv.replace(**frames)
-    plan = _snapshot_plan(inv, folder)
-    return inv.replace(
-        specimen=plan.specimen_after(),
-        dispatch_specimen=plan.dispatch_specimen_after(),
-        collection_event=plan.collection_event_after(),
-        event_attr=plan.event_attr_after(),
-    )
+        return inv.replace(**{name: read_table(spark, f"{folder}/{name}", name) for name in CHANGED_TABLES})
+    return inv.replace(**_snapshot_plan(inv, folder).tables_after())
 
 
 def _snapshot_plan(inv: Inventory, folder: str) -> DeletePlan:
     """The delete of ``inv`` that wrote ``folder``, with the sets it staged there."""
-    return DeletePlan(inv, *(inv.spark.read.parquet(f"{folder}/{name}") for name in ("_keys", "_targets", "_removed_visits")))
+    return DeletePlan(inv, *(inv.spark.read.parquet(f"{folder}/{name}") for name in ("_keys", "_targets", "_removed_visits", "_removed_dispatches")))
 
 
 def _plan(spark: SparkSession, source: str) -> DeletePlan:

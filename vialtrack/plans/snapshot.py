@@ -22,7 +22,7 @@ def write_snapshot(inv: Inventory, target: str) -> dict[str, str]:
     """
     refuse_input_overlap(target, inv.input_paths())
     written = {}
-    for name in schemas.SOURCE_TABLES:
+    for name in (*schemas.SOURCE_TABLES, "dispatch"):
         path = f"{target.rstrip('/')}/{name}.parquet"
         inv.whole_table(name).write.mode("errorifexists").parquet(path)
         written[name] = path
