@@ -15,6 +15,7 @@ from vialtrack.plans import (
     request_pull_sql,
     snapshot,
     snapshot_sql,
+    stored_export,
 )
 from vialtrack.streaming import serum_stream
 
@@ -98,4 +99,9 @@ CASES = {
     "specimen_delete_log": (cascade_delete.specimen_delete_log, cascade_delete_sql.SPECIMEN_DELETE_LOG_SQL),
     "missed_request_review": (request_pull.missed_request_review, request_pull_sql.MISSED_REQUEST_REVIEW_SQL),
     "dispatch_sizes": (cascade_delete.dispatch_sizes, cascade_delete_sql.DISPATCH_SIZES_SQL),
+    "unknown_key_suggestions": (request_files.unknown_key_suggestions, request_files_sql.UNKNOWN_KEY_SUGGESTIONS_SQL),
+    "export_partial_refresh": (stored_export.export_partial_refresh, export_sql.EXPORT_PARTIAL_REFRESH_SQL),
+    "stock_report": (export.stock_report, export_sql.STOCK_REPORT_SQL),
+    "export_omissions": (export.export_omissions, export_sql.EXPORT_OMISSIONS_SQL),
+    "specimen_as_of_change": (snapshot.specimen_as_of_change, snapshot_sql.SPECIMEN_AS_OF_CHANGE_SQL),
 }

@@ -51,7 +51,7 @@ def main(argv=None) -> None:
     parsers["export"].add_argument("--recreate", action="store_true", help="drop the table definition first")
     parsers["pull"].add_argument("mode", choices=sorted(request_pull.MODES))
     parsers["delete"].add_argument("--merge-on-read", action="store_true",
-                                   help="keep only the removed keys instead of rewriting the four tables")
+                                   help="keep only the removed keys instead of rewriting the five tables")
     args = parser.parse_args(argv)
     if getattr(args, "file", None) and (args.batch is None or not 0 <= args.batch < 1 << 15):
         parser.error("--file needs --batch, 0 to 32767")

@@ -80,3 +80,17 @@ def export_changes(inv: Inventory) -> DataFrame:
         some = side.specimen.join(affected, F.col("inventory_id") == F.col("affected"), "left_semi")
         rows.append(export_rows(side, specimens=some).drop("_specimen_id", "_container_id", "_position"))
     return row_changes(*rows, key="INVENTORY_ID")
+
+
+def affected_specimens(inv: Inventory) -> DataFrame:
+    """``affected_id`` of all specimens whose export rows the changes may alter.
+
+    These are changed specimens, aliquots of changed roots, and specimens whose
+    positions changed.  An aliquot given another root is itself changed, so the
+    tables as they stood before the changes are enough.
+    """
+    changed = inv.specimen_change.select(F.col("id").alias("affected_id"))
+    moved = inv.specimen_position_change.select(F.col("id").alias("moved"), "specimen_id")
+    aliquots = inv.specimen.join(changed, F.col("top_specimen_id") == F.col("affected_id"), "left_semi").select("id")
+    left = inv.specimen_position.select("id", F.col("specimen_id").alias("of")).join(moved, F.col("id") == F.col("moved"), "left_semi").select("of")
+    return changed.union(aliquots).union(left).union(moved.select("specimen_id")).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vialtrack import schemas
-from vialtrack.operators import changes
+from vialtrack.operators import changes, stock
 from vialtrack.operators.details import export_rows
 from vialtrack.operators.numbering import number_by_id
 from vialtrack.session import work_path
@@ -61,3 +61,13 @@ def specimen_export_recreate(spark: SparkSession, source: str) -> DataFrame:
     """Drop and recreate the export table, then load it; return it."""
     info = refresh_export(load_inventory(spark, source), recreate=True)
     return spark.table(info["table"])
+
+
+def stock_report(spark: SparkSession, source: str) -> DataFrame:
+    """Specimens, patients and volume in the export by study, type and centre, with subtotals."""
+    return stock.stock_report(load_inventory(spark, source))
+
+
+def export_omissions(spark: SparkSession, source: str) -> DataFrame:
+    """Why specimens are missing from the export."""
+    return stock.export_omissions(load_inventory(spark, source))

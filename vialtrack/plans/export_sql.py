@@ -46,3 +46,31 @@ SELECT 'removed', * FROM before WHERE INVENTORY_ID IN (FROM differ) AND INVENTOR
 """
 
 SPECIMEN_EXPORT_SQL = EXPORT_TEMPLATE_SQL.format(specimen="specimen", collection_event="collection_event")
+
+EXPORT_PARTIAL_REFRESH_SQL = f"""
+SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.replace("specimen_position sp", _changed_table_sql("specimen_position") + " sp")
+    .format(specimen=_changed_table_sql("specimen"), collection_event="collection_event")})
+"""
+
+STOCK_REPORT_SQL = f"""
+SELECT STUDY AS study, SPECIMEN_TYPE AS specimen_type, CENTER AS centre, count(*) AS specimens, count(DISTINCT PNUMBER) AS patients,
+       CAST(sum(QUANTITY) AS DECIMAL(30, 10)) AS quantity, count(*) - count(QUANTITY) AS unmeasured
+FROM (SELECT DISTINCT INVENTORY_ID, STUDY, SPECIMEN_TYPE, CENTER, PNUMBER, QUANTITY FROM ({SPECIMEN_EXPORT_SQL}))
+GROUP BY CUBE (STUDY, SPECIMEN_TYPE, CENTER)
+"""
+
+EXPORT_OMISSIONS_SQL = """
+WITH r AS (
+  SELECT s.*, root.id AS root_id, ce.id AS visit_id, p.id AS known_patient, st.id AS known_study
+  FROM specimen s LEFT JOIN specimen root ON root.id = s.top_specimen_id LEFT JOIN collection_event ce ON ce.id = root.collection_event_id
+  LEFT JOIN patient p ON p.id = ce.patient_id LEFT JOIN study st ON st.id = p.study_id)
+SELECT id AS specimen_id, inventory_id, reason FROM (
+  SELECT id, inventory_id, 'inactive' AS reason FROM specimen WHERE activity_status_id <> 1
+  UNION ALL SELECT id, inventory_id, 'unknown_type' FROM specimen WHERE specimen_type_id NOT IN (SELECT id FROM specimen_type)
+  UNION ALL SELECT id, inventory_id, 'unknown_centre' FROM specimen WHERE current_center_id NOT IN (SELECT id FROM center)
+  UNION ALL SELECT id, inventory_id, 'ss_storage' FROM specimen s WHERE id IN (SELECT specimen_id FROM specimen_position)
+    AND NOT EXISTS (SELECT 1 FROM specimen_position sp LEFT JOIN container c ON c.id = sp.container_id
+                    WHERE sp.specimen_id = s.id AND coalesce(c.label NOT LIKE 'SS%', true))
+  UNION ALL SELECT id, inventory_id, CASE WHEN root_id IS NULL THEN 'no_root' WHEN visit_id IS NULL THEN 'no_visit'
+    WHEN known_patient IS NULL THEN 'unknown_patient' ELSE 'unknown_study' END FROM r WHERE known_study IS NULL)
+"""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrack.operators.cohort import cohort_keys, cohort_specimens as _cohort_specimens
+from vialtrack.operators.request_keys import key_suggestions, receipts
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sources.requests import key_lists, parse_requests, validate_requests
 from vialtrack.sources.tables import Inventory, load_inventory
+from vialtrack.sources.uploads import read_uploads
 
 
 def request_file_parse(spark: SparkSession, source: str) -> DataFrame:
@@ -44,3 +46,15 @@ def specimens_by_inventory_ids(spark: SparkSession, source: str) -> DataFrame:
 def cohort_specimens(spark: SparkSession, source: str) -> DataFrame:
     inv = load_inventory(spark, source)
     return _cohort_specimens(inv, cohort_keys(inv.request_line))
+
+
+def upload_receipts(inv: Inventory, path: str) -> DataFrame:
+    """One row for each file uploaded below ``path``: its lines, blank ones, distinct keys and unknown ones."""
+    uploads = read_uploads(inv.spark, path)
+    return receipts(uploads.files, uploads.lines, inv.patient, inv.specimen)
+
+
+def unknown_key_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """The known patient numbers and inventory ids that mistyped request keys most likely mean."""
+    inv = load_inventory(spark, source)
+    return key_suggestions(inv.request_line, inv.patient, inv.specimen)

@@ -44,3 +44,15 @@ SELECT k.batch_id, o.specimen_id, o.pnumber
 FROM (SELECT DISTINCT batch_id, rtrim(key_text, ' ') AS key FROM request_line WHERE kind = 'cohort') k
 JOIN ({SUBJECT_VIA_OWN_VISIT_SQL}) o ON o.pnumber = k.key
 """
+
+UNKNOWN_KEY_SUGGESTIONS_SQL = """
+WITH known AS (SELECT 'patient' AS key_type, pnumber AS k FROM patient UNION SELECT 'specimen', inventory_id FROM specimen),
+asked AS (SELECT CASE WHEN kind = 'delete' THEN 'specimen' ELSE 'patient' END AS key_type, rtrim(key_text, ' ') AS q, count(*) AS lines
+          FROM request_line WHERE kind IN ('serum', 'plasma', 'cohort', 'delete') GROUP BY ALL),
+pairs AS (SELECT a.key_type, q, k, levenshtein(translate(q, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+                                               translate(k, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS edits, lines
+          FROM (SELECT * FROM asked a ANTI JOIN known ON a.key_type = known.key_type AND q = k WHERE q <> '') a
+          JOIN known ON a.key_type = known.key_type)
+SELECT key_type, q AS unknown_key, k AS suggestion, CAST(edits AS INTEGER) AS edits, lines
+FROM pairs WHERE edits <= 2 QUALIFY edits = min(edits) OVER (PARTITION BY key_type, q)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrack import schemas
+from vialtrack.operators.history import history
 from vialtrack.operators.root_repair import repaired, wrong_roots
 from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import checked_name, refuse_input_overlap, staged
@@ -87,3 +88,9 @@ def load_catalog_inventory(spark: SparkSession, database: str) -> Inventory:
         for name, schema in schemas.SOURCE_TABLES.items()
     }
     return Inventory(spark, frames=frames)
+
+
+def specimen_as_of_change(spark: SparkSession, source: str) -> DataFrame:
+    """Every state of each specimen, with the changes between which it held."""
+    inv = load_inventory(spark, source)
+    return history(inv.specimen, inv.specimen_change)

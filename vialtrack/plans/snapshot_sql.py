@@ -20,3 +20,12 @@ SELECT s.id AS specimen_id, s.top_specimen_id AS stored_root_id, r.node AS root_
 FROM specimen s LEFT JOIN roots r ON r.id = s.id
 WHERE s.top_specimen_id IS NULL OR s.top_specimen_id NOT IN (SELECT id FROM specimen) OR s.top_specimen_id <> r.node
 """
+
+SPECIMEN_AS_OF_CHANGE_SQL = """
+SELECT s.*, 0 AS revision, CAST(NULL AS BIGINT) AS valid_from, (SELECT min(change_id) FROM specimen_change c WHERE c.id = s.id) AS valid_to
+FROM specimen s
+UNION ALL
+SELECT * EXCLUDE (change_id, op), CAST((SELECT count(*) FROM specimen_change e WHERE e.id = c.id AND e.op <> 'delete' AND e.change_id <= c.change_id) AS INTEGER),
+       change_id, (SELECT min(change_id) FROM specimen_change l WHERE l.id = c.id AND l.change_id > c.change_id)
+FROM specimen_change c WHERE op <> 'delete'
+"""
