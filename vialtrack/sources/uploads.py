@@ -87,7 +87,7 @@ def read_uploads(spark: SparkSession, path: str, max_columns: int = 100) -> Uplo
 
     kind = F.array_position(F.array(*map(F.lit, COLUMNS)), F.col("kind")) - 1
     lines = rows.select(
-        (F.shiftleft(F.col("batch_id") * len(COLUMNS) + kind, _ROW_BITS) + F.col("at") - F.col("header_at")).alias("line_id"),
+        (F.shiftleft(F.col("batch_id") * len(COLUMNS) + kind, _ROW_BITS) + (F.col("at") - F.col("header_at"))).alias("line_id"),
         "batch_id",
         "kind",
         F.coalesce(value(0), F.lit("")).alias("key_text"),
