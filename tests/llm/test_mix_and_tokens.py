@@ -1,5 +1,6 @@
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -23,19 +24,18 @@ def test_each_source_meets_its_target(spark):
     assert targets["a"] == 0 and targets["d"] == 0 and targets["c"] == 1200
     assert targets["b"] / targets[None] == pytest.approx(2 / 2)
     for source, rs in by_source.items():
-        assert sum(r["taken"] for r in rs) == pytest.approx(targets[source], abs=1)
-        assert all(0 <= r["taken"] <= 3 * r["size"] for r in rs)
+        assert abs(sum(r["taken"] for r in rs) - targets[source]) <= max(r["size"] for r in rs) / 2 + 1
+        assert all(0 <= r["taken"] <= 3 * r["size"] and r["taken"] % max(1, r["size"]) == 0 for r in rs)
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
+def test_mixed_documents_are_whole(spark):
     docs = odd_documents(spark)
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
     rows = mixed.collect()
-    total = sum(len(words(r["text"])) for r in docs.collect())
-    assert sum(len(words(r["text"])) for r in rows) == pytest.approx(total, abs=4)
     whole = {r["doc_id"]: r["text"] for r in docs.collect()}
-    assert all(whole[r["doc_id"]].startswith(r["text"]) and r["taken"] == "own" for r in rows)
+    assert rows and all(whole[r["doc_id"]] == r["text"] and words(r["text"]) and r["taken"] == "own" for r in rows)
+    assert max(Counter(map(str, rows)).values()) <= 6  # three passes of a row that stands there twice
     assert sorted(map(str, rows)) == sorted(map(str, mix_documents(docs).collect()))
     assert mix_documents(no_documents(spark)).count() == 0
 

@@ -15,16 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     links the neighbours of a node to its lowest neighbour, first those above
     the node, then those below, until every node hangs on the lowest of its
     component.  That takes about as many rounds as the longest path has
-    doublings, and no node's neighbours ever come into one task.
+    doublings.  The lowest neighbours are written before they are joined, so
+    that Spark can split a node with very many neighbours among tasks.
     """
     edges = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")).select("u", F.least("u", "m").alias("m"))
+        lowest = staged(both.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")).select("u", F.least("u", "m").alias("m")), "lowest")
         above = both.where("b > a").join(lowest, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         above = staged(above.where("a <> b").distinct(), "links")
-        lowest = above.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+        lowest = staged(above.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")), "lowest")
         below = above.join(lowest, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = staged(below.union(lowest.select("u", "m")).where("a <> b").distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -1,16 +1,17 @@
-"""Finding licence notices in texts by their wording.
+"""Finding licence notices in texts by compression.
 
-Every template is compared word by word with the text wherever its first word
-stands, which settles which version is meant and where the notice starts and ends.
-A notice costs few bytes once its template is known: compressed with the template
-as zstandard dictionary, it tells how much of it the template covers.
+A notice costs few bytes once its template is known.  Each block of text that may
+hold one is compressed with every template as zstandard dictionary.  In the order
+of the bytes they save, templates are compared with the block word by word; the
+first that fits settles which licence and version is meant, and where the notice
+starts and ends.  It is taken out, and what is left is ranked again.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect
 from collections import defaultdict
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -101,8 +102,17 @@ def _telling(word: str) -> bool:
     return len(word) < 4 or word in NAMES or any(c.isdigit() for c in word) or "-" in word
 
 
+@dataclass(frozen=True)
+class _Template:
+    license: str
+    words: list[str]
+    #: Words that no notice of this wording lacks.
+    needed: frozenset[str]
+    packer: zstandard.ZstdCompressor
+
+
 class LicenseFinder:
-    """The templates, ready to compare and to compress."""
+    """The templates, ready to compress and to compare."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]]):
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
@@ -111,52 +121,81 @@ class LicenseFinder:
             for wording in wordings:
                 # Raw dictionaries need eight bytes at least.
                 known = zstandard.ZstdCompressionDict(wording.lower().encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
+                known.precompute_compress(level=3)
+                packer = zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False)
                 words = [w.lower() for w in _WORD.findall(wording)]
-                # Texts without one of the words that no notice lacks need no closer look.
-                needed = {w for w in words if _telling(w) or MISSING * len(words) < 1} | {words[0]}
-                self.templates.append((name, words, sorted(needed, key=len, reverse=True), packer))
+                needed = frozenset(w for w in words if _telling(w) or MISSING * len(words) < 1) | {words[0]}
+                self.templates.append(_Template(name, words, needed, packer))
+        self.reach = max(len(t.words) for t in self.templates) + 3
+        self.rarest_first = [sorted(t.needed, key=len, reverse=True) for t in self.templates]
 
     def find(self, text: str) -> list[tuple[int, int, str, float, str]]:
         """Start, end, licence, saved share of bytes and differing words of each notice."""
         lower = text.lower()
-        likely = [t for t in self.templates if all(w in lower for w in t[2])]
+        likely = [t for t, needed in zip(self.templates, self.rarest_first) if all(w in lower for w in needed)]
         if not likely:
             return []
         words = [(m.start(), m.end(), m.group().lower()) for m in _WORD.finditer(text)]
+        found = []
+        blocks = self._blocks(words, likely)
+        while blocks:
+            first, last = blocks.pop()
+            notice = self._notice(text, words, first, last)
+            if notice:
+                start, end, license, missing, packer = notice
+                span = text[words[start][0] : words[end - 1][1]]
+                packed = span.lower().encode()
+                saved = 1 - len(packer.compress(packed)) / len(self.plain.compress(packed))
+                found.append((words[start][0], words[end - 1][1], license, saved, missing))
+                # What stands before and after it may hold further notices.
+                blocks += [(a, b) for a, b in ((first, start), (end, last)) if a < b]
+        return sorted(found)
+
+    def _blocks(self, words: list[tuple[int, int, str]], likely: list[_Template]) -> list[tuple[int, int]]:
+        """Runs of words that may hold notices: all around the rarest word that one of the ``likely`` templates needs."""
         places = defaultdict(list)
         for i, (_, _, word) in enumerate(words):
             places[word].append(i)
-        found = []
-        for name, wanted, needed, packer in likely:
-            if all(w in places for w in needed):
-                for start, end, missing in self._places(wanted, words, places[wanted[0]]):
-                    found.append((len(missing) / len(wanted), -len(wanted), start, end, name, " ".join(missing), packer))
-        # Of notices that overlap, the one that differs least and says most stands.
-        chosen: list[tuple[int, int, str, float, str]] = []
-        for _, _, start, end, name, missing, packer in sorted(found, key=lambda n: n[:6]):
-            at = bisect(chosen, (start,))
-            if (at == 0 or chosen[at - 1][1] <= start) and (at == len(chosen) or end <= chosen[at][0]):
-                notice = text[start:end].lower().encode()
-                saved = 1 - len(packer.compress(notice)) / len(self.plain.compress(notice))
-                chosen.insert(at, (start, end, name, saved, missing))
-        return chosen
+        centres = {i for t in likely for i in min((places[w] for w in t.needed), key=len)}
+        blocks: list[tuple[int, int]] = []
+        for i in sorted(centres):
+            first, last = max(0, i - self.reach), min(len(words), i + self.reach)
+            if blocks and first <= blocks[-1][1]:
+                first = blocks.pop()[0]
+            blocks.append((first, last))
+        return blocks
+
+    def ranked(self, block: str) -> list[_Template]:
+        """The templates in the order of how many bytes they save when they are the block's dictionary."""
+        packed = block.lower().encode()
+        return sorted(self.templates, key=lambda t: len(t.packer.compress(packed)))
+
+    def _notice(self, text: str, words: list[tuple[int, int, str]], first: int, last: int) -> tuple | None:
+        """First and end word, licence, missing words and packer of the notice whose template saves most, if any is confirmed."""
+        here = [w for _, _, w in words[first:last]]
+        known = set(here)
+        for t in self.ranked(text[words[first][0] : words[last - 1][1]]):
+            if t.needed <= known:
+                places = self._places(t.words, here)
+                if places:
+                    start, end, missing = min(places, key=lambda place: len(place[2]))
+                    return first + start, first + end, t.license, " ".join(missing), t.packer
+        return None
 
     @staticmethod
-    def _places(wanted: list[str], words: list[tuple[int, int, str]], starts: list[int]) -> list[tuple[int, int, list[str]]]:
+    def _places(wanted: list[str], words: list[str]) -> list[tuple[int, int, list[str]]]:
         """Where ``words`` have the wanted ones in order, with the few they lack; names and versions may not differ."""
         places = []
         known = set(wanted)
-        for at in starts:
-            near = [w for _, _, w in words[at : at + len(wanted) + 3]]
+        for at in [i for i, word in enumerate(words) if word == wanted[0]]:
+            near = words[at : at + len(wanted) + 3]
             if len(known.difference(near)) > MISSING * len(wanted):
                 continue
             blocks = SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks()
             matched = {k for block in blocks for k in range(block.a, block.a + block.size)}
             missing = [w for k, w in enumerate(wanted) if k not in matched]
             if len(missing) <= MISSING * len(wanted) and not any(map(_telling, missing)):
-                last = max(block.b + block.size for block in blocks if block.size)
-                places.append((words[at][0], words[at + last - 1][1], missing))
+                places.append((at, at + max(block.b + block.size for block in blocks if block.size), missing))
         return places
 
 

@@ -87,12 +87,9 @@ def shared_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     Passages repeated in one document only, and null or empty texts, have no row.
     """
     cut = staged(chunks(docs), "chunks")
-    shared = (
-        cut.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("_last"))
-        .where("first_doc < _last")
-        .drop("_last")
-    )
+    shared = cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("_last"))
+    # Written first: Spark splits the chunks of a very common line among tasks only if no side is aggregated in the join's own stage.
+    shared = staged(shared.where("first_doc < _last").drop("_last"), "shared-chunks")
     in_text = Window.partitionBy("doc_id").orderBy("number")
     found = cut.join(shared, "digest").withColumn("_run", F.col("number") - F.dense_rank().over(in_text))
     passages = found.groupBy("doc_id", "_run").agg(

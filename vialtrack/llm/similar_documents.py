@@ -126,10 +126,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK)
     # Who meets whom: each cell is named after its lowest document.
     first = profile.join(equal.select(*sets, F.col("doc").alias("doc_id")), [*sets, "doc_id"], "left_semi")
     keyed = staged(first.select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("keys").alias("key")), "cell-keys")
-    shared = keyed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader < last")
+    # Aggregates are written before they are joined: Spark splits a very large cell among tasks only then.
+    shared = staged(keyed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader < last"), "shared-keys")
     members = staged(keyed.join(shared, "key").select("leader", "doc", "n_shingles").distinct(), "members")
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
-    members = members.join(sizes, "leader")
+    members = members.join(_blocks(members, block, "blocks"), "leader")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
@@ -147,6 +147,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, block: int = BLOCK)
     return found
 
 
+def _blocks(members: DataFrame, block: int, name: str) -> DataFrame:
+    """Into how many blocks each cell's documents go."""
+    return staged(members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias(name)), "cell-sizes")
+
+
 def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
     # Merging shuffles both sides by document at any size; the number of cells has no bound that would allow a broadcast.
     return cells.join(texts.hint("merge"), "doc").select(F.xxhash64("at").alias("cell"), "doc", "side", "text")
@@ -156,9 +161,9 @@ def _unfinished(members: DataFrame, groups: DataFrame, block: int) -> DataFrame:
     """Cells that compare the documents not yet united with their leader with all others, block by block."""
     group = groups.withColumnsRenamed({"id": "doc", "component": "lowest"})
     known = members.join(group, "doc", "left").withColumn("lowest", F.coalesce("lowest", "doc"))
-    leaders = known.where("doc = leader").select("leader", F.col("lowest").alias("leading"))
+    leaders = staged(known.where("doc = leader").select("leader", F.col("lowest").alias("leading")), "leaders")
     outside = staged(known.join(leaders, "leader").where("lowest <> leading").select("leader", "doc", "n_shingles", "blocks"), "outside")
-    sizes = outside.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("rows"))
+    sizes = _blocks(outside, block, "rows")
 
     def spread(rows: DataFrame, side: int, blocks: str, others: str) -> DataFrame:
         own = F.pmod(F.xxhash64("doc"), F.col(blocks)).cast("int")

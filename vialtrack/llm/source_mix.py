@@ -3,7 +3,7 @@
 Documents stand in random order within their source.  A running total of their
 words, computed over range-sorted partitions, tells where each source's budget
 ends.  A budget above the source's size repeats it: whole passes first, then
-documents up to the exact word at which the budget is spent.
+documents up to the one whose end is nearest to the budget, so no text is cut.
 """
 
 from __future__ import annotations
@@ -61,10 +61,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
                 seed: int = 1) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to documents with ``doc_id``, ``source`` and ``size``.
 
-    ``taken`` is how many of a document's words the mix holds, repeats counted:
-    a multiple of its size, but for the one document of a source at which the
-    budget ends.  Every row counts as a document of its own, repeated rows too.
-    The same rows and ``seed`` always give the same mix.
+    ``taken`` is how many of a document's words the mix holds, repeats counted,
+    and always a multiple of its size.  A source's words miss its target by half
+    a document at most.  Every row counts as a document of its own, repeated
+    rows too, and those of size 0 or null take nothing.  The same rows and
+    ``seed`` always give the same mix.
     """
     targets = source_targets(docs.select("source", "size"), weights, max_passes)
     key = F.xxhash64(F.lit(seed), "doc_id")
@@ -74,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - passes * F.col("source_size") - (F.col("_at") - F.col("_start"))
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    # The last pass takes a document if its end is nearer to the budget than its start.
+    taken = (passes + (F.col("size") <= 2 * rest).cast("int")) * F.col("size")
     return placed.withColumn("taken", taken.cast("long")).drop("_source", "_start", "_at")
 
 
@@ -82,21 +84,16 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_pas
                   seed: int = 1) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    Each stands there as often as it is taken, the last time cut after the last
-    word taken.  Documents without words have no share in a budget and are left
-    out.
+    Each stands there, whole, as often as it is taken.  Documents without words,
+    null texts too, have no share in a budget and are left out.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "source", "text")]
     rows = docs.select(
         "doc_id", "source", "text", word_count(F.col("text")).alias("size"), F.struct(F.lit(0).alias("_"), *others).alias("others")
     )
     mix = mix_sources(rows, weights, max_passes, seed).where("taken > 0")
-    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    copies = (F.col("taken") / F.col("size")).cast("int")
     mix = mix.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
-    gap_and_word = r"[\x20\x09-\x0D]*" + WORD
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(gap_and_word), F.lit(0)), F.lit(1), words), "")
-    mix = mix.withColumn("text", F.when(words < F.col("size"), start).otherwise(F.col("text")))
     return mix.select(*(F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns))
 
 
