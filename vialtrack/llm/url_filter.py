@@ -20,31 +20,38 @@ from vialtrack.llm.quality_rules import bind
 #: (verdict, host and path).  A rule holds for its host and all subdomains; the longest that fits wins.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Words of site names to block and to allow.  The model learns from addresses made up of them; none is a real site.
+#: Words of site names to block: gambling, drugs, adult content, piracy and fraud, advertising, quick money.
 UNWANTED = """
-casino win slots jackpot bets poker lottery spins free bonus pills cheap pharmacy meds viagra adult xxx porn cams sex
-ads track banner popup clicks spam farm backlinks seo loans cash money prizes replica warez cracks keygen torrent
+poker roulette blackjack jackpot slots lottery bingo wager gamble baccarat bookmaker sportsbook
+viagra cialis pharmacy steroids slimming supplements painkillers tobacco vapes
+porn xxx adult sex cams escorts webcam erotic nude hookup fetish hentai
+warez crack keygen torrent serials nulled hacks cheats phishing malware pirated replica counterfeit
+banner popup clicks traffic affiliate pixel beacon adserver seo backlinks followers clickbait doorway
+loans payday cash money credit forex prizes giveaway sweepstakes discount coupons deals
 """
+#: Words of site names to allow: learning, public life, culture, science, leisure, trades and news.
 WANTED = """
-news weather station library museum history education university nation theatre research garden kitchen recipes travel
-mountain river ocean birds teaching school mathematics physics medicine health thermal engineering painting brother
-mother children reading writing science letters culture section tradition northern southern together another forest
+university college school library museum archive encyclopedia dictionary history philosophy language
+council parliament ministry court hospital clinic nursing police weather climate
+gallery theatre orchestra festival poetry painting cinema choir
+geology astronomy physics chemistry biology mathematics statistics medicine
+garden kitchen recipes flowers birds hiking camping cycling football chess travel railway harbour
+engineering architecture carpentry electronics software computing bakery bookshop
+newspaper magazine radio journal publisher review local north river mountain valley island
 """
 BUCKETS = 1 << 18
-#: How many wanted sites there are for each unwanted one; a name that says nothing then passes.
-WANTED_ODDS = 20.0
-#: Probability from which an address is blocked.
-SURE = 0.75
+#: Probability from which an address is blocked.  Of allowed addresses whose words are not in the table, one in ten or fewer reach it.
+SURE = 0.9
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in table of labelled addresses: ``url`` and ``unwanted`` (0 or 1).
+def labelled_urls(spark: SparkSession, unwanted: str = UNWANTED, wanted: str = WANTED) -> DataFrame:
+    """A table of made-up labelled addresses: ``url`` and ``unwanted`` (0 or 1).
 
     Sites have one or two of the words in their name.  Both kinds have the same
     endings and paths, so that only names tell them apart.
     """
     rows = []
-    for label, words in ((1, UNWANTED.split()), (0, WANTED.split())):
+    for label, words in ((1, unwanted.split()), (0, wanted.split())):
         for i, word in enumerate(words):
             for step, form in enumerate(("{0}", "www.{0}", "{0}{1}", "{0}-{1}", "blog.{1}-{0}", "m.{0}{1}")):
                 name = form.format(word, words[(i + 7 * step + 1) % len(words)])
@@ -102,8 +109,7 @@ def train(labelled: DataFrame, strength: float = 0.0003) -> PipelineModel | None
     if rows.select("unwanted").distinct().count() < 2:
         return None
     buckets = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="grams", outputCol="features")
-    rows = rows.withColumn("weight", F.when(F.col("unwanted") == 1, 1.0).otherwise(WANTED_ODDS))
-    regression = LogisticRegression(labelCol="unwanted", weightCol="weight", regParam=strength, standardization=False)
+    regression = LogisticRegression(labelCol="unwanted", regParam=strength, standardization=False)
     return Pipeline(stages=[buckets, regression]).fit(rows)
 
 
@@ -111,7 +117,8 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Iterable[tuple[str,
     """``page_id``, ``host``, ``path``, the ``rule`` that fits, the ``verdict`` and the probability ``unwanted``.
 
     Where no rule fits, the model blocks what is ``SURE`` to be unwanted.
-    Without a model or a host, the address is allowed.
+    Without a model or a host, the address is allowed.  Repeated rows are judged
+    each; other columns are left out.
     """
     model, parts = train(labelled), _parts(pages, "page_id")
     if model:
