@@ -99,16 +99,23 @@ def number_by_id(
     group: Sequence[str] = (),
     name: str = "row_number",
     width: int = 100_000,
+    staging: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group (or over all rows) in order of a whole-number id, then ``ties``.
 
     Rows are ranked within ranges of ``width`` ids; the rows of a group's lower
     ranges, counted once per range, are added.  A range holds few rows per id,
-    so no group comes into one task, and nothing is written.  The rows are
-    evaluated twice, for the counts with the id and group columns alone.
+    so no group comes into one task.  The rows are evaluated twice, for the
+    counts with the id and group columns alone; with ``staging`` they are
+    written there, ranked, when this is called, and evaluated once.
     """
-    ranged = df.withColumn("_range", F.floor(F.col(id_column) / F.lit(width)))
     keys = [*group, "_range"]
+    ranged = df.withColumn("_range", F.floor(F.col(id_column) / F.lit(width)))
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column, *ties))
+    ranked = ranged.withColumn("_local", local)
+    if staging:
+        ranked.write.mode("errorifexists").parquet(staging)
+        ranged = ranked = df.sparkSession.read.schema(ranked.schema).parquet(staging)
     before = (Window.partitionBy(*group) if group else Window).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -116,8 +123,7 @@ def number_by_id(
     counts = counts.select(
         *[F.col(k).alias(f"_s_{k}") for k in keys], F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
-    local = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column, *ties))
-    numbered = _null_safe_join(ranged.withColumn("_local", local), counts, keys)
+    numbered = _null_safe_join(ranked, counts, keys)
     return numbered.withColumn(name, F.col("_before") + F.col("_local")).drop(
         "_range", "_local", "_before", *[f"_s_{k}" for k in keys]
     )

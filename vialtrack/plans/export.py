@@ -14,7 +14,7 @@ from vialtrack import schemas
 from vialtrack.operators import changes, stock
 from vialtrack.operators.details import export_rows
 from vialtrack.operators.numbering import number_by_id
-from vialtrack.session import work_path
+from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import conform_to, refresh_table, refuse_input_overlap
 from vialtrack.sources.tables import Inventory, load_inventory
 
@@ -22,8 +22,15 @@ EXPORT_TABLE = "specimen_export"
 
 
 def build_export(inv: Inventory) -> DataFrame:
-    """Export rows, numbered, with the declared export schema."""
-    numbered = number_by_id(export_rows(inv), "_specimen_id", ties=("_container_id", "_position"), name="id")
+    """Export rows, numbered, with the declared export schema.
+
+    The joined rows are written once to the shared work folder, so that
+    numbering does not repeat the joins.
+    """
+    staging = work_path(inv.spark, "numbering", new_run_id())
+    numbered = number_by_id(
+        export_rows(inv), "_specimen_id", ties=("_container_id", "_position"), name="id", width=25_000, staging=staging
+    )
     return conform_to(numbered, schemas.EXPORT)
 
 
