@@ -166,9 +166,9 @@ class LicenseFinder:
         return blocks
 
     def ranked(self, block: str) -> list[_Template]:
-        """The templates in the order of how many bytes they save when they are the block's dictionary."""
+        """The templates in the order of how many bytes they save as the block's dictionary, the longest first where they save the same."""
         packed = block.lower().encode()
-        return sorted(self.templates, key=lambda t: len(t.packer.compress(packed)))
+        return sorted(self.templates, key=lambda t: (len(t.packer.compress(packed)), -len(t.words)))
 
     def _notice(self, text: str, words: list[tuple[int, int, str]], first: int, last: int) -> tuple | None:
         """First and end word, licence, missing words and packer of the notice whose template saves most, if any is confirmed."""
