@@ -36,6 +36,18 @@ _UP = _powers(_BASE, BLOCK)
 _DOWN = _powers(pow(_BASE, -1, 2**64), BLOCK)
 
 
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers by which ``running_sums`` weighs words."""
+    return _powers(_BASE, n)
+
+
+def running_sums(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums of all words before each place, weighed by place: differences of them are hashes of stretches."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * weights[: len(words)], out=sums[1:])
+    return sums
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
