@@ -40,3 +40,9 @@ def test_status_filter_reaches_the_scan(spark):
 
     text = plan_text(export_rows(load_inventory(spark, os.path.join(data_root(), "sf0.001"))))
     assert "PushedFilters: [IsNotNull(activity_status_id), EqualTo(activity_status_id,1)" in text
+
+
+def test_stock_subtotals_do_not_expand_patients_into_one_aggregate(spark):
+    from vialtrack.plans.export import stock_report
+
+    assert "Expand" not in plan_text(stock_report(spark, os.path.join(data_root(), "sf0.001")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialtrack.functions import export_storage
@@ -15,8 +15,9 @@ def stock_report(inv: Inventory) -> DataFrame:
     """Specimens, patients and volume by study, type and centre, with all subtotals.
 
     A column is null where a row totals over it.  Specimens are first summed up
-    for each patient, type and centre, so that the subtotals expand those sums
-    and not the specimens.
+    for each patient, type and centre.  A patient's few sums are then expanded
+    into the subtotals together, where each subtotal counts the patient once, so
+    that no task holds the patients of a subtotal.
     """
     single = export_rows(inv).groupBy("_specimen_id").agg(
         *(F.first(c).alias(c) for c in ("STUDY", "SPECIMEN_TYPE", "CENTER", "PNUMBER", "QUANTITY"))
@@ -25,10 +26,35 @@ def stock_report(inv: Inventory) -> DataFrame:
     parts = single.groupBy("STUDY", "SPECIMEN_TYPE", "CENTER", "PNUMBER").agg(
         F.count(F.lit(1)).alias("n"), F.sum(quantity).alias("volume"), F.count_if(F.col("QUANTITY").isNull()).alias("open")
     )
-    return parts.cube(F.col("STUDY").alias("study"), F.col("SPECIMEN_TYPE").alias("specimen_type"), F.col("CENTER").alias("centre")).agg(
-        F.sum("n").alias("specimens"), F.count_distinct("PNUMBER").alias("patients"),
-        F.sum("volume").cast("decimal(30,10)").alias("quantity"), F.sum("open").alias("unmeasured"),
+    of_patient = parts.groupBy("PNUMBER").agg(
+        F.collect_list(F.struct("STUDY", "SPECIMEN_TYPE", "CENTER", "n", "volume", "open")).alias("parts")
     )
+    columns = {"study": "STUDY", "specimen_type": "SPECIMEN_TYPE", "centre": "CENTER"}
+
+    def group(part: Column, level: int) -> Column:
+        """What of ``part`` a row of this level shows; each of its bits is a column."""
+        shown = (F.when(F.lit(bool(level >> k & 1)), part[source]).alias(c) for k, (c, source) in enumerate(columns.items()))
+        return F.struct(F.lit(level).alias("level"), *shown)
+
+    def amounts(of: Column, n: Column, volume: Column, unmeasured: Column, patients: int) -> Column:
+        return F.struct(of.alias("of"), n.alias("n"), volume.alias("volume"), unmeasured.alias("open"), F.lit(patients).alias("patients"))
+
+    def of_level(level: int) -> tuple[Column, Column]:
+        """The sums of a patient's parts, and the subtotals in which the patient counts."""
+        zero, none = F.lit(0).cast("long"), F.lit(None).cast("decimal(38,10)")
+        groups = F.array_distinct(F.transform("parts", lambda part: group(part, level)))
+        return (
+            F.transform("parts", lambda part: amounts(group(part, level), part["n"], part["volume"], part["open"], 0)),
+            F.transform(groups, lambda of: amounts(of, zero, none, zero, 1)),
+        )
+
+    summed, counted = zip(*map(of_level, range(2 ** len(columns))))
+    counted = F.when(F.col("PNUMBER").isNotNull(), F.concat(*counted)).otherwise(F.array())
+    rows = of_patient.select(F.inline(F.concat(*summed, counted)))
+    return rows.groupBy("of").agg(
+        F.sum("n").alias("specimens"), F.sum("patients").alias("patients"),
+        F.sum("volume").cast("decimal(30,10)").alias("quantity"), F.sum("open").alias("unmeasured"),
+    ).select(*(F.col(f"of.{c}").alias(c) for c in columns), "specimens", "patients", "quantity", "unmeasured")
 
 
 def export_omissions(inv: Inventory) -> DataFrame:
