@@ -46,3 +46,13 @@ def test_stock_subtotals_do_not_expand_patients_into_one_aggregate(spark):
     from vialtrack.plans.export import stock_report
 
     assert "Expand" not in plan_text(stock_report(spark, os.path.join(data_root(), "sf0.001")))
+
+
+def test_known_keys_are_taken_apart_by_compiled_expressions(spark):
+    from vialtrack.operators.request_keys import _entries
+
+    keys = spark.createDataFrame([("AB",), ("\u00e9AA",)], "known string").selectExpr("known", "known as known_text")
+    assert "lambda" not in plan_text(_entries(keys))
+    texts = ["AB", "A", "B", "", "\u00e9AA", "AA", "\u00e9A", "\u00e9"]
+    wanted = {r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("xxhash64(t)").collect()}
+    assert {r["known_entry"] for r in _entries(keys).collect()} == wanted

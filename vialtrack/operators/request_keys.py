@@ -71,14 +71,28 @@ def _shortened(text: Column, edits: int = EDITS) -> Column:
     return out
 
 
-def _pieces(text: Column, length: Column, shifts: range) -> Column:
-    """The three thirds that a text of ``length`` has, read from ``text`` at these shifts, with what they are thirds of."""
+def _piece(text: Column, length: Column, part: Column, shift: int = 0) -> Column:
+    """The third number ``part`` that a text of ``length`` has, read from ``text`` at this shift, with what it is a third of."""
     third = F.floor(length / 3).cast("int")
-    return F.flatten(F.array(*(
-        F.array(*(F.concat_ws("\n", length, F.lit(part), F.substring(text, third * part + 1 + shift,
-                                                                    third if part < 2 else length - 2 * third)) for shift in shifts))
-        for part in range(3)
-    )))
+    size = F.when(part < 2, third).otherwise(length - 2 * third)
+    return F.concat_ws("\n", length, part, F.substring(text, third * part + 1 + shift, size))
+
+
+def _entries(known: DataFrame) -> DataFrame:
+    """``known_entry`` for every way to leave up to two characters out of ``known_text``; of a long one, its thirds.
+
+    Every known key is taken apart here, so the ways are rows of numbers and
+    the text is cut by plain expressions, which Spark compiles.  Entries are
+    hashes: keys that meet by chance are told apart by their distance.
+    """
+    size = F.length("known_text")
+    rows = known.select("*", F.explode(F.sequence(F.lit(0), F.when(size <= LONG, size).otherwise(2))).alias("second"))
+    # Character 0 is none, so 0 and 0 leave the text as it is.
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.when(size <= LONG, F.greatest(F.col("second") - 1, F.lit(0))).otherwise(0))).alias("first"))
+    text, first, second = F.col("known_text"), F.col("first"), F.col("second")
+    left = F.concat(F.substring(text, F.lit(1), first - 1), F.substring(text, first + 1, second - first - 1), F.substring(text, second + 1, size))
+    entry = F.when(size <= LONG, left).otherwise(_piece(text, size, second))
+    return rows.select(*known.columns, F.xxhash64(entry).alias("known_entry"))
 
 
 def key_suggestions(request_line: DataFrame, patient: DataFrame, specimen: DataFrame) -> DataFrame:
@@ -97,15 +111,15 @@ def key_suggestions(request_line: DataFrame, patient: DataFrame, specimen: DataF
     length = F.length("text")
     longer = F.filter(F.transform(F.sequence(F.lit(-EDITS), F.lit(EDITS)), lambda d: length + d), lambda n: n > LONG)
     entries = F.when(length <= LONG + EDITS, _shortened(F.col("text"))).otherwise(F.array().cast("array<string>"))
-    thirds = F.flatten(F.transform(longer, lambda n: _pieces(F.col("text"), n, range(-EDITS, EDITS + 1))))
+    thirds = F.flatten(F.transform(longer, lambda n: F.array(
+        *(_piece(F.col("text"), n, F.lit(part), shift) for part in range(3) for shift in range(-EDITS, EDITS + 1))
+    )))
     asked = asked.select("key_type", "key", "text", F.explode(F.array_distinct(F.concat(entries, thirds))).alias("entry"))
+    asked = asked.withColumn("entry", F.xxhash64("entry"))
 
     found = None
     for key_type, table in known.items():
-        stored = table.distinct().withColumn("known_text", _folded(F.col("known")))
-        size = F.length("known_text")
-        entry = F.when(size <= LONG, _shortened(F.col("known_text"))).otherwise(_pieces(F.col("known_text"), size, range(1)))
-        stored = stored.select("known", "known_text", F.explode(entry).alias("known_entry"))
+        stored = _entries(table.distinct().withColumn("known_text", _folded(F.col("known"))))
         pairs = stored.join(asked.where(F.col("key_type") == key_type), F.col("known_entry") == F.col("entry"))
         found = pairs if found is None else found.unionByName(pairs)
     edits = F.levenshtein("text", "known_text", EDITS)
