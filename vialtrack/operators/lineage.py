@@ -110,6 +110,15 @@ def subjects(collection_event: DataFrame, patient: DataFrame, study: DataFrame)
     )
 
 
+def hashed(subject: DataFrame) -> DataFrame:
+    """``subject`` for a join with specimens, which then pass by a table of visits.
+
+    A sort would hold all specimens of a visit in one task, and a pool visit
+    has a large share of them.
+    """
+    return subject.hint("shuffle_hash")
+
+
 def subject_via_own_visit(specimen: DataFrame, subject: DataFrame) -> DataFrame:
     """Patient, visit and study through the specimen's own visit."""
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vialtrack.functions import allow_listed_storage, day_text, report_label, unmatched_message
 from vialtrack.operators.details import specimen_details
 from vialtrack.operators.filters import ACTIVE, DEFAULT_STUDY
-from vialtrack.operators.lineage import subjects, with_root
+from vialtrack.operators.lineage import hashed, subjects, with_root
 from vialtrack.operators.numbering import number_by_id
 from vialtrack.sources.tables import Inventory
 
@@ -106,8 +106,8 @@ def date_band_matches(inv: Inventory, requests: DataFrame, days: int = DAY_TOLER
     subject = requested_subjects(inv, requests, None)
     own = inv.specimen.select(
         F.col("id").alias("specimen_id"), "top_specimen_id", "collection_event_id"
-    ).join(subject, F.col("collection_event_id") == F.col("visit_id"))
-    rooted = with_root(own, inv.specimen, "inner")
+    ).join(hashed(subject), F.col("collection_event_id") == F.col("visit_id"))
+    rooted = with_root(own.select("specimen_id", "top_specimen_id", "pnumber").hint("shuffle_hash"), inv.specimen, "inner")
     return band_join(requests, rooted, days).select("request_id", "specimen_id", "day_offset")
 
 
