@@ -56,3 +56,22 @@ def test_known_keys_are_taken_apart_by_compiled_expressions(spark):
     texts = ["AB", "A", "B", "", "\u00e9AA", "AA", "\u00e9A", "\u00e9"]
     wanted = {r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("xxhash64(t)").collect()}
     assert {r["known_entry"] for r in _entries(keys).collect()} == wanted
+
+
+@pytest.mark.parametrize("width", [1, 1000, 1 << 20])
+def test_positions_by_range_equal_the_join(spark, width):
+    from vialtrack.operators.storage import with_positions, with_positions_by_range
+
+    specimens = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (-3, "d"), (None, "e"), (5000, None)], "id long, name string")
+    placed = spark.createDataFrame([(1, "x"), (1, None), (-3, "y"), (9, "z"), (None, "w"), (5000, "v"), (5000, "v")], "specimen_id long, place string")
+    got = with_positions_by_range(specimens, placed, width)
+    assert plan_text(got).count("REPARTITION_BY_COL") == 1 and "Join" not in plan_text(got)
+    assert sorted(map(tuple, got.drop("_range").collect()), key=str) == sorted(map(tuple, with_positions(specimens, placed).collect()), key=str)
+
+
+def test_a_pool_visit_is_not_sorted(spark):
+    from vialtrack.plans.cohort_pull import cohort_misses
+    from vialtrack.plans.request_pull import request_date_band_matches
+
+    for query in (request_date_band_matches, cohort_misses):
+        assert "ShuffledHashJoin" in plan_text(query(spark, os.path.join(data_root(), "sf0.001")))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialtrack.functions import export_storage
-from vialtrack.operators.lineage import subjects, with_lookups, with_root
-from vialtrack.operators.storage import positions, with_positions
+from vialtrack.operators.lineage import hashed, subjects, with_lookups, with_root
+from vialtrack.operators.storage import positions, with_positions, with_positions_by_range
 from vialtrack.sources.tables import Inventory
 
 
@@ -54,7 +54,7 @@ def specimen_details(
     )
     rows = with_lookups(base, inv.specimen_type, inv.center)
     subject = subject if subject is not None else subjects(inv.collection_event, inv.patient, inv.study)
-    rows = rows.join(subject, F.col("collection_event_id") == F.col("visit_id"))
+    rows = rows.join(hashed(subject), F.col("collection_event_id") == F.col("visit_id"))
     rows = with_root(rows, inv.specimen, root_how)
     storage = positions(inv.specimen_position, inv.container, inv.container_type).select(
         "specimen_id", "container_id", "container_label", "position_string", "top_container_type"
@@ -85,13 +85,16 @@ def specimen_details(
     )
 
 
-def export_rows(inv: Inventory, active_status: int = 1, specimens: DataFrame | None = None) -> DataFrame:
+def export_rows(
+    inv: Inventory, active_status: int = 1, specimens: DataFrame | None = None, width: int | None = None
+) -> DataFrame:
     """Export rows without their row number.
 
     Active specimens with an existing root, type and centre, subject taken
     from the root's visit, SS storage dropped and unplaced specimens kept.
     Includes ``_container_id`` and ``_position`` for a stable row order.
     ``specimens`` may be some of the specimen rows; roots are always found.
+    With ``width`` all specimens' rows come by ``_range`` of so many ids.
     """
     spec = inv.specimen
     base = (specimens if specimens is not None else spec).where(F.col("activity_status_id") == active_status).select(
@@ -106,14 +109,17 @@ def export_rows(inv: Inventory, active_status: int = 1, specimens: DataFrame | N
     rows = with_lookups(base, inv.specimen_type, inv.center)
     rows = with_root(rows, spec, "inner")
     rows = rows.join(
-        subjects(inv.collection_event, inv.patient, inv.study),
+        hashed(subjects(inv.collection_event, inv.patient, inv.study)),
         F.col("root_collection_event_id") == F.col("visit_id"),
-    )
+    ).drop("visit_id", "visit_patient_id", "patient_id", "root_id", "root_collection_event_id", "top_specimen_id",
+           "specimen_type_id", "type_id", "type_name_short", "current_center_id", "centre_id")
     storage = positions(inv.specimen_position, inv.container, inv.container_type).select(
         "specimen_id", "container_id", "container_label", "position_string", "export_label", "top_container_type"
     )
-    rows = with_positions(rows, storage).where(export_storage(F.col("container_label")))
+    rows = with_positions(rows, storage) if width is None else with_positions_by_range(rows, storage, width)
+    rows = rows.where(export_storage(F.col("container_label")))
     return rows.select(
+        *(["_range"] if "_range" in rows.columns else []),
         F.col("id").alias("_specimen_id"),
         F.col("container_id").alias("_container_id"),
         F.col("position_string").alias("_position"),

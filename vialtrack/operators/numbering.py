@@ -92,6 +92,11 @@ def number_rows(
     )
 
 
+def id_range(id_column: Column, width: int) -> Column:
+    """Which range of ``width`` ids an id is in."""
+    return F.floor(id_column / F.lit(width))
+
+
 def number_by_id(
     df: DataFrame,
     id_column: str,
@@ -107,15 +112,18 @@ def number_by_id(
     ranges, counted once per range, are added.  A range holds few rows per id,
     so no group comes into one task.  The rows are evaluated twice, for the
     counts with the id and group columns alone; with ``staging`` they are
-    written there, ranked, when this is called, and evaluated once.
+    written there, ranked, when this is called, and evaluated once.  The counts
+    are then written too: Spark sees how small they are before it plans their
+    join, and does not shuffle the rows again for it.  Rows that have a column
+    ``_range`` already keep it.
     """
     keys = [*group, "_range"]
-    ranged = df.withColumn("_range", F.floor(F.col(id_column) / F.lit(width)))
+    ranged = df if "_range" in df.columns else df.withColumn("_range", id_range(F.col(id_column), width))
     local = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column, *ties))
     ranked = ranged.withColumn("_local", local)
     if staging:
-        ranked.write.mode("errorifexists").parquet(staging)
-        ranged = ranked = df.sparkSession.read.schema(ranked.schema).parquet(staging)
+        ranked.write.mode("errorifexists").option("compression", "zstd").parquet(f"{staging}/rows")
+        ranged = ranked = df.sparkSession.read.schema(ranked.schema).parquet(f"{staging}/rows")
     before = (Window.partitionBy(*group) if group else Window).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -123,6 +131,9 @@ def number_by_id(
     counts = counts.select(
         *[F.col(k).alias(f"_s_{k}") for k in keys], F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
+    if staging:
+        counts.write.mode("errorifexists").parquet(f"{staging}/counts")
+        counts = df.sparkSession.read.schema(counts.schema).parquet(f"{staging}/counts")
     numbered = _null_safe_join(ranked, counts, keys)
     return numbered.withColumn(name, F.col("_before") + F.col("_local")).drop(
         "_range", "_local", "_before", *[f"_s_{k}" for k in keys]

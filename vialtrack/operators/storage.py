@@ -8,7 +8,7 @@ before it meets the specimen table, so the large table joins it only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrack.functions import (
@@ -18,6 +18,7 @@ from vialtrack.functions import (
     report_label,
     strict_storage,
 )
+from vialtrack.operators.numbering import id_range
 
 
 def top_containers(container: DataFrame, container_type: DataFrame) -> DataFrame:
@@ -73,6 +74,22 @@ def with_positions(specimen_rows: DataFrame, placed: DataFrame, key: str = "id")
     )
 
 
+def with_positions_by_range(specimen_rows: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """As :func:`with_positions`, with ``_range`` of ``width`` specimen ids and the rows of a range together.
+
+    Specimens and positions are shuffled once by range and meet there, so that
+    work on whole ranges, such as numbering, needs no other shuffle.
+    """
+    columns = [c for c in placed.columns if c != "specimen_id"]
+    places = placed.where("specimen_id is not null").select(F.col("specimen_id").alias("id"), F.struct(*columns).alias("_place"))
+    both = specimen_rows.withColumn("_place", F.lit(None).cast(places.schema["_place"].dataType)).unionByName(places, allowMissingColumns=True)
+    both = both.withColumn("_range", id_range(F.col("id"), width)).repartition("_range")
+    own = F.collect_list("_place").over(Window.partitionBy("_range", "id"))
+    rows = both.withColumn("_places", own).where("_place is null")
+    rows = rows.select(*specimen_rows.columns, "_range", F.explode_outer("_places").alias("_place"))
+    return rows.select(*specimen_rows.columns, "_range", *(F.col(f"_place.{c}").alias(c) for c in columns))
+
+
 def _storage_rows(specimen_position: DataFrame, container: DataFrame) -> DataFrame:
     labels = container.select(F.col("id").alias("box_id"), F.col("label").alias("container_label"))
     return specimen_position.select("specimen_id", "container_id").join(

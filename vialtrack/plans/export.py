@@ -19,6 +19,8 @@ from vialtrack.sinks import conform_to, refresh_table, refuse_input_overlap
 from vialtrack.sources.tables import Inventory, load_inventory
 
 EXPORT_TABLE = "specimen_export"
+#: Specimen ids that are numbered together.
+WIDTH = 25_000
 
 
 def build_export(inv: Inventory) -> DataFrame:
@@ -29,7 +31,7 @@ def build_export(inv: Inventory) -> DataFrame:
     """
     staging = work_path(inv.spark, "numbering", new_run_id())
     numbered = number_by_id(
-        export_rows(inv), "_specimen_id", ties=("_container_id", "_position"), name="id", width=25_000, staging=staging
+        export_rows(inv, width=WIDTH), "_specimen_id", ties=("_container_id", "_position"), name="id", staging=staging
     )
     return conform_to(numbered, schemas.EXPORT)
 

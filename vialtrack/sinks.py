@@ -66,7 +66,7 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
 
 def _write_version(df: DataFrame, schema: StructType, root: str) -> str:
     version = f"{root.rstrip('/')}/v_{int(time.time())}_{new_run_id()[:8]}"
-    conform_to(df, schema).write.mode("errorifexists").parquet(version)
+    conform_to(df, schema).write.mode("errorifexists").option("compression", "zstd").parquet(version)
     return version
 
 
