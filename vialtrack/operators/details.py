@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vialtrack.functions import export_storage
 from vialtrack.operators.lineage import hashed, subjects, with_lookups, with_root
-from vialtrack.operators.storage import positions, with_positions, with_positions_by_range
+from vialtrack.operators.storage import positions, with_positions, with_positions_by_range, with_positions_of_few
 from vialtrack.sources.tables import Inventory
 
 
@@ -113,10 +113,13 @@ def export_rows(
         F.col("root_collection_event_id") == F.col("visit_id"),
     ).drop("visit_id", "visit_patient_id", "patient_id", "root_id", "root_collection_event_id", "top_specimen_id",
            "specimen_type_id", "type_id", "type_name_short", "current_center_id", "centre_id")
-    storage = positions(inv.specimen_position, inv.container, inv.container_type).select(
-        "specimen_id", "container_id", "container_label", "position_string", "export_label", "top_container_type"
-    )
-    rows = with_positions(rows, storage) if width is None else with_positions_by_range(rows, storage, width)
+    if specimens is not None:
+        rows = with_positions_of_few(rows, inv.specimen_position, inv.container, inv.container_type)
+    else:
+        storage = positions(inv.specimen_position, inv.container, inv.container_type).select(
+            "specimen_id", "container_id", "container_label", "position_string", "export_label", "top_container_type"
+        )
+        rows = with_positions(rows, storage) if width is None else with_positions_by_range(rows, storage, width)
     rows = rows.where(export_storage(F.col("container_label")))
     return rows.select(
         *(["_range"] if "_range" in rows.columns else []),

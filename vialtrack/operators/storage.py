@@ -90,6 +90,17 @@ def with_positions_by_range(specimen_rows: DataFrame, placed: DataFrame, width:
     return rows.select(*specimen_rows.columns, "_range", *(F.col(f"_place.{c}").alias(c) for c in columns))
 
 
+def with_positions_of_few(specimen_rows: DataFrame, specimen_position: DataFrame, container: DataFrame, container_type: DataFrame) -> DataFrame:
+    """As :func:`with_positions`, for some of the specimens: only their own positions meet the containers."""
+    places = specimen_position.select(F.col("specimen_id").alias("position_specimen_id"), "container_id", "position_string")
+    boxes = top_containers(container, container_type).select(
+        F.col("container_id").alias("box_id"), F.col("label").alias("container_label"), "top_container_type"
+    )
+    rows = specimen_rows.join(places, F.col("id") == F.col("position_specimen_id"), "left")
+    rows = rows.join(boxes, F.col("container_id") == F.col("box_id"), "left").drop("position_specimen_id", "box_id")
+    return rows.withColumn("export_label", export_label(F.col("container_label"), F.col("position_string")))
+
+
 def _storage_rows(specimen_position: DataFrame, container: DataFrame) -> DataFrame:
     labels = container.select(F.col("id").alias("box_id"), F.col("label").alias("container_label"))
     return specimen_position.select("specimen_id", "container_id").join(
