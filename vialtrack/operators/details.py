@@ -60,7 +60,8 @@ def specimen_details(
         "specimen_id", "container_id", "container_label", "position_string", "top_container_type"
     )
     if storage_how == "inner":
-        rows = rows.join(
+        # The specimens that may be picked are fewer than the positions, which pass by them unsorted.
+        rows = rows.hint("shuffle_hash").join(
             storage.withColumnRenamed("specimen_id", "position_specimen_id"),
             F.col("id") == F.col("position_specimen_id"),
         ).drop("position_specimen_id")
