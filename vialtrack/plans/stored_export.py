@@ -27,12 +27,13 @@ from vialtrack.session import new_run_id, work_path
 from vialtrack.sinks import append_log, conform_to, refuse_input_overlap
 from vialtrack.sources.tables import Inventory, load_inventory
 
-#: Specimen ids in one range; some hundred MB of export rows.
-WIDTH = 1 << 20
+#: Specimen ids in one range; some tens of MB of export rows, which one task writes.
+WIDTH = 1 << 18
 CHANGES = ("specimen_change", "specimen_position_change")
 #: The export's columns but for its row number.
 COLUMNS = StructType([f for f in schemas.EXPORT.fields if f.name != "id"])
 _STORED = StructType([StructField("_specimen_id", LongType()), *COLUMNS.fields, StructField("refresh", StringType()), StructField("id_range", LongType())])
+_WRITTEN = StructType([f for f in _STORED.fields if f.name != "refresh"])
 _LOG = "refresh string, width long, committed_at timestamp"
 
 
@@ -52,12 +53,12 @@ class StoredExport:
         return log.orderBy("committed_at").collect()
 
     def _write(self, rows: DataFrame, ranges: DataFrame, width: int, changes: dict[str, DataFrame]) -> None:
+        """Write ``rows``, whose ``id_range`` are together already."""
         name = new_run_id()
-        rows = rows.withColumn("id_range", F.floor(F.col("_specimen_id") / width))
         for table, batch in changes.items():
             batch.write.mode("errorifexists").parquet(f"{self.root}/{table}/refresh={name}")
         ranges.write.mode("errorifexists").parquet(f"{self.root}/ranges/refresh={name}")
-        rows.repartition("id_range").write.mode("errorifexists").partitionBy("id_range").parquet(f"{self.root}/rows/refresh={name}")
+        rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("id_range").parquet(f"{self.root}/rows/refresh={name}")
         append_log(self.spark, f"{self.root}/log", {"refresh": name, "width": width, "committed_at": dt.datetime.now()}, _LOG)
 
     def _stored(self, refreshes: list) -> DataFrame:
@@ -87,7 +88,8 @@ class StoredExport:
         if self._refreshes():
             raise ValueError(f"{self.root} holds an export already")
         ranges = inv.specimen.select(F.floor(F.col("id") / width).alias("id_range")).distinct()
-        self._write(_with_id(export_rows(inv)), ranges, width, {})
+        rows = export_rows(inv, width=width)
+        self._write(conform_to(rows.withColumnRenamed("_range", "id_range"), _WRITTEN), ranges, width, {})
 
     def refresh(self, inv: Inventory) -> None:
         """Apply the changes of specimens and positions in ``inv`` to the stored export.
@@ -117,7 +119,9 @@ class StoredExport:
         touched = ranges.withColumnRenamed("id_range", "touched")
         kept = stored.join(touched, F.col("id_range") == F.col("touched"), "left_semi")
         kept = kept.join(affected, F.col("_specimen_id") == F.col("affected_id"), "left_anti").drop("refresh", "id_range")
-        self._write(kept.unionByName(_with_id(export_rows(after, specimens=some))), ranges, width, batch)
+        rows = kept.unionByName(_with_id(export_rows(after, specimens=some)))
+        rows = rows.withColumn("id_range", F.floor(F.col("_specimen_id") / width))
+        self._write(rows.repartition("id_range"), ranges, width, batch)
 
 
 def _with_id(rows: DataFrame) -> DataFrame:
