@@ -28,7 +28,7 @@ EXPORT_COLUMNS_SQL = """INVENTORY_ID, SPECIMEN_TYPE, SINVENTORY_ID, STUDY, PNUMB
 POS_LABEL, QUANTITY, TOP_CONTAINER, COMMENT"""
 
 
-def _changed_table_sql(table: str) -> str:
+def changed_table_sql(table: str) -> str:
     return f"""(SELECT * FROM {table} WHERE id NOT IN (SELECT id FROM {table}_change)
 UNION ALL SELECT * EXCLUDE (change_id, op) FROM {table}_change c
 WHERE op <> 'delete' AND change_id = (SELECT max(change_id) FROM {table}_change l WHERE l.id = c.id))"""
@@ -36,8 +36,8 @@ WHERE op <> 'delete' AND change_id = (SELECT max(change_id) FROM {table}_change
 
 EXPORT_CHANGES_SQL = f"""
 WITH before AS (SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.format(specimen="specimen", collection_event="collection_event")})),
-after AS (SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.replace("specimen_position sp", _changed_table_sql("specimen_position") + " sp")
-    .format(specimen=_changed_table_sql("specimen"), collection_event="collection_event")})),
+after AS (SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.replace("specimen_position sp", changed_table_sql("specimen_position") + " sp")
+    .format(specimen=changed_table_sql("specimen"), collection_event="collection_event")})),
 differ AS (SELECT INVENTORY_ID FROM (FROM before EXCEPT ALL FROM after) UNION SELECT INVENTORY_ID FROM (FROM after EXCEPT ALL FROM before))
 SELECT CASE WHEN INVENTORY_ID IN (SELECT INVENTORY_ID FROM before) THEN 'changed' ELSE 'added' END AS change, *
 FROM after WHERE INVENTORY_ID IN (FROM differ)
@@ -48,8 +48,8 @@ SELECT 'removed', * FROM before WHERE INVENTORY_ID IN (FROM differ) AND INVENTOR
 SPECIMEN_EXPORT_SQL = EXPORT_TEMPLATE_SQL.format(specimen="specimen", collection_event="collection_event")
 
 EXPORT_PARTIAL_REFRESH_SQL = f"""
-SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.replace("specimen_position sp", _changed_table_sql("specimen_position") + " sp")
-    .format(specimen=_changed_table_sql("specimen"), collection_event="collection_event")})
+SELECT {EXPORT_COLUMNS_SQL} FROM ({EXPORT_TEMPLATE_SQL.replace("specimen_position sp", changed_table_sql("specimen_position") + " sp")
+    .format(specimen=changed_table_sql("specimen"), collection_event="collection_event")})
 """
 
 STOCK_REPORT_SQL = f"""
