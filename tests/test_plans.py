@@ -5,6 +5,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle_cases import CASES
@@ -69,6 +70,25 @@ def test_positions_by_range_equal_the_join(spark, width):
     assert sorted(map(tuple, got.drop("_range").collect()), key=str) == sorted(map(tuple, with_positions(specimens, placed).collect()), key=str)
 
 
+def test_roots_find_their_visits_before_specimens_join_them(spark):
+    from vialtrack.operators.details import export_rows
+    from vialtrack.operators.lineage import subjects, with_root, with_root_and_subject
+    from vialtrack.sources.tables import load_inventory
+
+    text = plan_text(export_rows(load_inventory(spark, os.path.join(data_root(), "sf0.001")), width=1000))
+    by_visit = [step for step in text.split("\n\n") if "hashpartitioning(root_collection_event_id" in step]
+    assert by_visit and not any("quantity" in step for step in by_visit)
+
+    # Ids come twice or not at all, and specimen 3 names a root that does not exist.
+    rows = [(1, "a", 1, 7), (1, "b", 1, 8), (2, "c", 1, None), (3, "d", 99, 7), (4, "e", None, 7), (None, "f", 2, 7), (5, "g", 6, 8), (6, "h", 6, 7)]
+    specimen = spark.createDataFrame(rows, "id long, inventory_id string, top_specimen_id long, collection_event_id long").selectExpr("*", "timestamp_ntz'2020-01-01' as created_at")
+    visits = spark.createDataFrame([(7, 1, 1), (7, 1, 2), (8, 1, 3)], "id long, patient_id long, visit_number int")
+    subject = subjects(visits, spark.createDataFrame([(1, "P", 1)], "id long, pnumber string, study_id long"), spark.createDataFrame([(1, "S")], "id long, name_short string"))
+    wanted = with_root(specimen, specimen, "inner").join(subject, F.col("root_collection_event_id") == F.col("visit_id"))
+    got = with_root_and_subject(specimen, specimen, subject).select(*wanted.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, wanted.collect()), key=str) != []
+
+
 def test_a_pool_visit_is_not_sorted(spark):
     from vialtrack.plans.cohort_pull import cohort_misses
     from vialtrack.plans.request_pull import request_date_band_matches

@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrack.functions import export_storage
-from vialtrack.operators.lineage import hashed, subjects, with_lookups, with_root
+from vialtrack.functions import export_label, export_storage
+from vialtrack.operators.lineage import hashed, subjects, with_lookups, with_root, with_root_and_subject
 from vialtrack.operators.storage import positions, with_positions, with_positions_by_range, with_positions_of_few
 from vialtrack.sources.tables import Inventory
 
@@ -107,21 +107,21 @@ def export_rows(
         "created_at",
         "quantity",
     )
-    rows = with_lookups(base, inv.specimen_type, inv.center)
-    rows = with_root(rows, spec, "inner")
-    rows = rows.join(
-        hashed(subjects(inv.collection_event, inv.patient, inv.study)),
-        F.col("root_collection_event_id") == F.col("visit_id"),
-    ).drop("visit_id", "visit_patient_id", "patient_id", "root_id", "root_collection_event_id", "top_specimen_id",
-           "specimen_type_id", "type_id", "type_name_short", "current_center_id", "centre_id")
+    rows = base
+    subject = subjects(inv.collection_event, inv.patient, inv.study)
+    if width is None:
+        rows = with_root(rows, spec, "inner").join(hashed(subject), F.col("root_collection_event_id") == F.col("visit_id"))
+    else:
+        rows = with_root_and_subject(rows, spec, subject)
+    rows = rows.drop("visit_id", "visit_patient_id", "patient_id", "root_id", "root_collection_event_id", "top_specimen_id")
     if specimens is not None:
         rows = with_positions_of_few(rows, inv.specimen_position, inv.container, inv.container_type)
     else:
         storage = positions(inv.specimen_position, inv.container, inv.container_type).select(
-            "specimen_id", "container_id", "container_label", "position_string", "export_label", "top_container_type"
+            "specimen_id", "container_id", "container_label", "position_string", "top_container_type"
         )
         rows = with_positions(rows, storage) if width is None else with_positions_by_range(rows, storage, width)
-    rows = rows.where(export_storage(F.col("container_label")))
+    rows = with_lookups(rows.where(export_storage(F.col("container_label"))), inv.specimen_type, inv.center)
     return rows.select(
         *(["_range"] if "_range" in rows.columns else []),
         F.col("id").alias("_specimen_id"),
@@ -136,7 +136,7 @@ def export_rows(
         F.col("date_drawn").alias("DATE_DRAWN"),
         F.col("created_at").alias("CREATED_AT"),
         F.col("centre").alias("CENTER"),
-        F.col("export_label").alias("POS_LABEL"),
+        export_label(F.col("container_label"), F.col("position_string")).alias("POS_LABEL"),
         F.col("quantity").alias("QUANTITY"),
         F.col("top_container_type").alias("TOP_CONTAINER"),
         F.lit(None).cast("string").alias("COMMENT"),

@@ -119,6 +119,18 @@ def hashed(subject: DataFrame) -> DataFrame:
     return subject.hint("shuffle_hash")
 
 
+def with_root_and_subject(specimen_rows: DataFrame, specimen: DataFrame, subject: DataFrame) -> DataFrame:
+    """Attach the root's columns and the patient, visit and study of the root; both must exist.
+
+    The roots look for their visits before the specimens join them.  Specimens
+    share roots, so fewer and narrower rows are shuffled by visit.
+    """
+    named = specimen_rows.select(F.col("top_specimen_id").alias("named_id")).distinct()
+    named_roots = roots(specimen).join(named, F.col("root_id") == F.col("named_id"), "left_semi")
+    found = named_roots.join(hashed(subject), F.col("root_collection_event_id") == F.col("visit_id"))
+    return specimen_rows.join(found, F.col("top_specimen_id") == F.col("root_id"))
+
+
 def subject_via_own_visit(specimen: DataFrame, subject: DataFrame) -> DataFrame:
     """Patient, visit and study through the specimen's own visit."""
     return (

@@ -112,8 +112,9 @@ def number_by_id(
     ranges, counted once per range, are added.  A range holds few rows per id,
     so no group comes into one task.  The rows are evaluated twice, for the
     counts with the id and group columns alone; with ``staging`` they are
-    written there, ranked, when this is called, and evaluated once.  The counts
-    are then written too: Spark sees how small they are before it plans their
+    written there, ranked, when this is called, and evaluated once; the id and
+    the ties have then done their work and are left out.  The counts are
+    written too: Spark sees how small they are before it plans their
     join, and does not shuffle the rows again for it.  Rows that have a column
     ``_range`` already keep it.
     """
@@ -122,6 +123,7 @@ def number_by_id(
     local = F.row_number().over(Window.partitionBy(*keys).orderBy(id_column, *ties))
     ranked = ranged.withColumn("_local", local)
     if staging:
+        ranked = ranked.drop(id_column, *ties)
         ranked.write.mode("errorifexists").option("compression", "zstd").parquet(f"{staging}/rows")
         ranged = ranked = df.sparkSession.read.schema(ranked.schema).parquet(f"{staging}/rows")
     before = (Window.partitionBy(*group) if group else Window).orderBy("_range").rowsBetween(
