@@ -89,6 +89,25 @@ def test_roots_find_their_visits_before_specimens_join_them(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, wanted.collect()), key=str) != []
 
 
+def test_a_delete_does_not_shuffle_the_specimens(spark, tmp_path, monkeypatch):
+    from tests import fixture_tables
+    from vialtrack.operators import cascade
+    from vialtrack.sources.tables import load_inventory
+
+    inv = load_inventory(spark, fixture_tables.write(spark, str(tmp_path / "tables")))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = cascade.DeletePlan(inv).staged(str(tmp_path / "few")).specimen_after()
+        assert "BroadcastHashJoin" in plan_text(few) and "hashpartitioning" not in plan_text(few)
+        monkeypatch.setattr(cascade, "BROADCAST_KEYS", 0)
+        many = cascade.DeletePlan(inv).staged(str(tmp_path / "many")).specimen_after()
+        assert "BroadcastHashJoin" not in plan_text(many)
+        assert sorted(map(tuple, few.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_a_pool_visit_is_not_sorted(spark):
     from vialtrack.plans.cohort_pull import cohort_misses
     from vialtrack.plans.request_pull import request_date_band_matches

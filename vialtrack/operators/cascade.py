@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from vialtrack.sources.requests import delete_keys
 
+#: Up to so many requested ids, some 100 MB in memory, are sent to every executor.
+BROADCAST_KEYS = 1_000_000
+
 
 def targets(specimen: DataFrame, keys: DataFrame) -> DataFrame:
     """Specimens whose inventory id equals a key exactly."""
@@ -212,7 +215,7 @@ class DeletePlan:
     def __init__(self, inv, keys: DataFrame | None = None, targets: DataFrame | None = None,
                  visits_removed: DataFrame | None = None, dispatches_removed: DataFrame | None = None):
         self.inv = inv
-        self.keys = keys if keys is not None else delete_keys(inv.request_line)
+        self.keys = self._named = keys if keys is not None else delete_keys(inv.request_line)
         self._targets = targets
         self._visits_removed = visits_removed
         self._dispatches_removed = dispatches_removed
@@ -220,17 +223,22 @@ class DeletePlan:
     def staged(self, folder: str) -> "DeletePlan":
         """The same plan with keys, targets, and the visits and shipments that
         go with them written once to ``folder`` and read back, so later steps
-        share them instead of re-deriving them from the large tables."""
+        share them instead of re-deriving them from the large tables.  The
+        specimens, all columns of them, are not shuffled to meet the keys
+        unless those are very many."""
         spark = self.inv.spark
         self.keys.write.mode("errorifexists").parquet(f"{folder}/_keys")
         keys = spark.read.parquet(f"{folder}/_keys")
-        removed_specimens(self.inv.specimen, keys).write.mode("errorifexists").parquet(f"{folder}/_targets")
+        named = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+        removed_specimens(self.inv.specimen, named).write.mode("errorifexists").parquet(f"{folder}/_targets")
         staged_targets = spark.read.parquet(f"{folder}/_targets")
         plan = DeletePlan(self.inv, keys, staged_targets)
         plan.removed_visits().write.mode("errorifexists").parquet(f"{folder}/_removed_visits")
         plan.removed_dispatches().write.mode("errorifexists").parquet(f"{folder}/_removed_dispatches")
         emptied = [spark.read.parquet(f"{folder}/{name}") for name in ("_removed_visits", "_removed_dispatches")]
-        return DeletePlan(self.inv, keys, staged_targets, *emptied)
+        plan = DeletePlan(self.inv, keys, staged_targets, *emptied)
+        plan._named = named
+        return plan
 
     def targets(self) -> DataFrame:
         if self._targets is not None:
@@ -274,7 +282,7 @@ class DeletePlan:
         return dangling_references(self.inv.specimen, self.inv.specimen_position, self.target_ids)
 
     def specimen_after(self) -> DataFrame:
-        named = self.keys.select(F.col("inventory_id").alias("key"))
+        named = self._named.select(F.col("inventory_id").alias("key"))
         return self.inv.specimen.join(named, F.col("inventory_id") == F.col("key"), "left_anti")
 
     def dispatch_specimen_after(self) -> DataFrame:

@@ -56,7 +56,7 @@ def run_cascade_delete(
     plan = DeletePlan(inv, keys).staged(folder)
     if rewrite:
         for name, frame in plan.tables_after().items():
-            frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            frame.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/{name}")
     spark.createDataFrame([("rewrite" if rewrite else "merge_on_read",)], "mode string").coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{folder}/_manifest")
